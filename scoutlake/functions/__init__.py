@@ -1,0 +1 @@
+"""Column expressions: text folding, money parsing, blank tests and scores."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: cleaning, extraction, matching, merges."""

@@ -1,0 +1,186 @@
+"""Matching rows to candidates: lookup join, scoring, top 1, source choice.
+
+Scores depend only on the request key and the squad, so all scoring runs
+on the distinct ``(request_key, squad)`` work keys and results are joined
+back to rows at the end.  A name shared by a large part of the roster (a
+mononym, a repeated export row) is therefore scored once per squad, not once
+per row, and two rows with equal player and squad get equal results by
+construction.
+
+The lookup join pairs work keys with the candidates of their request key.
+Adaptive execution picks a broadcast join when the candidate side is small
+at run time and splits skewed partitions otherwise.  The top-1 choice is an
+aggregate, so its partial step runs in the same stage as the join and only
+one winner per work key and tier is shuffled.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scoutlake.functions.money import parse_amount
+from scoutlake.functions.scoring import club_score_and_label, name_score, ranking_total
+from scoutlake.functions.text import norm_key, norm_key_array
+from scoutlake.operators.extract import flat_candidates, split_rows
+from scoutlake.operators.nested import nested_candidates
+from scoutlake.schemas import ERROR_SOURCE, FALLBACK, PRIMARY
+from scoutlake.site import SITE_BASE
+
+DEFAULT_AS_OF = _dt.datetime(2025, 1, 1, 0, 0, 0)
+
+MATCH_FIELDS = ("total", "name_score", "club_score", "pos", "url", "matched_club", "value_raw")
+
+
+def extract_candidates(pages: DataFrame, base_url: str = SITE_BASE) -> DataFrame:
+    """All candidates of the latest good page per key and tier, both tiers."""
+    return flat_candidates(split_rows(pages), base_url).unionByName(nested_candidates(pages))
+
+
+def keyed_candidates(candidates: DataFrame) -> DataFrame:
+    """Candidates with their name and label match keys (computed once each)."""
+    return candidates.withColumn("name_key", norm_key(F.col("name"))).withColumn(
+        "label_keys", norm_key_array(F.col("labels"))
+    )
+
+
+def work_keys(rows: DataFrame) -> DataFrame:
+    """Distinct ``(request_key, squad)`` of the rows to resolve, with match keys."""
+    keys = rows.select("request_key", F.coalesce(F.col("squad"), F.lit("")).alias("squad")).distinct()
+    return keys.withColumn("q", norm_key(F.col("request_key"))).withColumn("s", norm_key(F.col("squad")))
+
+
+def score_pairs(work: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Work-key/candidate pairs with a name score above 0, plus club score and total."""
+    pairs = work.join(candidates, "request_key").withColumn(
+        "name_score", name_score(F.col("q"), F.col("name_key"), F.col("name"))
+    )
+    pairs = pairs.where(F.col("name_score") > 0)
+    club, label = club_score_and_label(F.col("squad"), F.col("s"), F.col("labels"), F.col("label_keys"))
+    return (
+        pairs.withColumn("club_score", club)
+        .withColumn("matched_club", label)
+        .withColumn("total", ranking_total(F.col("name_score"), F.col("club_score"), F.col("value_raw")))
+    )
+
+
+def _winner_struct() -> Column:
+    # Ordering key first: highest total, then the earliest position.
+    return F.struct(
+        F.col("total"),
+        (-F.col("pos")).alias("neg_pos"),
+        *[F.col(c) for c in MATCH_FIELDS if c != "total"],
+    )
+
+
+def best_per_tier(scored: DataFrame) -> DataFrame:
+    """``request_key, squad, p, f``: the primary and fallback winners (or NULL)."""
+    w = _winner_struct()
+    return scored.groupBy("request_key", "squad").agg(
+        F.max(F.when(F.col("tier") == PRIMARY, w)).alias("p"),
+        F.max(F.when(F.col("tier") == FALLBACK, w)).alias("f"),
+    )
+
+
+def page_state(pages: DataFrame) -> DataFrame:
+    """Per request key: which tiers have a latest fetch and whether the fallback failed."""
+    fb = F.col("tier") == FALLBACK
+    return pages.groupBy("request_key").agg(
+        F.max(F.col("tier") == PRIMARY).alias("has_primary"),
+        F.max(fb).alias("has_fallback"),
+        F.max(fb & F.col("failed")).alias("fallback_failed"),
+        F.max(F.when(fb & F.col("failed"), F.col("error"))).alias("fallback_error"),
+    )
+
+
+def choose_source(work: DataFrame, winners: DataFrame, state: DataFrame) -> DataFrame:
+    """One choice per work key whose request key has any stored page.
+
+    A primary winner with value text stands.  Otherwise a failed fallback
+    fetch makes the lookup an error, a fallback winner replaces the primary
+    whole, and failing both the primary winner (or no match) stands.
+    """
+    base = work.join(state, "request_key").join(winners, ["request_key", "squad"], "left")
+    p, f = F.col("p"), F.col("f")
+    p_ok = p.isNotNull() & (p["value_raw"] != "")
+    source = (
+        F.when(p_ok, F.lit(PRIMARY))
+        .when(F.coalesce(F.col("fallback_failed"), F.lit(False)), F.lit(ERROR_SOURCE))
+        .when(f.isNotNull(), F.lit(FALLBACK))
+        .otherwise(F.lit(PRIMARY))
+    )
+    chosen = base.withColumn("source", source)
+    match = F.when(F.col("source") == PRIMARY, p).when(F.col("source") == FALLBACK, f)
+    return chosen.select(
+        "request_key",
+        "squad",
+        "source",
+        match.alias("m"),
+        F.when(F.col("source") == ERROR_SOURCE, F.col("fallback_error")).alias("error"),
+    )
+
+
+def classify(choices: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Ledger cells of each choice: amount, time stamp and status."""
+    m = F.col("m")
+    is_error = F.col("source") == ERROR_SOURCE
+    value_raw = F.coalesce(m["value_raw"], F.lit(""))
+    status = (
+        F.when(is_error, F.concat(F.lit("error:"), F.coalesce(F.col("error"), F.lit(""))))
+        .when(m.isNull(), F.lit("not_found"))
+        .when(value_raw != "", F.lit("ok"))
+        .otherwise(F.lit("value_not_found"))
+    )
+    return choices.select(
+        "request_key",
+        "squad",
+        F.coalesce(m["matched_club"], F.lit("")).alias("matched_club"),
+        F.coalesce(m["url"], F.lit("")).alias("url"),
+        value_raw.alias("value_raw"),
+        parse_amount(value_raw).alias("value"),
+        F.lit(as_of).cast("timestamp_ntz").alias("updated_at"),
+        status.alias("status"),
+        "source",
+        "error",
+    )
+
+
+def to_rows(rows: DataFrame, by_work: DataFrame) -> DataFrame:
+    """Attach work-key level results to every row with that key and squad."""
+    keyed = rows.withColumn("_squad", F.coalesce(F.col("squad"), F.lit("")))
+    return keyed.join(
+        by_work.withColumnRenamed("squad", "_squad"), ["request_key", "_squad"]
+    ).drop("_squad")
+
+
+class Resolution:
+    """The stages of resolving rows against stored pages, built lazily.
+
+    Each attribute is a DataFrame plan; nothing runs until an action.
+    """
+
+    def __init__(self, rows: DataFrame, pages: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF, base_url: str = SITE_BASE):
+        self.rows = rows
+        self.pages = pages
+        self.as_of = as_of
+        self.candidates = extract_candidates(pages, base_url)
+        self.work = work_keys(rows)
+        self.scored = score_pairs(self.work, keyed_candidates(self.candidates))
+        self.winners = best_per_tier(self.scored)
+        self.state = page_state(pages)
+        self.choices = choose_source(self.work, self.winners, self.state)
+        self.classified = classify(self.choices, as_of)
+
+    def results(self) -> DataFrame:
+        """One result per row whose request key has any stored page."""
+        out = to_rows(self.rows.select("row_id", "player", "squad", "request_key"), self.classified)
+        return out.select(
+            "row_id", "player", "squad", "matched_club", "url", "value_raw", "value", "updated_at", "status", "source"
+        )
+
+    def unanswered(self) -> DataFrame:
+        """Rows whose request key has no stored page in any tier."""
+        keys = self.pages.select("request_key").distinct()
+        return self.rows.join(keys, "request_key", "left_anti")

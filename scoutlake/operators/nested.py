@@ -1,0 +1,197 @@
+"""Candidate extraction from rendered (fallback-tier) pages by tree structure.
+
+Rendered result pages nest a card table inside each result row, so the flat
+record regex of the primary tier would cut rows short.  Here each page is
+parsed into an element tree with the standard library's ``html.parser`` and
+rows are the outermost ``tr`` around each profile link.  Spark partitions
+the pages and runs the parser per Arrow batch via ``mapInPandas``; a page is
+the unit of work, so no group or page set is ever gathered into one task.
+"""
+
+from __future__ import annotations
+
+import re
+from html.parser import HTMLParser
+from urllib.parse import urljoin
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scoutlake.functions.text import EURO_MOJIBAKE, POUND_MOJIBAKE
+from scoutlake.schemas import FALLBACK
+from scoutlake.site import CLUB_PATH, PROFILE_PATH, VALUE_CELL_CLASSES
+from scoutlake.sources.pages import good_pages
+
+NESTED_SCHEMA = "request_key string, pos int, name string, url string, labels array<string>, value_raw string"
+
+# Elements that never have content.
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
+# Elements whose text is not rendered.
+HIDDEN_TAGS = frozenset(("script", "style", "template"))
+
+_MONEY = re.compile(r"[€$£]\s*[\d.,]+\s*[mkMK]?")
+
+
+class Node:
+    __slots__ = ("tag", "attrs", "children", "parent")
+
+    def __init__(self, tag: str, attrs: dict, parent: "Node | None"):
+        self.tag = tag
+        self.attrs = attrs
+        self.children: list = []
+        self.parent = parent
+
+    def text(self) -> str:
+        out: list[str] = []
+        stack = [self]
+        while stack:
+            node = stack.pop()
+            if isinstance(node, str):
+                out.append(node)
+            elif node.tag not in HIDDEN_TAGS:
+                stack.extend(reversed(node.children))
+        return "".join(out)
+
+    def descendants(self):
+        stack = list(reversed(self.children))
+        while stack:
+            node = stack.pop()
+            if isinstance(node, Node):
+                yield node
+                stack.extend(reversed(node.children))
+
+
+class TreeBuilder(HTMLParser):
+    """Element tree with the implied closings browsers apply to tables."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.root = Node("#document", {}, None)
+        self.open = [self.root]
+
+    def _attrs(self, attrs) -> dict:
+        first: dict = {}
+        for k, v in attrs:
+            first.setdefault(k, "" if v is None else v)
+        return first
+
+    def _close_to(self, tag: str, stop: tuple[str, ...]) -> None:
+        for i in range(len(self.open) - 1, 0, -1):
+            t = self.open[i].tag
+            if t == tag:
+                del self.open[i:]
+                return
+            if t in stop:
+                return
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "tr":
+            self._close_to("tr", ("table",))
+        elif tag in ("td", "th"):
+            self._close_to("td", ("tr", "table"))
+            self._close_to("th", ("tr", "table"))
+        node = Node(tag, self._attrs(attrs), self.open[-1])
+        self.open[-1].children.append(node)
+        if tag not in VOID_TAGS:
+            self.open.append(node)
+
+    def handle_startendtag(self, tag, attrs):
+        node = Node(tag, self._attrs(attrs), self.open[-1])
+        self.open[-1].children.append(node)
+
+    def handle_endtag(self, tag):
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i].tag == tag:
+                del self.open[i:]
+                return
+
+    def handle_data(self, data):
+        self.open[-1].children.append(data)
+
+
+def _is_profile(node: Node) -> bool:
+    return node.tag == "a" and PROFILE_PATH in node.attrs.get("href", "")
+
+
+def _outermost_row(node: Node) -> Node | None:
+    row = None
+    p = node.parent
+    while p is not None:
+        if p.tag == "tr":
+            row = p
+        p = p.parent
+    return row
+
+
+def _value_of(row: Node) -> str:
+    for cell in row.descendants():
+        if cell.tag != "td":
+            continue
+        classes = cell.attrs.get("class", "").split()
+        if all(c in classes for c in VALUE_CELL_CLASSES):
+            txt = cell.text().strip().replace(EURO_MOJIBAKE, "€").replace(POUND_MOJIBAKE, "£")
+            if _MONEY.search(txt):
+                return txt
+    return ""
+
+
+def candidates_of_page(page_url: str, html: str) -> list[tuple]:
+    """``(pos, name, url, labels, value_raw)`` of each result row of a page."""
+    builder = TreeBuilder()
+    builder.feed(html)
+    builder.close()
+    out = []
+    seen: set[int] = set()
+    for link in builder.root.descendants():
+        if not _is_profile(link):
+            continue
+        row = _outermost_row(link)
+        if row is None or id(row) in seen:
+            continue
+        seen.add(id(row))
+        name = link.text().strip()
+        if not name:
+            texts = [t for t in (a.text().strip() for a in row.descendants() if _is_profile(a)) if t]
+            if texts:
+                name = max(texts, key=len)
+        labels: list[str] = []
+        for img in row.descendants():
+            if img.tag == "img":
+                for attr in ("title", "alt"):
+                    v = img.attrs.get(attr, "").strip()
+                    if v:
+                        labels.append(v)
+        for a in row.descendants():
+            if a.tag == "a" and CLUB_PATH in a.attrs.get("href", ""):
+                t = a.text().strip()
+                if t:
+                    labels.append(t)
+        url = urljoin(page_url or "", link.attrs.get("href", ""))
+        out.append((len(out), name, url, labels, _value_of(row)))
+    return out
+
+
+def _extract_batches(batches):
+    for pdf in batches:
+        rows = []
+        for key, url, html in zip(pdf["request_key"], pdf["url"], pdf["html"]):
+            for pos, name, link, labels, value in candidates_of_page(url, html or ""):
+                rows.append((key, pos, name, link, labels, value))
+        yield pd.DataFrame(rows, columns=["request_key", "pos", "name", "url", "labels", "value_raw"]).astype(
+            {"pos": "int32"}
+        )
+
+
+def extract_nested(pages: DataFrame) -> DataFrame:
+    """Candidates of every good fallback page, one per outermost result row."""
+    fallback = good_pages(pages, FALLBACK).select("request_key", "url", "html")
+    return fallback.mapInPandas(_extract_batches, NESTED_SCHEMA)
+
+
+def nested_candidates(pages: DataFrame) -> DataFrame:
+    return extract_nested(pages).select(
+        "request_key", F.lit(FALLBACK).alias("tier"), "pos", "name", "url", "labels", "value_raw"
+    )

@@ -1,0 +1,86 @@
+"""Roster input: bind the player and squad columns of any headed table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from scoutlake.sources.tables import number_records
+
+# Header aliases, compared case-folded; alias order decides.
+PLAYER_ALIASES = ("player", "name", "player name", "player_name")
+SQUAD_ALIASES = ("squad", "team", "club")
+
+ROSTER_FORMATS = (".csv",)
+
+
+def detect_columns(
+    schema: T.StructType,
+    player_aliases: tuple[str, ...] = PLAYER_ALIASES,
+    squad_aliases: tuple[str, ...] = SQUAD_ALIASES,
+) -> tuple[str, str]:
+    """Names of the player and squad columns of a table.
+
+    Headers are compared case-folded; if two fold alike the later one wins.
+    The player falls back to the first text column; the squad has no fallback.
+    """
+    folded: dict[str, str] = {}
+    for field in schema.fields:
+        folded[field.name.casefold()] = field.name
+    player = next((folded[a.casefold()] for a in player_aliases if a.casefold() in folded), None)
+    if player is None:
+        player = next((f.name for f in schema.fields if isinstance(f.dataType, T.StringType)), None)
+    if player is None:
+        raise ValueError("no player column: no alias header and no text column")
+    squad = next((folded[a.casefold()] for a in squad_aliases if a.casefold() in folded), None)
+    if squad is None:
+        raise ValueError("no squad column: no alias header")
+    return player, squad
+
+
+def select_identity(
+    df: DataFrame,
+    player_aliases: tuple[str, ...] = PLAYER_ALIASES,
+    squad_aliases: tuple[str, ...] = SQUAD_ALIASES,
+    key: str = "row_id",
+) -> DataFrame:
+    """``row_id, player, squad`` of a table with differing headers; NULL is ''."""
+    player, squad = detect_columns(df.schema, player_aliases, squad_aliases)
+    return df.select(
+        F.col(key).cast("long").alias("row_id"),
+        F.coalesce(F.col(f"`{player}`").cast("string"), F.lit("")).alias("player"),
+        F.coalesce(F.col(f"`{squad}`").cast("string"), F.lit("")).alias("squad"),
+    )
+
+
+def _csv_reader(spark: SparkSession, infer: bool):
+    return (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("inferSchema", infer)
+        .option("encoding", "UTF-8")
+    )
+
+
+def check_format(path: str, formats: tuple[str, ...] = ROSTER_FORMATS) -> None:
+    lowered = path.rstrip("/").lower()
+    if not any(lowered.endswith(ext) for ext in formats):
+        raise ValueError(f"unsupported roster format: {path!r}; expected one of {formats}")
+
+
+def read_roster(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headed roster CSV, number its records from 1 and bind columns.
+
+    Quoted line breaks, doubled quotes and padding are kept.  Types are only
+    inferred when the player column has to be found as "the first text
+    column"; with alias headers the file is read once, as text.
+    """
+    check_format(path)
+    table = _csv_reader(spark, infer=False).csv(path)
+    headers = {f.name.casefold() for f in table.schema.fields}
+    if not any(a.casefold() in headers for a in PLAYER_ALIASES):
+        table = _csv_reader(spark, infer=True).csv(path)
+    return select_identity(number_records(table, "row_id"))

@@ -1,0 +1,58 @@
+"""Loading the stored tables the jobs read."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.window import Window
+
+
+def table_path(folder: str, name: str) -> str:
+    return os.path.join(folder, f"{name}.parquet")
+
+
+def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one stored Parquet table ``<folder>/<name>.parquet``."""
+    return spark.read.parquet(table_path(folder, name))
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """Shared folder for versions, exports and stream checkpoints.
+
+    It is the cluster's ``spark.checkpoint.dir``; jobs that write state need
+    it to be set, because a folder local to one machine would not survive the
+    loss of that machine.
+    """
+    value = spark.conf.get("spark.checkpoint.dir", None)
+    if not value:
+        value = spark.sparkContext.getCheckpointDir()
+    if not value:
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder for job state")
+    return value
+
+
+def number_records(df: DataFrame, name: str = "line") -> DataFrame:
+    """Add the 1-based position of each record in its files, files in name order.
+
+    Works for sources whose files are read whole (multi-line CSV): a file's
+    records are contiguous inside one task, so the position within the file is
+    its offset from the file's first generated id.  Only one row per file is
+    aggregated to derive the offsets; the per-file table is bounded by the file
+    listing, which is what makes broadcasting it safe.
+    """
+    tagged = df.withColumn("_file", F.input_file_name()).withColumn("_rid", F.monotonically_increasing_id())
+    per_file = tagged.groupBy("_file").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    offsets = per_file.select(
+        "_file",
+        "_first",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    out = tagged.join(F.broadcast(offsets), "_file")
+    return out.withColumn(name, (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).cast(T.LongType())).drop(
+        "_file", "_rid", "_first", "_offset"
+    )

@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving lookup results and page fetches."""
