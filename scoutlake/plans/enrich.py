@@ -1,0 +1,222 @@
+"""Whole passes over a ledger: main pass, restartable main pass, repair pass,
+catalogue pass.
+
+Every pass is one lazy plan per step; the only driver-side work is listing
+ledger versions and deciding which step comes next.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scoutlake.functions.text import py_trim
+from scoutlake.operators.catalog import CatalogMatch
+from scoutlake.operators.ledger import (
+    backfill_rows,
+    fill_blanks,
+    missing_rows,
+    overwrite,
+    pending_rows,
+    run_summary,
+)
+from scoutlake.operators.match import DEFAULT_AS_OF, Resolution
+from scoutlake.schemas import LEDGER_COLUMNS
+from scoutlake.site import SITE_BASE
+from scoutlake.sources.ledger_store import LedgerStore, write_ledger_csv
+from scoutlake.sources.pages import read_pages
+
+
+def resolve_rows(
+    rows: DataFrame, snapshots: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF, base_url: str = SITE_BASE
+) -> Resolution:
+    """Resolve rows (``row_id, player, squad, request_key``) against stored
+    fetches: latest page per key and tier, candidates, scores, top 1 per tier,
+    source choice and ledger cells."""
+    return Resolution(rows, read_pages(snapshots), as_of, base_url)
+
+
+def with_retry(
+    rows: DataFrame,
+    snapshots: DataFrame,
+    retry_snapshots: DataFrame | None,
+    as_of: _dt.datetime = DEFAULT_AS_OF,
+) -> tuple[DataFrame, DataFrame]:
+    """``(results, still_missing)``: a first lookup, then one more lookup of
+    the rows it left unanswered, appended to the first results."""
+    first = resolve_rows(rows, snapshots, as_of)
+    results = first.results()
+    unanswered = first.unanswered()
+    if retry_snapshots is None:
+        return results, unanswered
+    second = resolve_rows(unanswered, retry_snapshots, as_of)
+    return results.unionByName(second.results()), second.unanswered()
+
+
+@dataclass
+class PassOutput:
+    ledger: DataFrame
+    summary: DataFrame
+    version: int | None = None
+
+
+def enrich(
+    ledger: DataFrame,
+    snapshots: DataFrame,
+    start_row: int = 1,
+    columns: Iterable[str] | None = None,
+    as_of: _dt.datetime = DEFAULT_AS_OF,
+    retry_snapshots: DataFrame | None = None,
+) -> PassOutput:
+    """Main pass as a plan: pending rows resolved, unanswered rows retried
+    once, results written over the chosen columns."""
+    rows = pending_rows(ledger, start_row)
+    results, missing = with_retry(rows, snapshots, retry_snapshots, as_of)
+    new = overwrite(ledger, results, columns)
+    return PassOutput(new.select(*LEDGER_COLUMNS), run_summary(results, missing))
+
+
+def run_main_pass(
+    store: LedgerStore,
+    roster_ledger: DataFrame,
+    snapshots: DataFrame,
+    start_row: int = 1,
+    columns: Iterable[str] | None = None,
+    as_of: _dt.datetime = DEFAULT_AS_OF,
+    retry_snapshots: DataFrame | None = None,
+    export_path: str | None = None,
+) -> PassOutput:
+    """Seed or resume, resolve, retry, overwrite, save a version, export CSV.
+
+    ``roster_ledger`` is the blank ledger seeded from the roster; it is used
+    only when the store holds no complete version yet (an existing ledger
+    wins whole).
+    """
+    current = store.read()
+    if current is None:
+        store.write(roster_ledger)
+        current = store.read()
+    out = enrich(current, snapshots, start_row, columns, as_of, retry_snapshots)
+    out.version = store.write(out.ledger)
+    saved = store.read(out.version)
+    if export_path:
+        write_ledger_csv(saved, export_path)
+    out.ledger = saved
+    return out
+
+
+def _chunk_bounds(rows: DataFrame, chunk_rows: int) -> list[int]:
+    """Row-id boundaries splitting pending rows into ranges of about ``chunk_rows``."""
+    stats = rows.agg(F.min("row_id").alias("lo"), F.max("row_id").alias("hi")).first()
+    if stats is None or stats["lo"] is None:
+        return []
+    lo, hi = int(stats["lo"]), int(stats["hi"])
+    return list(range(lo, hi + 1, max(1, chunk_rows))) + [hi + 1]
+
+
+def run_restartable_pass(
+    store: LedgerStore,
+    snapshots: DataFrame,
+    start_row: int = 1,
+    columns: Iterable[str] | None = None,
+    as_of: _dt.datetime = DEFAULT_AS_OF,
+    chunk_rows: int = 1_000_000,
+    stop_after: int | None = None,
+) -> DataFrame:
+    """Main pass in row-id ranges, saving a ledger version after each range.
+
+    Each version's tag records the next row to resolve, so a restart with the
+    same inputs reads the latest complete version and continues from there;
+    ranges already saved are not redone.  Results depend only on a row's
+    player, squad and the pages, so the final ledger equals that of an
+    uninterrupted pass.  ``stop_after`` ends the run after that many saved
+    ranges (a planned interruption).
+    """
+    latest = store.latest()
+    if latest is None:
+        raise ValueError("the store holds no complete ledger version to start from")
+    ledger = store.read(latest)
+    tag = store.tag(latest)
+    if tag == "done":
+        return ledger.select(*LEDGER_COLUMNS)
+    next_row = int(tag) if tag else max(1, start_row)
+    base_rows = pending_rows(ledger, start_row)
+    bounds = _chunk_bounds(base_rows, chunk_rows)
+    saved = 0
+    for lo, hi in zip(bounds, bounds[1:]):
+        if hi <= next_row:
+            continue
+        lo = max(lo, next_row)
+        rows = base_rows.where((F.col("row_id") >= lo) & (F.col("row_id") < hi))
+        results = resolve_rows(rows, snapshots, as_of).results()
+        ledger = overwrite(ledger, results, columns).select(*LEDGER_COLUMNS)
+        version = store.write(ledger, tag=str(hi))
+        ledger = store.read(version)
+        next_row = hi
+        saved += 1
+        if stop_after is not None and saved >= stop_after:
+            return ledger
+    version = store.write(ledger, tag="done")
+    return store.read(version).select(*LEDGER_COLUMNS)
+
+
+def backfill(
+    ledger: DataFrame,
+    snapshots: DataFrame,
+    start_row: int = 1,
+    behind: int = 5,
+    as_of: _dt.datetime = DEFAULT_AS_OF,
+) -> tuple[DataFrame, DataFrame]:
+    """Repair pass: ``(new_ledger, changed_rows)``.
+
+    Incomplete rows are looked up again; failed lookups and rows without a
+    result change nothing; the rest fill only their blank cells.
+    """
+    rows = backfill_rows(ledger, start_row, behind)
+    work = rows.withColumn("request_key", py_trim(F.col("player")))
+    results = resolve_rows(work, snapshots, as_of).results()
+    new = fill_blanks(ledger, results).select(*LEDGER_COLUMNS)
+    changed = new.exceptAll(ledger.select(*LEDGER_COLUMNS))
+    return new, changed
+
+
+def run_backfill(store: LedgerStore, snapshots: DataFrame, start_row: int = 1, behind: int = 5, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Repair pass on the latest version; a new version only if a row changed."""
+    current = store.read()
+    if current is None:
+        raise ValueError("no complete ledger version to repair")
+    new, changed = backfill(current.select(*LEDGER_COLUMNS), snapshots, start_row, behind, as_of)
+    if changed.limit(1).count() == 0:
+        return current.select(*LEDGER_COLUMNS)
+    return store.read(store.write(new)).select(*LEDGER_COLUMNS)
+
+
+def catalog_results(ledger: DataFrame, profiles: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """One result per pending ledger row from the best catalogue profile."""
+    rows = pending_rows(ledger).select("row_id", "player", F.coalesce(F.col("squad"), F.lit("")).alias("squad"))
+    best = CatalogMatch(rows, profiles).best()
+    matched = rows.join(best.select("row_id", "matched_club", "url", "value_raw", "value"), "row_id", "left")
+    found = F.col("url").isNotNull()
+    return matched.select(
+        "row_id",
+        F.coalesce("matched_club", F.lit("")).alias("matched_club"),
+        F.coalesce("url", F.lit("")).alias("url"),
+        F.coalesce("value_raw", F.lit("")).alias("value_raw"),
+        F.col("value"),
+        F.lit(as_of).cast("timestamp_ntz").alias("updated_at"),
+        F.when(~found, F.lit("not_found"))
+        .when(F.col("value_raw") != "", F.lit("ok"))
+        .otherwise(F.lit("value_not_found"))
+        .alias("status"),
+    )
+
+
+def enrich_from_catalog(ledger: DataFrame, profiles: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF) -> PassOutput:
+    results = catalog_results(ledger, profiles, as_of)
+    new = overwrite(ledger, results).select(*LEDGER_COLUMNS)
+    summary = results.groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
+    return PassOutput(new, summary)

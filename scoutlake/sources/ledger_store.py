@@ -18,7 +18,7 @@ from scoutlake.functions.text import col_of
 from scoutlake.schemas import LEDGER_COLUMNS, LEDGER_CSV_HEADER, LEDGER_SCHEMA, TIME_FORMAT
 from scoutlake.sources.tables import number_records
 
-_VERSION_RE = re.compile(r"^v(\d{8})\.[0-9a-f]+$")
+_VERSION_RE = re.compile(r"^v(\d{8})(?:-([a-z0-9]+))?\.[0-9a-f]+$")
 
 # Header names of saved ledgers mapped to column names.  Older exports name
 # the link column after the site; both spellings load.
@@ -151,7 +151,7 @@ class LedgerStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _folders(self) -> list[tuple[int, str, bool]]:
+    def _folders(self) -> list[tuple[int, str, bool, str | None]]:
         root = self._Path(self.root)
         if not self._fs.exists(root):
             return []
@@ -161,18 +161,22 @@ class LedgerStore:
             if not m or not status.isDirectory():
                 continue
             done = self._fs.exists(self._Path(status.getPath(), "_SUCCESS"))
-            found.append((int(m.group(1)), status.getPath().toString(), done))
+            found.append((int(m.group(1)), status.getPath().toString(), done, m.group(2)))
         return sorted(found)
 
     def versions(self, complete_only: bool = True) -> list[int]:
-        return sorted({v for v, _, done in self._folders() if done or not complete_only})
+        return sorted({v for v, _, done, _ in self._folders() if done or not complete_only})
 
     def latest(self) -> int | None:
         done = self.versions()
         return done[-1] if done else None
 
     def _complete_path(self, version: int) -> str | None:
-        return next((p for v, p, done in self._folders() if v == version and done), None)
+        return next((p for v, p, done, _ in self._folders() if v == version and done), None)
+
+    def tag(self, version: int) -> str | None:
+        """The tag a complete version was written with (progress of a pass)."""
+        return next((t for v, _, done, t in self._folders() if v == version and done), None)
 
     def is_complete(self, version: int) -> bool:
         return self._complete_path(version) is not None
@@ -187,7 +191,12 @@ class LedgerStore:
             raise ValueError(f"ledger version {version} is incomplete")
         return self.spark.read.parquet(path)
 
-    def write(self, ledger: DataFrame, version: int | None = None) -> int:
+    def read_all(self) -> DataFrame | None:
+        """Union of every complete version (one attempt each), for append-only logs."""
+        paths = [self._complete_path(v) for v in self.versions()]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def write(self, ledger: DataFrame, version: int | None = None, tag: str | None = None) -> int:
         """Write a new version; returns its number.
 
         An explicit version that is already complete is kept as it is, so a
@@ -198,5 +207,6 @@ class LedgerStore:
             version = (every[-1] + 1) if every else 1
         elif self.is_complete(version):
             return version
-        ledger.write.mode("errorifexists").parquet(f"{self.root}/v{version:08d}.{uuid.uuid4().hex}")
+        label = f"v{version:08d}" + (f"-{tag}" if tag else "")
+        ledger.write.mode("errorifexists").parquet(f"{self.root}/{label}.{uuid.uuid4().hex}")
         return version

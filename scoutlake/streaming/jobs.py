@@ -1,0 +1,192 @@
+"""Structured Streaming jobs.
+
+Each job reads a file stream, handles each micro-batch with ``foreachBatch``
+and keeps its state as write-once versions in a shared folder.  A batch
+writes version ``batch_id + 2`` (version 1 is the starting state); a batch
+replayed after a failure finds its version complete and changes nothing, and
+the stream's checkpoint makes a restart continue after the last committed
+batch.  Merges are order-independent (the newest result by ``received_at``,
+then ``result_id``, wins), so batch boundaries never change the outcome.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.window import Window
+
+from scoutlake.operators.ledger import newest_per_row, typed_results
+from scoutlake.operators.match import extract_candidates
+from scoutlake.schemas import CANDIDATE_SCHEMA, EDITABLE_COLUMNS, LEDGER_COLUMNS
+from scoutlake.sources.ledger_store import LedgerStore
+from scoutlake.sources.pages import read_pages
+
+APPLIED = ("_applied_received_at", "_applied_result_id")
+
+
+def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+    query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(path)
+
+
+# ---------------------------------------------------------------- ledger merge
+
+
+def merge_newest(state: DataFrame, batch: DataFrame) -> DataFrame:
+    """Apply a batch of lookup results to a ledger state carrying, per row,
+    the ``(received_at, result_id)`` of the result it last applied.  A result
+    applies only if it is newer; copies and older late arrivals change nothing."""
+    newest = typed_results(newest_per_row(batch)).select(
+        "row_id",
+        *[F.col(c).alias(f"_new_{c}") for c in EDITABLE_COLUMNS],
+        F.col("received_at").alias("_new_received_at"),
+        F.col("result_id").alias("_new_result_id"),
+    )
+    j = state.join(newest, "row_id", "left")
+    cur = F.struct(F.col("_applied_received_at"), F.col("_applied_result_id"))
+    new = F.struct(F.col("_new_received_at"), F.col("_new_result_id"))
+    wins = F.col("_new_result_id").isNotNull() & (F.col("_applied_result_id").isNull() | (new > cur))
+    cols = [F.when(wins, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in EDITABLE_COLUMNS else F.col(c) for c in LEDGER_COLUMNS]
+    return j.select(
+        *cols,
+        F.when(wins, F.col("_new_received_at")).otherwise(F.col("_applied_received_at")).alias("_applied_received_at"),
+        F.when(wins, F.col("_new_result_id")).otherwise(F.col("_applied_result_id")).alias("_applied_result_id"),
+    )
+
+
+def start_state(ledger: DataFrame) -> DataFrame:
+    return ledger.select(
+        *LEDGER_COLUMNS,
+        F.lit(None).cast("timestamp").alias("_applied_received_at"),
+        F.lit(None).cast("long").alias("_applied_result_id"),
+    )
+
+
+def merge_result_stream(
+    spark: SparkSession,
+    results_path: str,
+    results_schema: T.StructType,
+    ledger: DataFrame,
+    store_root: str,
+    checkpoint: str,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Merge streamed lookup results into the ledger; returns the final ledger.
+
+    ``ledger`` is the starting state, used when the store is empty.  Each
+    batch writes one complete ledger version.
+    """
+    store = LedgerStore(spark, store_root)
+    if store.latest() is None:
+        store.write(start_state(ledger), version=1)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 2
+        if store.is_complete(version):
+            return
+        prior = max(v for v in store.versions() if v < version)
+        store.write(merge_newest(store.read(prior), batch), version=version)
+
+    _run(file_stream(spark, results_path, results_schema, max_files), handle, checkpoint)
+    return store.read().select(*LEDGER_COLUMNS)
+
+
+# ------------------------------------------------------------- running summary
+
+
+def summarize_result_stream(
+    spark: SparkSession,
+    results_path: str,
+    results_schema: T.StructType,
+    log_root: str,
+    checkpoint: str,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Counts of streamed results by status and source, copies counted once.
+
+    The stream drops copies by ``result_id`` (kept in the checkpointed state
+    store) and appends each batch's distinct results to a batch log; the
+    counts are an aggregate over that log and can be read at any time.
+    """
+    log = LedgerStore(spark, log_root)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not log.is_complete(batch_id + 1):
+            log.write(batch.select("result_id", "row_id", "status", "source"), version=batch_id + 1)
+
+    stream = file_stream(spark, results_path, results_schema, max_files).dropDuplicates(["result_id"])
+    _run(stream, handle, checkpoint)
+    return running_summary(spark, log)
+
+
+def running_summary(spark: SparkSession, log: LedgerStore) -> DataFrame:
+    seen = log.read_all()
+    if seen is None:
+        return spark.createDataFrame([], "status string, source string, results long, rows long")
+    return seen.groupBy("status", "source").agg(
+        F.count_distinct("result_id").alias("results"), F.count_distinct("row_id").alias("rows")
+    )
+
+
+# ----------------------------------------------------------- newest candidates
+
+FETCH_STATE = "request_key string, tier string, snapshot_id long, fetched_at timestamp"
+
+
+def stream_candidate_sets(
+    spark: SparkSession,
+    snapshots_path: str,
+    snapshots_schema: T.StructType,
+    store_root: str,
+    checkpoint: str,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Candidates of each key's newest fetch per tier, kept as fetches arrive.
+
+    State: the newest fetch per ``(request_key, tier)`` and the candidate
+    table.  A batch re-extracts only the keys whose newest fetch it replaces;
+    an older fetch arriving late, or a copy, changes nothing.
+    """
+    fetches = LedgerStore(spark, store_root.rstrip("/") + "/fetches")
+    cands = LedgerStore(spark, store_root.rstrip("/") + "/candidates")
+    if fetches.latest() is None:
+        fetches.write(spark.createDataFrame([], FETCH_STATE), version=1)
+        cands.write(spark.createDataFrame([], CANDIDATE_SCHEMA), version=1)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 2
+        if fetches.is_complete(version):
+            return
+        prior = max(v for v in fetches.versions() if v < version)
+        old_state = fetches.read(prior)
+        old_cands = cands.read(prior)
+        batch_pages = read_pages(batch)
+        incoming = batch_pages.select("request_key", "tier", "snapshot_id", "fetched_at")
+        w = Window.partitionBy("request_key", "tier").orderBy(F.col("fetched_at").desc(), F.col("snapshot_id").desc())
+        newest = (
+            old_state.unionByName(incoming)
+            .withColumn("_rank", F.row_number().over(w))
+            .where(F.col("_rank") == 1)
+            .drop("_rank")
+        )
+        replaced = newest.join(old_state, ["request_key", "tier", "snapshot_id"], "left_anti")
+        fresh_pages = batch_pages.join(replaced.select("request_key", "tier", "snapshot_id"), ["request_key", "tier", "snapshot_id"], "left_semi")
+        kept = old_cands.join(replaced.select("request_key", "tier"), ["request_key", "tier"], "left_anti")
+        new_cands = kept.unionByName(extract_candidates(fresh_pages))
+        # Candidates first: the fetch state marks the batch as done.
+        if not cands.is_complete(version):
+            cands.write(new_cands, version=version)
+        fetches.write(newest, version=version)
+
+    _run(file_stream(spark, snapshots_path, snapshots_schema, max_files), handle, checkpoint)
+    return cands.read()
