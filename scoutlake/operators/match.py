@@ -173,6 +173,45 @@ class Resolution:
         self.choices = choose_source(self.work, self.winners, self.state)
         self.classified = classify(self.choices, as_of)
 
+    def _row_keys(self) -> DataFrame:
+        return self.rows.select("row_id", "player", "squad", "request_key")
+
+    def attached(self) -> DataFrame:
+        """Every row paired with every candidate of its request key."""
+        return self._row_keys().join(self.candidates, "request_key").select(
+            "row_id", "player", "squad", "tier", "pos", "name", "url", "labels", "value_raw"
+        )
+
+    def scored_rows(self) -> DataFrame:
+        """Row-level pairs scoring above 0, with name and club scores."""
+        cols = ("tier", "pos", "name_score", "club_score", "matched_club", "total", "url", "value_raw")
+        return to_rows(self._row_keys(), self.scored.select("request_key", "squad", *cols)).select("row_id", *cols)
+
+    def best_rows(self) -> DataFrame:
+        """The winner per row and tier, from the per-tier winners."""
+        fields = ["pos", "total", "name_score", "club_score", "url", "matched_club", "value_raw"]
+        per_tier = self.winners.select(
+            "request_key",
+            "squad",
+            F.explode(
+                F.array(
+                    F.struct(F.lit(PRIMARY).alias("tier"), F.col("p").alias("w")),
+                    F.struct(F.lit(FALLBACK).alias("tier"), F.col("f").alias("w")),
+                )
+            ).alias("t"),
+        ).where(F.col("t.w").isNotNull())
+        flat = per_tier.select("request_key", "squad", F.col("t.tier").alias("tier"), *[F.col(f"t.w.{c}").alias(c) for c in fields])
+        return to_rows(self._row_keys(), flat).select("row_id", "tier", *fields)
+
+    def chosen_rows(self) -> DataFrame:
+        """The source choice per row: source, match fields (NULL without a match) and error."""
+        m = F.col("m")
+        flat = self.choices.select(
+            "request_key", "squad", "source", m["url"].alias("url"), m["matched_club"].alias("matched_club"),
+            m["value_raw"].alias("value_raw"), "error",
+        )
+        return to_rows(self._row_keys(), flat).select("row_id", "source", "url", "matched_club", "value_raw", "error")
+
     def results(self) -> DataFrame:
         """One result per row whose request key has any stored page."""
         out = to_rows(self.rows.select("row_id", "player", "squad", "request_key"), self.classified)

@@ -109,6 +109,15 @@ def run_main_pass(
     return out
 
 
+def range_size(rows: DataFrame, parts: int) -> int:
+    """Row-id range length that splits ``rows`` into about ``parts`` ranges."""
+    stats = rows.agg(F.min("row_id").alias("lo"), F.max("row_id").alias("hi")).first()
+    if stats is None or stats["lo"] is None:
+        return 1
+    span = int(stats["hi"]) - int(stats["lo"]) + 1
+    return max(1, -(-span // max(1, parts)))
+
+
 def _chunk_bounds(rows: DataFrame, chunk_rows: int) -> list[int]:
     """Row-id boundaries splitting pending rows into ranges of about ``chunk_rows``."""
     stats = rows.agg(F.min("row_id").alias("lo"), F.max("row_id").alias("hi")).first()
