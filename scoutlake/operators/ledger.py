@@ -85,12 +85,13 @@ def overwrite(ledger: DataFrame, results: DataFrame, columns: Iterable[str] | No
     return joined.select(*out, *extra)
 
 
-def fill_blanks(ledger: DataFrame, results: DataFrame) -> DataFrame:
+def fill_blanks(ledger: DataFrame, results: DataFrame, changed_flag: str | None = None) -> DataFrame:
     """Keyed update that fills only blank cells, then recomputes status.
 
     A row whose result came from a failed lookup (source 'error') is left as
     it is.  Status becomes 'ok' with value text, else 'value_not_found' with
-    a URL, else keeps its (possibly filled) value.
+    a URL, else keeps its (possibly filled) value.  With ``changed_flag``, a
+    boolean column of that name tells whether any cell of the row changed.
     """
     r = results.select(
         "row_id",
@@ -111,6 +112,12 @@ def fill_blanks(ledger: DataFrame, results: DataFrame) -> DataFrame:
     filled["status"] = status
     out = [F.col(c) if c not in filled else filled[c].alias(c) for c in LEDGER_COLUMNS]
     extra = [F.col(f"`{c}`") for c in ledger.columns if c not in LEDGER_COLUMNS]
+    if changed_flag:
+        differs = [~filled[c].eqNullSafe(F.col(c)) for c in EDITABLE_COLUMNS]
+        flag = differs[0]
+        for d in differs[1:]:
+            flag = flag | d
+        extra.append(flag.alias(changed_flag))
     return joined.select(*out, *extra)
 
 

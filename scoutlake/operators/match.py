@@ -155,22 +155,41 @@ def to_rows(rows: DataFrame, by_work: DataFrame) -> DataFrame:
     ).drop("_squad")
 
 
+def escalated_keys(work: DataFrame, primary_winners: DataFrame) -> DataFrame:
+    """Request keys with a work key whose primary winner is missing or has no
+    value text: only these need their rendered page parsed."""
+    p = F.col("p")
+    j = work.select("request_key", "squad").join(primary_winners, ["request_key", "squad"], "left")
+    return j.where(p.isNull() | (p["value_raw"] == "")).select("request_key").distinct()
+
+
 class Resolution:
     """The stages of resolving rows against stored pages, built lazily.
 
     Each attribute is a DataFrame plan; nothing runs until an action.
+    ``candidates``, ``scored`` and ``winners`` cover both tiers in full (the
+    per-pair views); the source choice instead parses rendered pages only
+    for keys the flat pages cannot answer, as the cheap source comes first.
     """
 
     def __init__(self, rows: DataFrame, pages: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF, base_url: str = SITE_BASE):
         self.rows = rows
         self.pages = pages
         self.as_of = as_of
-        self.candidates = extract_candidates(pages, base_url)
         self.work = work_keys(rows)
+        flat = flat_candidates(split_rows(pages), base_url)
+        self.candidates = flat.unionByName(nested_candidates(pages))
         self.scored = score_pairs(self.work, keyed_candidates(self.candidates))
         self.winners = best_per_tier(self.scored)
         self.state = page_state(pages)
-        self.choices = choose_source(self.work, self.winners, self.state)
+
+        primary_scored = score_pairs(self.work, keyed_candidates(flat))
+        primary = best_per_tier(primary_scored).select("request_key", "squad", "p")
+        needed = pages.join(escalated_keys(self.work, primary), "request_key", "left_semi")
+        fallback_scored = score_pairs(self.work, keyed_candidates(nested_candidates(needed)))
+        fallback = best_per_tier(fallback_scored).select("request_key", "squad", "f")
+        choice_winners = primary.join(fallback, ["request_key", "squad"], "full")
+        self.choices = choose_source(self.work, choice_winners, self.state)
         self.classified = classify(self.choices, as_of)
 
     def _row_keys(self) -> DataFrame:

@@ -8,7 +8,7 @@ ledger versions and deciding which step comes next.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -71,11 +71,18 @@ def enrich(
     columns: Iterable[str] | None = None,
     as_of: _dt.datetime = DEFAULT_AS_OF,
     retry_snapshots: DataFrame | None = None,
+    save: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> PassOutput:
     """Main pass as a plan: pending rows resolved, unanswered rows retried
-    once, results written over the chosen columns."""
+    once, results written over the chosen columns.
+
+    ``save`` materialises the results once (for example
+    :meth:`LedgerStore.side_table`) so the merge and the summary share them.
+    """
     rows = pending_rows(ledger, start_row)
     results, missing = with_retry(rows, snapshots, retry_snapshots, as_of)
+    if save is not None:
+        results = save(results, "results")
     new = overwrite(ledger, results, columns)
     return PassOutput(new.select(*LEDGER_COLUMNS), run_summary(results, missing))
 
@@ -100,7 +107,7 @@ def run_main_pass(
     if current is None:
         store.write(roster_ledger)
         current = store.read()
-    out = enrich(current, snapshots, start_row, columns, as_of, retry_snapshots)
+    out = enrich(current, snapshots, start_row, columns, as_of, retry_snapshots, save=store.side_table)
     out.version = store.write(out.ledger)
     saved = store.read(out.version)
     if export_path:
@@ -179,8 +186,9 @@ def backfill(
     start_row: int = 1,
     behind: int = 5,
     as_of: _dt.datetime = DEFAULT_AS_OF,
-) -> tuple[DataFrame, DataFrame]:
-    """Repair pass: ``(new_ledger, changed_rows)``.
+    save: Callable[[DataFrame, str], DataFrame] | None = None,
+) -> DataFrame:
+    """Repair pass: the new ledger plus a ``_changed`` flag per row.
 
     Incomplete rows are looked up again; failed lookups and rows without a
     result change nothing; the rest fill only their blank cells.
@@ -188,9 +196,9 @@ def backfill(
     rows = backfill_rows(ledger, start_row, behind)
     work = rows.withColumn("request_key", py_trim(F.col("player")))
     results = resolve_rows(work, snapshots, as_of).results()
-    new = fill_blanks(ledger, results).select(*LEDGER_COLUMNS)
-    changed = new.exceptAll(ledger.select(*LEDGER_COLUMNS))
-    return new, changed
+    if save is not None:
+        results = save(results, "results")
+    return fill_blanks(ledger, results, changed_flag="_changed").select(*LEDGER_COLUMNS, "_changed")
 
 
 def run_backfill(store: LedgerStore, snapshots: DataFrame, start_row: int = 1, behind: int = 5, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -198,10 +206,10 @@ def run_backfill(store: LedgerStore, snapshots: DataFrame, start_row: int = 1, b
     current = store.read()
     if current is None:
         raise ValueError("no complete ledger version to repair")
-    new, changed = backfill(current.select(*LEDGER_COLUMNS), snapshots, start_row, behind, as_of)
-    if changed.limit(1).count() == 0:
+    new = backfill(current.select(*LEDGER_COLUMNS), snapshots, start_row, behind, as_of, save=store.side_table)
+    if new.where(F.col("_changed")).limit(1).count() == 0:
         return current.select(*LEDGER_COLUMNS)
-    return store.read(store.write(new)).select(*LEDGER_COLUMNS)
+    return store.read(store.write(new.drop("_changed"))).select(*LEDGER_COLUMNS)
 
 
 def catalog_results(ledger: DataFrame, profiles: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:

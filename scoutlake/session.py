@@ -47,7 +47,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
     """A session with the recommended settings, for local runs and tests."""
-    builder = SparkSession.builder.master(master).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.master(master).config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(k, v)

@@ -196,6 +196,17 @@ class LedgerStore:
         paths = [self._complete_path(v) for v in self.versions()]
         return self.spark.read.parquet(*paths) if paths else None
 
+    def side_table(self, df: DataFrame, name: str) -> DataFrame:
+        """Save an intermediate table beside the versions and read it back.
+
+        A pass uses this to compute its results once: every later step
+        (ledger merge, summary, change check) reads the saved table instead of
+        recomputing the lineage, and a lost executor only costs a re-read.
+        """
+        path = f"{self.root}/_side/{name}.{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
     def write(self, ledger: DataFrame, version: int | None = None, tag: str | None = None) -> int:
         """Write a new version; returns its number.
 
