@@ -139,19 +139,27 @@ def typed_results(results: DataFrame) -> DataFrame:
 
 
 def latest_results(results: DataFrame) -> DataFrame:
-    """Newest result per row with its amount, attempt count and lateness."""
-    attempts = results.groupBy("row_id").agg(F.count_distinct("result_id").alias("attempts"))
-    newest = newest_per_row(results)
-    late = (F.unix_micros("received_at") - F.unix_micros("emitted_at")) > 3600 * 1_000_000
-    return newest.join(attempts, "row_id").select(
+    """Newest result per row with its amount, attempt count and lateness.
+
+    One aggregate on ``row_id``: the newest result is the maximum of a struct
+    led by ``(received_at, result_id)``, so copies tie and count once, and
+    attempts count distinct result ids; both get map-side partial results.
+    """
+    newest = F.max(
+        F.struct("received_at", "result_id", "status", "source", "url", "matched_club", "value_raw", "emitted_at")
+    )
+    per_row = results.groupBy("row_id").agg(newest.alias("n"), F.count_distinct("result_id").alias("attempts"))
+    n = F.col("n")
+    late = (F.unix_micros(n["received_at"]) - F.unix_micros(n["emitted_at"])) > 3600 * 1_000_000
+    return per_row.select(
         "row_id",
-        "result_id",
-        "status",
-        "source",
-        "url",
-        "matched_club",
-        "value_raw",
-        parse_amount(F.col("value_raw")).alias("value"),
+        n["result_id"].alias("result_id"),
+        n["status"].alias("status"),
+        n["source"].alias("source"),
+        n["url"].alias("url"),
+        n["matched_club"].alias("matched_club"),
+        n["value_raw"].alias("value_raw"),
+        parse_amount(n["value_raw"]).alias("value"),
         "attempts",
         late.alias("late"),
     )

@@ -114,9 +114,11 @@ def summarize_result_stream(
 ) -> DataFrame:
     """Counts of streamed results by status and source, copies counted once.
 
-    The stream drops copies by ``result_id`` (kept in the checkpointed state
-    store) and appends each batch's distinct results to a batch log; the
-    counts are an aggregate over that log and can be read at any time.
+    The stream drops copies by ``result_id`` within a watermark on
+    ``received_at`` (copies carry the same arrival time, so the state store
+    only holds the last hour of ids) and appends each batch's results to a
+    batch log; the counts are a distinct aggregate over that log, which stays
+    exact even for a copy that arrives after its id left the state store.
     """
     log = LedgerStore(spark, log_root)
 
@@ -124,7 +126,11 @@ def summarize_result_stream(
         if not log.is_complete(batch_id + 1):
             log.write(batch.select("result_id", "row_id", "status", "source"), version=batch_id + 1)
 
-    stream = file_stream(spark, results_path, results_schema, max_files).dropDuplicates(["result_id"])
+    stream = (
+        file_stream(spark, results_path, results_schema, max_files)
+        .withWatermark("received_at", "1 hour")
+        .dropDuplicatesWithinWatermark(["result_id"])
+    )
     _run(stream, handle, checkpoint)
     return running_summary(spark, log)
 
