@@ -172,11 +172,20 @@ class Resolution:
     for keys the flat pages cannot answer, as the cheap source comes first.
     """
 
-    def __init__(self, rows: DataFrame, pages: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF, base_url: str = SITE_BASE):
+    def __init__(
+        self,
+        rows: DataFrame,
+        pages: DataFrame,
+        as_of: _dt.datetime = DEFAULT_AS_OF,
+        base_url: str = SITE_BASE,
+        materialize: bool = True,
+    ):
         self.rows = rows
         self.pages = pages
         self.as_of = as_of
-        self.work = work_keys(rows)
+        # The keyed work table feeds every branch below; checkpointing it (to
+        # the shared checkpoint folder) computes its match keys once.
+        self.work = work_keys(rows).checkpoint() if materialize else work_keys(rows)
         flat = flat_candidates(split_rows(pages), base_url)
         self.candidates = flat.unionByName(nested_candidates(pages))
         self.scored = score_pairs(self.work, keyed_candidates(self.candidates))

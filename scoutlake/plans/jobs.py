@@ -248,8 +248,10 @@ def isolate_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending rows without a result: those whose key has no stored page
+    (every other row gets exactly one result, errors included)."""
     res = resolution(spark, folder)
-    return ledger.missing_rows(res.rows, res.results())
+    return res.unanswered().select("row_id", "request_key").orderBy("row_id")
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
