@@ -28,6 +28,7 @@ from scoutlake.operators.extract import flat_candidates, split_rows
 from scoutlake.operators.nested import nested_candidates
 from scoutlake.schemas import ERROR_SOURCE, FALLBACK, PRIMARY
 from scoutlake.site import SITE_BASE
+from scoutlake.sources.tables import materialize
 
 DEFAULT_AS_OF = _dt.datetime(2025, 1, 1, 0, 0, 0)
 
@@ -178,14 +179,14 @@ class Resolution:
         pages: DataFrame,
         as_of: _dt.datetime = DEFAULT_AS_OF,
         base_url: str = SITE_BASE,
-        materialize: bool = True,
+        save_keys: bool = True,
     ):
         self.rows = rows
         self.pages = pages
         self.as_of = as_of
-        # The keyed work table feeds every branch below; checkpointing it (to
-        # the shared checkpoint folder) computes its match keys once.
-        self.work = work_keys(rows).checkpoint() if materialize else work_keys(rows)
+        # The keyed work table feeds every branch below; saving it (to the
+        # shared checkpoint folder) computes its match keys once.
+        self.work = materialize(work_keys(rows), "work_keys") if save_keys else work_keys(rows)
         flat = flat_candidates(split_rows(pages), base_url)
         self.candidates = flat.unionByName(nested_candidates(pages))
         self.scored = score_pairs(self.work, keyed_candidates(self.candidates))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,19 @@ def scratch_root(spark: SparkSession) -> str:
     return value
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
+
+    Used for small keyed tables that feed many branches of one plan: the
+    branches then read the saved table (with column pruning) instead of
+    recomputing it, and a lost executor costs only a re-read.
+    """
+    spark = df.sparkSession
+    path = f"{scratch_root(spark).rstrip('/')}/scoutlake/tables/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def number_records(df: DataFrame, name: str = "line") -> DataFrame:
     """Add the 1-based position of each record in its files, files in name order.
 
