@@ -179,13 +179,15 @@ class Resolution:
         pages: DataFrame,
         as_of: _dt.datetime = DEFAULT_AS_OF,
         base_url: str = SITE_BASE,
-        save_keys: bool = True,
+        save_keys: bool = False,
     ):
         self.rows = rows
         self.pages = pages
         self.as_of = as_of
-        # The keyed work table feeds every branch below; saving it (to the
-        # shared checkpoint folder) computes its match keys once.
+        # The keyed work table feeds every branch below.  Its distinct step is
+        # one shuffle that adaptive execution reuses across branches; with
+        # save_keys it is written once to the shared checkpoint folder, so
+        # the match keys are computed once as well.
         self.work = materialize(work_keys(rows), "work_keys") if save_keys else work_keys(rows)
         flat = flat_candidates(split_rows(pages), base_url)
         self.candidates = flat.unionByName(nested_candidates(pages))
