@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutlake.operators import clean, crawl, extract, ledger, nested
+from scoutlake.operators import clean, clubs, crawl, extract, ledger, nested
 from scoutlake.operators.catalog import CatalogMatch, roster_rows
 from scoutlake.operators.match import DEFAULT_AS_OF, extract_candidates as both_tiers
 from scoutlake.plans import enrich as passes
@@ -262,6 +262,10 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ catalogue
 
 
+def resolve_squads(spark: SparkSession, folder: str) -> DataFrame:
+    return clubs.resolve_squads(sheet(spark, folder), load(spark, folder, "club_directory"))
+
+
 def catalog_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return CatalogMatch(roster_rows(sheet(spark, folder)), profiles(spark, folder)).pairs()
 

@@ -79,3 +79,27 @@ def test_enrich_from_catalog_overwrites_only_pending_rows(spark, odd):
             assert row == before[row_id]
         else:
             assert row["status"] in ("ok", "value_not_found", "not_found")
+
+
+def test_resolve_squads_by_exact_keys(spark, odd):
+    sheet = pd.read_parquet(f"{odd}/squad_sheet.parquet")
+    clubs = pd.read_parquet(f"{odd}/club_directory.parquet")
+    by_key: dict = {}
+    for c in clubs.to_dict("records"):
+        names = [("club_name", 0, c["club_name"]), ("short_name", 1, c["short_name"])]
+        names += [("alias", 2, a) for a in (c["aliases"] if c["aliases"] is not None else [])]
+        for kind, rank, name in names:
+            if name is None or name.strip().casefold() in ("", "nan", "none", "null"):
+                continue
+            by_key.setdefault(bf.norm(name), set()).add((rank, c["club_id"], kind))
+    counts = sheet["squad"].value_counts()
+    want = {}
+    for squad, n in counts.items():
+        if squad.strip().casefold() in ("", "nan", "none", "null"):
+            continue
+        hits = by_key.get(bf.norm(squad), set())
+        best = min(hits) if hits else None
+        want[squad] = (n, best[1] if best else None, best[2] if best else None, len({h[1] for h in hits}))
+    got = {r["squad"]: (r["rows"], r["club_id"], r["matched_by"], r["clubs"]) for r in jobs.resolve_squads(spark, odd).collect()}
+    assert got == want
+    assert sum(1 for v in want.values() if v[1] is not None) > len(want) // 2
