@@ -27,7 +27,7 @@ from scoutlake.functions.text import norm_key, norm_key_array
 from scoutlake.operators.extract import flat_candidates, split_rows
 from scoutlake.operators.nested import nested_candidates
 from scoutlake.schemas import ERROR_SOURCE, FALLBACK, PRIMARY
-from scoutlake.site import SITE_BASE
+from scoutlake.site import DEFAULT_SITE, SiteLayout
 from scoutlake.sources.tables import materialize
 
 DEFAULT_AS_OF = _dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -35,9 +35,9 @@ DEFAULT_AS_OF = _dt.datetime(2025, 1, 1, 0, 0, 0)
 MATCH_FIELDS = ("total", "name_score", "club_score", "pos", "url", "matched_club", "value_raw")
 
 
-def extract_candidates(pages: DataFrame, base_url: str = SITE_BASE) -> DataFrame:
+def extract_candidates(pages: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame:
     """All candidates of the latest good page per key and tier, both tiers."""
-    return flat_candidates(split_rows(pages), base_url).unionByName(nested_candidates(pages))
+    return flat_candidates(split_rows(pages), site).unionByName(nested_candidates(pages, site))
 
 
 def keyed_candidates(candidates: DataFrame) -> DataFrame:
@@ -178,7 +178,7 @@ class Resolution:
         rows: DataFrame,
         pages: DataFrame,
         as_of: _dt.datetime = DEFAULT_AS_OF,
-        base_url: str = SITE_BASE,
+        site: SiteLayout = DEFAULT_SITE,
         save_keys: bool = False,
     ):
         self.rows = rows
@@ -189,8 +189,8 @@ class Resolution:
         # save_keys it is written once to the shared checkpoint folder, so
         # the match keys are computed once as well.
         self.work = materialize(work_keys(rows), "work_keys") if save_keys else work_keys(rows)
-        flat = flat_candidates(split_rows(pages), base_url)
-        self.candidates = flat.unionByName(nested_candidates(pages))
+        flat = flat_candidates(split_rows(pages), site)
+        self.candidates = flat.unionByName(nested_candidates(pages, site))
         self.scored = score_pairs(self.work, keyed_candidates(self.candidates))
         self.winners = best_per_tier(self.scored)
         self.state = page_state(pages)
@@ -198,7 +198,7 @@ class Resolution:
         primary_scored = score_pairs(self.work, keyed_candidates(flat))
         primary = best_per_tier(primary_scored).select("request_key", "squad", "p")
         needed = pages.join(escalated_keys(self.work, primary), "request_key", "left_semi")
-        fallback_scored = score_pairs(self.work, keyed_candidates(nested_candidates(needed)))
+        fallback_scored = score_pairs(self.work, keyed_candidates(nested_candidates(needed, site)))
         fallback = best_per_tier(fallback_scored).select("request_key", "squad", "f")
         choice_winners = primary.join(fallback, ["request_key", "squad"], "full")
         self.choices = choose_source(self.work, choice_winners, self.state)

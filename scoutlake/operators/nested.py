@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from scoutlake.functions.text import EURO_MOJIBAKE, POUND_MOJIBAKE
 from scoutlake.schemas import FALLBACK
-from scoutlake.site import CLUB_PATH, PROFILE_PATH, VALUE_CELL_CLASSES
+from scoutlake.site import DEFAULT_SITE, SiteLayout
 from scoutlake.sources.pages import good_pages
 
 NESTED_SCHEMA = "request_key string, pos int, name string, url string, labels array<string>, value_raw string"
@@ -112,8 +112,8 @@ class TreeBuilder(HTMLParser):
         self.open[-1].children.append(data)
 
 
-def _is_profile(node: Node) -> bool:
-    return node.tag == "a" and PROFILE_PATH in node.attrs.get("href", "")
+def _is_profile(node: Node, site: SiteLayout) -> bool:
+    return node.tag == "a" and site.profile_path in node.attrs.get("href", "")
 
 
 def _outermost_row(node: Node) -> Node | None:
@@ -126,19 +126,19 @@ def _outermost_row(node: Node) -> Node | None:
     return row
 
 
-def _value_of(row: Node) -> str:
+def _value_of(row: Node, site: SiteLayout) -> str:
     for cell in row.descendants():
         if cell.tag != "td":
             continue
         classes = cell.attrs.get("class", "").split()
-        if all(c in classes for c in VALUE_CELL_CLASSES):
+        if all(c in classes for c in site.value_classes):
             txt = cell.text().strip().replace(EURO_MOJIBAKE, "€").replace(POUND_MOJIBAKE, "£")
             if _MONEY.search(txt):
                 return txt
     return ""
 
 
-def candidates_of_page(page_url: str, html: str) -> list[tuple]:
+def candidates_of_page(page_url: str, html: str, site: SiteLayout = DEFAULT_SITE) -> list[tuple]:
     """``(pos, name, url, labels, value_raw)`` of each result row of a page."""
     builder = TreeBuilder()
     builder.feed(html)
@@ -146,7 +146,7 @@ def candidates_of_page(page_url: str, html: str) -> list[tuple]:
     out = []
     seen: set[int] = set()
     for link in builder.root.descendants():
-        if not _is_profile(link):
+        if not _is_profile(link, site):
             continue
         row = _outermost_row(link)
         if row is None or id(row) in seen:
@@ -154,7 +154,7 @@ def candidates_of_page(page_url: str, html: str) -> list[tuple]:
         seen.add(id(row))
         name = link.text().strip()
         if not name:
-            texts = [t for t in (a.text().strip() for a in row.descendants() if _is_profile(a)) if t]
+            texts = [t for t in (a.text().strip() for a in row.descendants() if _is_profile(a, site)) if t]
             if texts:
                 name = max(texts, key=len)
         labels: list[str] = []
@@ -165,33 +165,36 @@ def candidates_of_page(page_url: str, html: str) -> list[tuple]:
                     if v:
                         labels.append(v)
         for a in row.descendants():
-            if a.tag == "a" and CLUB_PATH in a.attrs.get("href", ""):
+            if a.tag == "a" and site.club_path in a.attrs.get("href", ""):
                 t = a.text().strip()
                 if t:
                     labels.append(t)
         url = urljoin(page_url or "", link.attrs.get("href", ""))
-        out.append((len(out), name, url, labels, _value_of(row)))
+        out.append((len(out), name, url, labels, _value_of(row, site)))
     return out
 
 
-def _extract_batches(batches):
-    for pdf in batches:
-        rows = []
-        for key, url, html in zip(pdf["request_key"], pdf["url"], pdf["html"]):
-            for pos, name, link, labels, value in candidates_of_page(url, html or ""):
-                rows.append((key, pos, name, link, labels, value))
-        yield pd.DataFrame(rows, columns=["request_key", "pos", "name", "url", "labels", "value_raw"]).astype(
-            {"pos": "int32"}
-        )
+def _batch_extractor(site: SiteLayout):
+    def extract(batches):
+        for pdf in batches:
+            rows = []
+            for key, url, html in zip(pdf["request_key"], pdf["url"], pdf["html"]):
+                for pos, name, link, labels, value in candidates_of_page(url, html or "", site):
+                    rows.append((key, pos, name, link, labels, value))
+            yield pd.DataFrame(rows, columns=["request_key", "pos", "name", "url", "labels", "value_raw"]).astype(
+                {"pos": "int32"}
+            )
 
+    return extract
 
-def extract_nested(pages: DataFrame) -> DataFrame:
+
+def extract_nested(pages: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame:
     """Candidates of every good fallback page, one per outermost result row."""
     fallback = good_pages(pages, FALLBACK).select("request_key", "url", "html")
-    return fallback.mapInPandas(_extract_batches, NESTED_SCHEMA)
+    return fallback.mapInPandas(_batch_extractor(site), NESTED_SCHEMA)
 
 
-def nested_candidates(pages: DataFrame) -> DataFrame:
-    return extract_nested(pages).select(
+def nested_candidates(pages: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame:
+    return extract_nested(pages, site).select(
         "request_key", F.lit(FALLBACK).alias("tier"), "pos", "name", "url", "labels", "value_raw"
     )

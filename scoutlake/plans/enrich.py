@@ -26,18 +26,18 @@ from scoutlake.operators.ledger import (
 )
 from scoutlake.operators.match import DEFAULT_AS_OF, Resolution
 from scoutlake.schemas import LEDGER_COLUMNS
-from scoutlake.site import SITE_BASE
+from scoutlake.site import DEFAULT_SITE, SiteLayout
 from scoutlake.sources.ledger_store import LedgerStore, write_ledger_csv
 from scoutlake.sources.pages import read_pages
 
 
 def resolve_rows(
-    rows: DataFrame, snapshots: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF, base_url: str = SITE_BASE
+    rows: DataFrame, snapshots: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF, site: SiteLayout = DEFAULT_SITE
 ) -> Resolution:
     """Resolve rows (``row_id, player, squad, request_key``) against stored
     fetches: latest page per key and tier, candidates, scores, top 1 per tier,
     source choice and ledger cells."""
-    return Resolution(rows, read_pages(snapshots), as_of, base_url)
+    return Resolution(rows, read_pages(snapshots), as_of, site)
 
 
 def with_retry(
