@@ -2,10 +2,9 @@
 
 Each job reads a file stream, handles each micro-batch with ``foreachBatch``
 and keeps its state as write-once versions in a shared folder.  A batch
-writes version ``batch_id + 2`` (version 1 is the starting state); a batch
-replayed after a failure finds its version complete and changes nothing, and
-the stream's checkpoint makes a restart continue after the last committed
-batch.  Merges are order-independent (the newest result by ``received_at``,
+writes a version numbered from its batch id; a batch replayed after a
+failure finds its version complete and changes nothing, and the stream's
+checkpoint makes a restart continue after the last committed batch.  Merges are order-independent (the newest result by ``received_at``,
 then ``result_id``, wins), so batch boundaries never change the outcome.
 """
 
@@ -20,6 +19,7 @@ from scoutlake.operators.ledger import newest_per_row, typed_results
 from scoutlake.operators.match import extract_candidates
 from scoutlake.schemas import CANDIDATE_SCHEMA, EDITABLE_COLUMNS, LEDGER_COLUMNS
 from scoutlake.sources.ledger_store import LedgerStore
+from scoutlake.site import DEFAULT_SITE, SiteLayout
 from scoutlake.sources.pages import read_pages
 
 APPLIED = ("_applied_received_at", "_applied_result_id")
@@ -146,8 +146,6 @@ def running_summary(spark: SparkSession, log: LedgerStore) -> DataFrame:
 
 # ----------------------------------------------------------- newest candidates
 
-FETCH_STATE = "request_key string, tier string, snapshot_id long, fetched_at timestamp"
-
 
 def stream_candidate_sets(
     spark: SparkSession,
@@ -156,43 +154,51 @@ def stream_candidate_sets(
     store_root: str,
     checkpoint: str,
     max_files: int | None = None,
+    site: SiteLayout = DEFAULT_SITE,
 ) -> DataFrame:
     """Candidates of each key's newest fetch per tier, kept as fetches arrive.
 
-    State: the newest fetch per ``(request_key, tier)`` and the candidate
-    table.  A batch re-extracts only the keys whose newest fetch it replaces;
-    an older fetch arriving late, or a copy, changes nothing.
+    Each micro-batch appends to two write-once logs: every fetch it holds
+    (narrow: key, tier, id, time, failed) and the candidates of its newest
+    page per key and tier, tagged with that page's snapshot id.  A batch's
+    work is proportional to the batch, not to all fetches seen so far.  The
+    current candidate sets are read from the logs: the newest fetch per key
+    and tier overall (copies and late, older fetches lose), and its
+    candidates unless it failed.
     """
-    fetches = LedgerStore(spark, store_root.rstrip("/") + "/fetches")
-    cands = LedgerStore(spark, store_root.rstrip("/") + "/candidates")
-    if fetches.latest() is None:
-        fetches.write(spark.createDataFrame([], FETCH_STATE), version=1)
-        cands.write(spark.createDataFrame([], CANDIDATE_SCHEMA), version=1)
+    fetch_log = LedgerStore(spark, store_root.rstrip("/") + "/fetches")
+    cand_log = LedgerStore(spark, store_root.rstrip("/") + "/candidates")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 2
-        if fetches.is_complete(version):
+        version = batch_id + 1
+        if fetch_log.is_complete(version):
             return
-        prior = max(v for v in fetches.versions() if v < version)
-        old_state = fetches.read(prior)
-        old_cands = cands.read(prior)
-        batch_pages = read_pages(batch)
-        incoming = batch_pages.select("request_key", "tier", "snapshot_id", "fetched_at")
-        w = Window.partitionBy("request_key", "tier").orderBy(F.col("fetched_at").desc(), F.col("snapshot_id").desc())
-        newest = (
-            old_state.unionByName(incoming)
-            .withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1)
-            .drop("_rank")
+        newest = read_pages(batch)
+        cands = extract_candidates(newest, site).join(
+            newest.select("request_key", "tier", "snapshot_id"), ["request_key", "tier"]
+        )
+        # Candidates first: the fetch log marks the batch as done.
+        if not cand_log.is_complete(version):
+            cand_log.write(cands, version=version)
+        fetch_log.write(
+            batch.select("request_key", "tier", "snapshot_id", "fetched_at", F.col("error").isNotNull().alias("failed")),
+            version=version,
         )
-        replaced = newest.join(old_state, ["request_key", "tier", "snapshot_id"], "left_anti")
-        fresh_pages = batch_pages.join(replaced.select("request_key", "tier", "snapshot_id"), ["request_key", "tier", "snapshot_id"], "left_semi")
-        kept = old_cands.join(replaced.select("request_key", "tier"), ["request_key", "tier"], "left_anti")
-        new_cands = kept.unionByName(extract_candidates(fresh_pages))
-        # Candidates first: the fetch state marks the batch as done.
-        if not cands.is_complete(version):
-            cands.write(new_cands, version=version)
-        fetches.write(newest, version=version)
 
     _run(file_stream(spark, snapshots_path, snapshots_schema, max_files), handle, checkpoint)
-    return cands.read()
+    return newest_candidate_sets(spark, fetch_log, cand_log)
+
+
+def newest_candidate_sets(spark: SparkSession, fetch_log: LedgerStore, cand_log: LedgerStore) -> DataFrame:
+    """Candidates of the newest fetch per key and tier, from the two logs."""
+    fetches = fetch_log.read_all()
+    cands = cand_log.read_all()
+    if fetches is None or cands is None:
+        return spark.createDataFrame([], CANDIDATE_SCHEMA)
+    w = Window.partitionBy("request_key", "tier").orderBy(F.col("fetched_at").desc(), F.col("snapshot_id").desc())
+    latest = (
+        fetches.withColumn("_rank", F.row_number().over(w))
+        .where((F.col("_rank") == 1) & ~F.col("failed"))
+        .select("request_key", "tier", "snapshot_id")
+    )
+    return cands.join(latest, ["request_key", "tier", "snapshot_id"], "left_semi").select(*CANDIDATE_SCHEMA.fieldNames())
