@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import tempfile
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -25,7 +26,7 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``scoutlake`` importable in Python workers, once per session.
 
     Workers need the package for its pandas UDFs; ``addPyFile`` sends a zip
-    of it to every executor.
+    of it, built in a new folder on the driver, to every executor.
     """
     sc = spark.sparkContext
     if getattr(sc, "_scoutlake_shipped", False):
@@ -38,7 +39,7 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, root))
-    target = os.path.join(sc._temp_dir if hasattr(sc, "_temp_dir") else os.getcwd(), "scoutlake.zip")
+    target = os.path.join(tempfile.mkdtemp(prefix="scoutlake-"), "scoutlake.zip")
     with open(target, "wb") as fh:
         fh.write(buf.getvalue())
     sc.addPyFile(target)
