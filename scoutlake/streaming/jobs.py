@@ -114,11 +114,11 @@ def summarize_result_stream(
 ) -> DataFrame:
     """Counts of streamed results by status and source, copies counted once.
 
-    The stream drops copies by ``result_id`` within a watermark on
-    ``received_at`` (copies carry the same arrival time, so the state store
-    only holds the last hour of ids) and appends each batch's results to a
-    batch log; the counts are a distinct aggregate over that log, which stays
-    exact even for a copy that arrives after its id left the state store.
+    Each batch appends its results (ids, status and source only) to a
+    write-once batch log, and the counts are distinct counts over that log,
+    readable at any time.  Copies are removed by the distinct count, so the
+    stream keeps no state and drops nothing: a result arriving in any order,
+    however late, is counted once.
     """
     log = LedgerStore(spark, log_root)
 
@@ -126,12 +126,7 @@ def summarize_result_stream(
         if not log.is_complete(batch_id + 1):
             log.write(batch.select("result_id", "row_id", "status", "source"), version=batch_id + 1)
 
-    stream = (
-        file_stream(spark, results_path, results_schema, max_files)
-        .withWatermark("received_at", "1 hour")
-        .dropDuplicatesWithinWatermark(["result_id"])
-    )
-    _run(stream, handle, checkpoint)
+    _run(file_stream(spark, results_path, results_schema, max_files), handle, checkpoint)
     return running_summary(spark, log)
 
 

@@ -139,13 +139,23 @@ def test_summary_stream_counts_copies_once(spark, odd, scratch):
     results = jobs.lookup_results(spark, odd)
     args = dict(results_path=f"{scratch}/in", results_schema=results.schema, log_root=f"{scratch}/log",
                 checkpoint=f"{scratch}/cp", max_files=2)
-    _drop(results, "received_at", f"{scratch}/in", 4)
+    timed = results.withColumn("_t", F.unix_micros("received_at"))
+    cut = timed.approxQuantile("_t", [0.5], 0.0)[0]
+    late_half = timed.where(F.col("_t") > cut).drop("_t")
+    early_half = timed.where(F.col("_t") <= cut).drop("_t")
+    # Later arrivals first, then earlier ones and some copies: order must not matter.
+    _drop(late_half, "received_at", f"{scratch}/in", 3)
     streams.summarize_result_stream(spark, **args)
-    _drop(results.limit(50), "received_at", f"{scratch}/in", 1)
-    got = {(r["status"], r["source"]): (r["results"], r["rows"]) for r in streams.summarize_result_stream(spark, **args).collect()}
+    _drop(early_half.unionByName(results.limit(50)), "received_at", f"{scratch}/in", 3)
+    final = streams.summarize_result_stream(spark, **args)
+    got = {(r["status"], r["source"]): (r["results"], r["rows"]) for r in final.collect()}
     pdf = pd.read_parquet(f"{odd}/lookup_results.parquet").drop_duplicates("result_id")
     want = {k: (len(g), g["row_id"].nunique()) for k, g in pdf.groupby(["status", "source"])}
     assert got == want
+    from test_sql import duck
+    from scoutlake.plans.sql import statements
+
+    assert {(r[0], r[1]): (r[2], r[3]) for r in duck(odd, statements()["stream_run_summary"])} == want
 
 
 def test_candidate_stream_keeps_newest_fetch(spark, odd, scratch):

@@ -34,7 +34,11 @@ def duck(folder: str, sql: str) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
 
 
-@pytest.mark.parametrize("name", sorted(statements()))
+# Statements of streaming jobs are compared in the streaming tests.
+BATCH = sorted(n for n in statements() if hasattr(jobs, n))
+
+
+@pytest.mark.parametrize("name", BATCH)
 @pytest.mark.parametrize("data", ["odd", "sf0.01"])
 def test_statement_equals_job(spark, name, data):
     from conftest import data_dir
