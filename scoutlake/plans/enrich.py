@@ -232,8 +232,17 @@ def catalog_results(ledger: DataFrame, profiles: DataFrame, as_of: _dt.datetime
     )
 
 
-def enrich_from_catalog(ledger: DataFrame, profiles: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF) -> PassOutput:
+def enrich_from_catalog(
+    ledger: DataFrame,
+    profiles: DataFrame,
+    as_of: _dt.datetime = DEFAULT_AS_OF,
+    save: Callable[[DataFrame, str], DataFrame] | None = None,
+) -> PassOutput:
+    """Catalogue pass: pending rows matched to their best profile, written
+    over all six editable columns, with counts of results by status."""
     results = catalog_results(ledger, profiles, as_of)
+    if save is not None:
+        results = save(results, "results")
     new = overwrite(ledger, results).select(*LEDGER_COLUMNS)
     summary = results.groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
     return PassOutput(new, summary)

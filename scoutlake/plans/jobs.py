@@ -276,11 +276,14 @@ def match_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_from_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Catalogue pass over the stored ledger, saved as a new ledger version."""
-    store = LedgerStore(spark, run_folder(spark, "enrich_from_catalog"))
+    """Catalogue pass over the stored ledger, saved as a new ledger version
+    with its summary by status beside it."""
+    root = run_folder(spark, "enrich_from_catalog")
+    store = LedgerStore(spark, f"{root}/ledger")
     store.write(typed_ledger(spark, folder))
-    out = passes.enrich_from_catalog(store.read(), profiles(spark, folder), AS_OF)
+    out = passes.enrich_from_catalog(store.read(), profiles(spark, folder), AS_OF, save=store.side_table)
     version = store.write(out.ledger)
+    out.summary.write.parquet(f"{root}/summary")
     return store.read(version).select(*LEDGER_COLUMNS)
 
 
