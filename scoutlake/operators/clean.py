@@ -11,17 +11,20 @@ from scoutlake.functions.blanks import null_if_blank
 from scoutlake.functions.money import parse_amount
 from scoutlake.functions.text import EURO_MOJIBAKE, POUND_MOJIBAKE, markup_to_text, norm_key, norm_key_array, repair_money
 from scoutlake.schemas import EDITABLE_COLUMNS
+from scoutlake.session import ship_package
 from scoutlake.sources.pages import distinct_snapshots
 
 
 def normalize_names(df: DataFrame, cols: dict[str, str], keep: Iterable[str] = ("row_id",)) -> DataFrame:
     """Adds a match key per column (``{source: key_name}``) that ignores
     spacing, accents and case."""
+    ship_package(df.sparkSession)
     return df.select(*keep, *[norm_key(F.col(src)).alias(dst) for src, dst in cols.items()])
 
 
 def normalize_labels(profiles: DataFrame) -> DataFrame:
     """``profile_id, name_key, label_keys`` of a catalogue."""
+    ship_package(profiles.sparkSession)
     return profiles.select(
         "profile_id",
         norm_key(F.col("display_name")).alias("name_key"),

@@ -27,6 +27,7 @@ from scoutlake.functions.text import norm_key, norm_key_array
 from scoutlake.operators.extract import flat_candidates, split_rows
 from scoutlake.operators.nested import nested_candidates
 from scoutlake.schemas import ERROR_SOURCE, FALLBACK, PRIMARY
+from scoutlake.session import ship_package
 from scoutlake.site import DEFAULT_SITE, SiteLayout
 from scoutlake.sources.tables import materialize
 
@@ -181,6 +182,7 @@ class Resolution:
         site: SiteLayout = DEFAULT_SITE,
         save_keys: bool = False,
     ):
+        ship_package(rows.sparkSession)
         self.rows = rows
         self.pages = pages
         self.as_of = as_of

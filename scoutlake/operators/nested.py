@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from scoutlake.functions.text import EURO_MOJIBAKE, POUND_MOJIBAKE
 from scoutlake.schemas import FALLBACK
+from scoutlake.session import ship_package
 from scoutlake.site import DEFAULT_SITE, SiteLayout
 from scoutlake.sources.pages import good_pages
 
@@ -190,6 +191,7 @@ def _batch_extractor(site: SiteLayout):
 
 def extract_nested(pages: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame:
     """Candidates of every good fallback page, one per outermost result row."""
+    ship_package(pages.sparkSession)
     fallback = good_pages(pages, FALLBACK).select("request_key", "url", "html")
     return fallback.mapInPandas(_batch_extractor(site), NESTED_SCHEMA)
 

@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from scoutlake.session import ship_package
+
 
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one stored Parquet table ``<folder>/<name>.parquet``."""
+    """Read one stored Parquet table ``<folder>/<name>.parquet``.
+
+    Jobs start here, so this also makes the package importable in Python
+    workers (once per session) for the steps that run there.
+    """
+    ship_package(spark)
     return spark.read.parquet(table_path(folder, name))
 
 
