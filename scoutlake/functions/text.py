@@ -9,6 +9,7 @@ that see NULL for every row they can skip.
 
 from __future__ import annotations
 
+import datetime as _dt
 import html
 import re
 import unicodedata
@@ -32,6 +33,14 @@ POUND_MOJIBAKE = "Â£"
 _PY_WS_RUN = re.compile(r"\s+")
 
 
+def wall_clock(value: _dt.datetime) -> Column:
+    """A local wall-clock time as a ``timestamp_ntz`` literal.
+
+    Built from text, so the session's time zone cannot shift it.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

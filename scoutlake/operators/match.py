@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from scoutlake.functions.money import parse_amount
 from scoutlake.functions.scoring import club_score_and_label, name_score, ranking_total
-from scoutlake.functions.text import norm_key, norm_key_array
+from scoutlake.functions.text import norm_key, norm_key_array, wall_clock
 from scoutlake.operators.extract import flat_candidates, split_rows
 from scoutlake.operators.nested import nested_candidates
 from scoutlake.schemas import ERROR_SOURCE, FALLBACK, PRIMARY
@@ -142,7 +142,7 @@ def classify(choices: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFra
         F.coalesce(m["url"], F.lit("")).alias("url"),
         value_raw.alias("value_raw"),
         parse_amount(value_raw).alias("value"),
-        F.lit(as_of).cast("timestamp_ntz").alias("updated_at"),
+        wall_clock(as_of).alias("updated_at"),
         status.alias("status"),
         "source",
         "error",

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoutlake.functions.text import py_trim
+from scoutlake.functions.text import py_trim, wall_clock
 from scoutlake.operators.catalog import CatalogMatch
 from scoutlake.operators.ledger import (
     backfill_rows,
@@ -224,7 +224,7 @@ def catalog_results(ledger: DataFrame, profiles: DataFrame, as_of: _dt.datetime
         F.coalesce("url", F.lit("")).alias("url"),
         F.coalesce("value_raw", F.lit("")).alias("value_raw"),
         F.col("value"),
-        F.lit(as_of).cast("timestamp_ntz").alias("updated_at"),
+        wall_clock(as_of).alias("updated_at"),
         F.when(~found, F.lit("not_found"))
         .when(F.col("value_raw") != "", F.lit("ok"))
         .otherwise(F.lit("value_not_found"))
