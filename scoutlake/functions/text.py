@@ -67,7 +67,7 @@ def _ascii_norm(c: Column) -> Column:
 
 
 def norm_text_py(value: str) -> str:
-    """Reference form of the match key, used by the UDF for non-ASCII text."""
+    """The match key in plain Python, used by the UDF for non-ASCII text."""
     s = _PY_WS_RUN.sub(" ", value.strip())
     s = unicodedata.normalize("NFKD", s)
     s = "".join(ch for ch in s if not unicodedata.combining(ch))

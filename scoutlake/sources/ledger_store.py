@@ -20,15 +20,13 @@ from scoutlake.sources.tables import number_records
 
 _VERSION_RE = re.compile(r"^v(\d{8})(?:-([a-z0-9]+))?\.[0-9a-f]+$")
 
-# Header names of saved ledgers mapped to column names.  Older exports name
-# the link column after the site; both spellings load.
+# Header names of saved ledgers mapped to column names.
 HEADER_TO_COLUMN = {
     "row_id": "row_id",
     "Player": "player",
     "Squad": "squad",
     "Matched Club": "matched_club",
     "Profile URL": "url",
-    "Transfermarkt URL": "url",
     "Market Value (raw)": "value_raw",
     "Market Value (int)": "value",
     "Updated At": "updated_at",
