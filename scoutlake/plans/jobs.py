@@ -266,6 +266,10 @@ def resolve_squads(spark: SparkSession, folder: str) -> DataFrame:
     return clubs.resolve_squads(sheet(spark, folder), load(spark, folder, "club_directory"))
 
 
+def club_value_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return clubs.club_value_totals(typed_ledger(spark, folder), load(spark, folder, "club_directory"))
+
+
 def catalog_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return CatalogMatch(roster_rows(sheet(spark, folder)), profiles(spark, folder)).pairs()
 

@@ -103,3 +103,25 @@ def test_resolve_squads_by_exact_keys(spark, odd):
     got = {r["squad"]: (r["rows"], r["club_id"], r["matched_by"], r["clubs"]) for r in jobs.resolve_squads(spark, odd).collect()}
     assert got == want
     assert sum(1 for v in want.values() if v[1] is not None) > len(want) // 2
+
+
+def test_club_value_totals(spark, odd):
+    clubs = pd.read_parquet(f"{odd}/club_directory.parquet")
+    by_key: dict = {}
+    for c in clubs.to_dict("records"):
+        names = [(0, c["club_name"]), (1, c["short_name"])]
+        names += [(2, a) for a in (c["aliases"] if c["aliases"] is not None else [])]
+        for rank, name in names:
+            if name is None or name.strip().casefold() in ("", "nan", "none", "null"):
+                continue
+            by_key.setdefault(bf.norm(name), set()).add((rank, c["club_id"]))
+    want: dict = {}
+    for r in jobs.typed_ledger(spark, odd).collect():
+        if r["value"] is None:
+            continue
+        hits = by_key.get(bf.norm(r["matched_club"]))
+        club = min(hits)[1] if hits else None
+        n, total, top = want.get(club, (0, 0, None))
+        want[club] = (n + 1, total + r["value"], r["value"] if top is None else max(top, r["value"]))
+    got = {r["club_id"]: (r["players"], r["total_value"], r["max_value"]) for r in jobs.club_value_totals(spark, odd).collect()}
+    assert got == want
