@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 import bruteforce as bf
 from scoutlake.operators.nested import candidates_of_page
@@ -110,3 +111,33 @@ def test_scans_prune_columns(spark, odd):
     df = jobs.pending_rows(spark, odd)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<row_id:bigint,player:string,squad:string>" in plan
+
+
+def test_other_site_layout(spark):
+    from scoutlake.operators.crawl import plan_requests, profile_id_of
+    from scoutlake.operators.extract import flat_candidates
+    from scoutlake.site import SiteLayout
+
+    # A made-up second site with other paths, cell classes and origin.
+    site = SiteLayout(
+        base_url="https://other.example.net",
+        search_path="/find?q=",
+        profile_path="/player/",
+        club_path="/team/",
+        value_classes=("price", "main"),
+    )
+    row = '<td><a href="/ana/player/42">Ana</a></td><td><a href="/x/team/9">Club A</a></td><td class="price main">€2m</td>'
+    df = spark.createDataFrame([("Ana", 0, row)], "request_key string, pos int, row_html string")
+    got = flat_candidates(df, site).first()
+    assert (got["name"], got["url"], list(got["labels"]), got["value_raw"]) == (
+        "Ana", "https://other.example.net/ana/player/42", ["Club A"], "€2m"
+    )
+    assert flat_candidates(df).count() == 0
+    page = "<table><tr>" + row + "</tr></table>"
+    assert candidates_of_page("https://other.example.net/find?q=Ana", page, site) == [
+        (0, "Ana", "https://other.example.net/ana/player/42", ["Club A"], "€2m")
+    ]
+    keys = spark.createDataFrame([("Ana Lima",)], "request_key string")
+    assert plan_requests(keys, site).first()["url"] == "https://other.example.net/find?q=Ana+Lima"
+    urls = spark.createDataFrame([("https://other.example.net/a/player/7",)], "url string")
+    assert urls.select(profile_id_of(F.col("url"), site)).first()[0] == 7
