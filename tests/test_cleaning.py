@@ -138,3 +138,27 @@ def test_extract_candidates_unions_tiers(spark, odd):
     assert per_tier["primary"] == jobs.extract_links(spark, odd).count()
     assert per_tier["fallback"] == jobs.extract_nested(spark, odd).count()
     assert cands.where(F.col("name") == "").count() >= 0
+
+
+def test_header_binding_rules(spark):
+    import pytest
+
+    from scoutlake.sources.roster import detect_columns
+    from pyspark.sql import types as T
+
+    def schema(*cols):
+        return T.StructType([T.StructField(n, t) for n, t in cols])
+
+    s, i = T.StringType(), T.IntegerType()
+    # Alias order decides, not header order.
+    assert detect_columns(schema(("Name", s), ("Player", s), ("Club", s), ("Team", s))) == ("Player", "Team")
+    # Headers fold alike: the later one wins.
+    assert detect_columns(schema(("player", s), ("PLAYER", s), ("squad", s))) == ("PLAYER", "squad")
+    # No alias: the first text column is the player.
+    assert detect_columns(schema(("rk", i), ("who", s), ("where", s), ("club", s))) == ("who", "club")
+    with pytest.raises(ValueError):
+        detect_columns(schema(("player", s), ("where", s)))
+    # The first text column may be the squad column itself.
+    assert detect_columns(schema(("rk", i), ("squad", s))) == ("squad", "squad")
+    with pytest.raises(ValueError, match="player"):
+        detect_columns(schema(("rk", i), ("squad", i)))
