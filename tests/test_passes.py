@@ -173,3 +173,16 @@ def test_candidate_stream_keeps_newest_fetch(spark, odd, scratch):
     assert sorted(map(tuple, got.select(*key, F.array_join("labels", "|")).collect())) == sorted(
         map(tuple, want.select(*key, F.array_join("labels", "|")).collect())
     )
+
+
+def test_retry_answers_rows_the_first_lookup_missed(spark, odd):
+    snaps = jobs.snapshots(spark, odd)
+    rows_ = L.pending_rows(jobs.typed_ledger(spark, odd))
+    # Withhold every fetch of keys starting with a vowel from the first lookup.
+    withheld = F.lower(F.substring("request_key", 1, 1)).isin("a", "e", "i", "o", "u")
+    results, still = passes.with_retry(rows_, snaps.where(~withheld), snaps)
+    once = jobs.resolve_rows(spark, odd)
+    cols = ["row_id", "matched_club", "url", "value_raw", "value", "status", "source"]
+    assert results.select("row_id").distinct().count() == results.count()
+    assert sorted(results.select(*cols).collect()) == sorted(once.select(*cols).collect())
+    assert still.count() == jobs.missing_rows(spark, odd).count()
