@@ -23,7 +23,7 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    from scoutlake.session import build_session
+    from touchline.session import build_session
 
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session("local[8]", 8, **{"spark.checkpoint.dir": scratch})

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 import bruteforce as bf
-from scoutlake.plans import jobs
+from touchline.plans import jobs
 
 
 def _all_pairs(folder: str) -> dict:

@@ -9,9 +9,9 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 import bruteforce as bf
-from scoutlake.functions.money import parse_amount
-from scoutlake.functions.text import norm_key
-from scoutlake.plans import jobs
+from touchline.functions.money import parse_amount
+from touchline.functions.text import norm_key
+from touchline.plans import jobs
 
 
 def test_normalize_names_equals_python_folding(spark, odd):
@@ -59,7 +59,7 @@ def test_parse_amounts_equals_python_rule(spark, odd):
 
 
 def test_null_blanks_and_idempotence(spark, odd):
-    from scoutlake.operators.clean import null_blanks
+    from touchline.operators.clean import null_blanks
 
     once = jobs.null_blanks(spark, odd)
     raw = {r["row_id"]: r for r in jobs.ledger_text(spark, odd).collect()}
@@ -86,7 +86,7 @@ def test_strip_markup_and_repair(spark, odd):
 
 def test_entity_decoding_is_single_pass(spark):
     df = spark.createDataFrame([("<b>A&amp;lt;B</b> &copy;&middot;&#233;&#x41; ",)], "html string")
-    from scoutlake.functions.text import markup_to_text
+    from touchline.functions.text import markup_to_text
 
     assert df.select(markup_to_text("html")).first()[0] == html.unescape("A&amp;lt;B &copy;&middot;&#233;&#x41;")
 
@@ -101,7 +101,7 @@ def test_plan_requests_form_encodes_keys(spark, odd):
         assert r["url"] == prefix + urllib.parse.quote_plus(r["request_key"])
         assert r["rows"] == counts[r["request_key"]]
     special = spark.createDataFrame([("a~b*c d/é",)], "request_key string")
-    from scoutlake.operators.crawl import plan_requests
+    from touchline.operators.crawl import plan_requests
 
     assert plan_requests(special).first()["url"].endswith(urllib.parse.quote_plus("a~b*c d/é"))
 
@@ -143,7 +143,7 @@ def test_extract_candidates_unions_tiers(spark, odd):
 def test_header_binding_rules(spark):
     import pytest
 
-    from scoutlake.sources.roster import detect_columns
+    from touchline.sources.roster import detect_columns
     from pyspark.sql import types as T
 
     def schema(*cols):

@@ -6,8 +6,8 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 import bruteforce as bf
-from scoutlake.operators.nested import candidates_of_page
-from scoutlake.plans import jobs
+from touchline.operators.nested import candidates_of_page
+from touchline.plans import jobs
 
 # A made-up rendered result page: each result row nests a card table.
 PAGE = """
@@ -114,9 +114,9 @@ def test_scans_prune_columns(spark, odd):
 
 
 def test_other_site_layout(spark):
-    from scoutlake.operators.crawl import plan_requests, profile_id_of
-    from scoutlake.operators.extract import flat_candidates
-    from scoutlake.site import SiteLayout
+    from touchline.operators.crawl import plan_requests, profile_id_of
+    from touchline.operators.extract import flat_candidates
+    from touchline.site import SiteLayout
 
     # A made-up second site with other paths, cell classes and origin.
     site = SiteLayout(

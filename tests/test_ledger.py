@@ -8,9 +8,9 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 import bruteforce as bf
-from scoutlake.operators import ledger as L
-from scoutlake.plans import jobs
-from scoutlake.schemas import EDITABLE_COLUMNS, LEDGER_COLUMNS
+from touchline.operators import ledger as L
+from touchline.plans import jobs
+from touchline.schemas import EDITABLE_COLUMNS, LEDGER_COLUMNS
 
 BLANKS = ("", "nan", "none", "null")
 

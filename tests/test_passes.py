@@ -7,13 +7,13 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
-from scoutlake.operators import ledger as L
-from scoutlake.plans import enrich as passes
-from scoutlake.plans import jobs
-from scoutlake.schemas import EDITABLE_COLUMNS, LEDGER_COLUMNS
-from scoutlake.sources.ledger_store import LedgerStore, read_ledger_csv, write_ledger_csv
-from scoutlake.sources.roster import read_roster
-from scoutlake.streaming import jobs as streams
+from touchline.operators import ledger as L
+from touchline.plans import enrich as passes
+from touchline.plans import jobs
+from touchline.schemas import EDITABLE_COLUMNS, LEDGER_COLUMNS
+from touchline.sources.ledger_store import LedgerStore, read_ledger_csv, write_ledger_csv
+from touchline.sources.roster import read_roster
+from touchline.streaming import jobs as streams
 
 
 def rows(df):
@@ -153,7 +153,7 @@ def test_summary_stream_counts_copies_once(spark, odd, scratch):
     want = {k: (len(g), g["row_id"].nunique()) for k, g in pdf.groupby(["status", "source"])}
     assert got == want
     from test_sql import duck
-    from scoutlake.plans.sql import statements
+    from touchline.plans.sql import statements
 
     assert {(r[0], r[1]): (r[2], r[3]) for r in duck(odd, statements()["stream_run_summary"])} == want
 

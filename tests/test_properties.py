@@ -12,9 +12,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import bruteforce as bf
-from scoutlake.functions.money import parse_amount
-from scoutlake.functions.scoring import club_score_and_label, name_score
-from scoutlake.functions.text import norm_key, norm_key_array
+from touchline.functions.money import parse_amount
+from touchline.functions.scoring import club_score_and_label, name_score
+from touchline.functions.text import norm_key, norm_key_array
 
 SPACES = " \t\n  　\u001f\u0085"
 NAME_CHARS = "abcdeilmnorsu" + "ABEKLMS" + "éüøłßıİ´ﬁ" + "-.'" + SPACES
@@ -77,7 +77,7 @@ rows_html = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join)
 @RUN
 @given(st.lists(rows_html, min_size=40, max_size=100))
 def test_flat_extraction_follows_the_patterns(spark, rows):
-    from scoutlake.operators.extract import flat_candidates
+    from touchline.operators.extract import flat_candidates
 
     df = spark.createDataFrame([("k", i, r) for i, r in enumerate(rows)], "request_key string, pos int, row_html string")
     got = {r["pos"]: (r["name"], r["url"], list(r["labels"]), r["value_raw"]) for r in flat_candidates(df).collect()}

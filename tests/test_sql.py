@@ -8,8 +8,8 @@ import os
 import duckdb
 import pytest
 
-from scoutlake.plans import jobs
-from scoutlake.plans.sql import statements
+from touchline.plans import jobs
+from touchline.plans.sql import statements
 
 TABLES = ("squad_sheet", "value_ledger", "search_snapshots", "player_profiles", "lookup_results")
 

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scoutlake.functions.money import NULL_WORDS
-from scoutlake.functions.text import col_of, py_trim
+from touchline.functions.money import NULL_WORDS
+from touchline.functions.text import col_of, py_trim
 
 
 def is_blank(c: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scoutlake.functions.text import EURO_MOJIBAKE, POUND_MOJIBAKE, WS_CLASS, col_of, py_trim
+from touchline.functions.text import EURO_MOJIBAKE, POUND_MOJIBAKE, WS_CLASS, col_of, py_trim
 
 # Words that mean "no value" in money and ledger cells (compared case-folded).
 NULL_WORDS = ("null", "none", "nan")

@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scoutlake.functions.text import col_of, letters_only, tokens
+from touchline.functions.text import col_of, letters_only, tokens
 
 
 def _first_last(key: Column) -> tuple[Column, Column, Column]:

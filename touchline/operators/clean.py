@@ -7,12 +7,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoutlake.functions.blanks import null_if_blank
-from scoutlake.functions.money import parse_amount
-from scoutlake.functions.text import EURO_MOJIBAKE, POUND_MOJIBAKE, markup_to_text, norm_key, norm_key_array, repair_money
-from scoutlake.schemas import EDITABLE_COLUMNS
-from scoutlake.session import ship_package
-from scoutlake.sources.pages import distinct_snapshots
+from touchline.functions.blanks import null_if_blank
+from touchline.functions.money import parse_amount
+from touchline.functions.text import EURO_MOJIBAKE, POUND_MOJIBAKE, markup_to_text, norm_key, norm_key_array, repair_money
+from touchline.schemas import EDITABLE_COLUMNS
+from touchline.session import ship_package
+from touchline.sources.pages import distinct_snapshots
 
 
 def normalize_names(df: DataFrame, cols: dict[str, str], keep: Iterable[str] = ("row_id",)) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoutlake.functions.text import (
+from touchline.functions.text import (
     WS_CLASS,
     html_unescape,
     html_unescape_array,
@@ -21,9 +21,9 @@ from scoutlake.functions.text import (
     repair_money,
     strip_tags,
 )
-from scoutlake.schemas import PRIMARY
-from scoutlake.site import DEFAULT_SITE, SiteLayout
-from scoutlake.sources.pages import good_pages
+from touchline.schemas import PRIMARY
+from touchline.site import DEFAULT_SITE, SiteLayout
+from touchline.sources.pages import good_pages
 
 # A record: '<tr ...>' up to the nearest '</tr>', any case, across lines.
 ROW_RE = r"(?is)<tr[^>]*>(.*?)</tr>"

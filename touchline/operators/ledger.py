@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from scoutlake.functions.blanks import is_blank, is_skipped_player
-from scoutlake.functions.money import parse_amount
-from scoutlake.functions.text import py_trim
-from scoutlake.schemas import EDITABLE_COLUMNS, LEDGER_COLUMNS
-from scoutlake.sources.ledger_store import ledger_time, type_ledger, whole_number
-from scoutlake.sources.roster import select_identity
+from touchline.functions.blanks import is_blank, is_skipped_player
+from touchline.functions.money import parse_amount
+from touchline.functions.text import py_trim
+from touchline.schemas import EDITABLE_COLUMNS, LEDGER_COLUMNS
+from touchline.sources.ledger_store import ledger_time, type_ledger, whole_number
+from touchline.sources.roster import select_identity
 
 
 def seed_ledger(roster: DataFrame, existing: DataFrame | None = None) -> DataFrame:

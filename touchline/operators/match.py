@@ -21,15 +21,15 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoutlake.functions.money import parse_amount
-from scoutlake.functions.scoring import club_score_and_label, name_score, ranking_total
-from scoutlake.functions.text import norm_key, norm_key_array, wall_clock
-from scoutlake.operators.extract import flat_candidates, split_rows
-from scoutlake.operators.nested import nested_candidates
-from scoutlake.schemas import ERROR_SOURCE, FALLBACK, PRIMARY
-from scoutlake.session import ship_package
-from scoutlake.site import DEFAULT_SITE, SiteLayout
-from scoutlake.sources.tables import materialize
+from touchline.functions.money import parse_amount
+from touchline.functions.scoring import club_score_and_label, name_score, ranking_total
+from touchline.functions.text import norm_key, norm_key_array, wall_clock
+from touchline.operators.extract import flat_candidates, split_rows
+from touchline.operators.nested import nested_candidates
+from touchline.schemas import ERROR_SOURCE, FALLBACK, PRIMARY
+from touchline.session import ship_package
+from touchline.site import DEFAULT_SITE, SiteLayout
+from touchline.sources.tables import materialize
 
 DEFAULT_AS_OF = _dt.datetime(2025, 1, 1, 0, 0, 0)
 

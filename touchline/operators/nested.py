@@ -18,11 +18,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoutlake.functions.text import EURO_MOJIBAKE, POUND_MOJIBAKE
-from scoutlake.schemas import FALLBACK
-from scoutlake.session import ship_package
-from scoutlake.site import DEFAULT_SITE, SiteLayout
-from scoutlake.sources.pages import good_pages
+from touchline.functions.text import EURO_MOJIBAKE, POUND_MOJIBAKE
+from touchline.schemas import FALLBACK
+from touchline.session import ship_package
+from touchline.site import DEFAULT_SITE, SiteLayout
+from touchline.sources.pages import good_pages
 
 NESTED_SCHEMA = "request_key string, pos int, name string, url string, labels array<string>, value_raw string"
 

@@ -14,9 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoutlake.functions.text import py_trim, wall_clock
-from scoutlake.operators.catalog import CatalogMatch
-from scoutlake.operators.ledger import (
+from touchline.functions.text import py_trim, wall_clock
+from touchline.operators.catalog import CatalogMatch
+from touchline.operators.ledger import (
     backfill_rows,
     fill_blanks,
     missing_rows,
@@ -24,11 +24,11 @@ from scoutlake.operators.ledger import (
     pending_rows,
     run_summary,
 )
-from scoutlake.operators.match import DEFAULT_AS_OF, Resolution
-from scoutlake.schemas import LEDGER_COLUMNS
-from scoutlake.site import DEFAULT_SITE, SiteLayout
-from scoutlake.sources.ledger_store import LedgerStore, write_ledger_csv
-from scoutlake.sources.pages import read_pages
+from touchline.operators.match import DEFAULT_AS_OF, Resolution
+from touchline.schemas import LEDGER_COLUMNS
+from touchline.site import DEFAULT_SITE, SiteLayout
+from touchline.sources.ledger_store import LedgerStore, write_ledger_csv
+from touchline.sources.pages import read_pages
 
 
 def resolve_rows(

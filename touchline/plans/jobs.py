@@ -18,22 +18,22 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutlake.operators import clean, clubs, crawl, extract, ledger, nested
-from scoutlake.operators.catalog import CatalogMatch, roster_rows
-from scoutlake.operators.match import DEFAULT_AS_OF, extract_candidates as both_tiers
-from scoutlake.plans import enrich as passes
-from scoutlake.schemas import LEDGER_COLUMNS
-from scoutlake.sources import pages as page_source
-from scoutlake.sources.ledger_store import LedgerStore, type_ledger, write_ledger_csv
-from scoutlake.sources.roster import select_identity as bind_identity
-from scoutlake.sources.tables import load, number_records, scratch_root
+from touchline.operators import clean, clubs, crawl, extract, ledger, nested
+from touchline.operators.catalog import CatalogMatch, roster_rows
+from touchline.operators.match import DEFAULT_AS_OF, extract_candidates as both_tiers
+from touchline.plans import enrich as passes
+from touchline.schemas import LEDGER_COLUMNS
+from touchline.sources import pages as page_source
+from touchline.sources.ledger_store import LedgerStore, type_ledger, write_ledger_csv
+from touchline.sources.roster import select_identity as bind_identity
+from touchline.sources.tables import load, number_records, scratch_root
 
 AS_OF = DEFAULT_AS_OF
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run's state inside the shared checkpoint folder."""
-    return f"{scratch_root(spark).rstrip('/')}/scoutlake/{job}/{uuid.uuid4().hex}"
+    return f"{scratch_root(spark).rstrip('/')}/touchline/{job}/{uuid.uuid4().hex}"
 
 
 def sheet(spark: SparkSession, folder: str) -> DataFrame:

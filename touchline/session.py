@@ -23,13 +23,13 @@ RECOMMENDED_CONF = {
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``scoutlake`` importable in Python workers, once per session.
+    """Make ``touchline`` importable in Python workers, once per session.
 
     Workers need the package for its pandas UDFs; ``addPyFile`` sends a zip
     of it, built in a new folder on the driver, to every executor.
     """
     sc = spark.sparkContext
-    if getattr(sc, "_scoutlake_shipped", False):
+    if getattr(sc, "_touchline_shipped", False):
         return
     buf = io.BytesIO()
     root = os.path.dirname(_PACKAGE_DIR)
@@ -39,11 +39,11 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, root))
-    target = os.path.join(tempfile.mkdtemp(prefix="scoutlake-"), "scoutlake.zip")
+    target = os.path.join(tempfile.mkdtemp(prefix="touchline-"), "touchline.zip")
     with open(target, "wb") as fh:
         fh.write(buf.getvalue())
     sc.addPyFile(target)
-    sc._scoutlake_shipped = True
+    sc._touchline_shipped = True
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:

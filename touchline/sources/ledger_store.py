@@ -14,9 +14,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutlake.functions.text import col_of
-from scoutlake.schemas import LEDGER_COLUMNS, LEDGER_CSV_HEADER, LEDGER_SCHEMA, TIME_FORMAT
-from scoutlake.sources.tables import number_records
+from touchline.functions.text import col_of
+from touchline.schemas import LEDGER_COLUMNS, LEDGER_CSV_HEADER, LEDGER_SCHEMA, TIME_FORMAT
+from touchline.sources.tables import number_records
 
 _VERSION_RE = re.compile(r"^v(\d{8})(?:-([a-z0-9]+))?\.[0-9a-f]+$")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scoutlake.sources.tables import number_records
+from touchline.sources.tables import number_records
 
 # Header aliases, compared case-folded; alias order decides.
 PLAYER_ALIASES = ("player", "name", "player name", "player_name")

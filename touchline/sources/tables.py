@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from scoutlake.session import ship_package
+from touchline.session import ship_package
 
 
 def table_path(folder: str, name: str) -> str:
@@ -50,7 +50,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     recomputing it, and a lost executor costs only a re-read.
     """
     spark = df.sparkSession
-    path = f"{scratch_root(spark).rstrip('/')}/scoutlake/tables/{name}-{uuid.uuid4().hex}"
+    path = f"{scratch_root(spark).rstrip('/')}/touchline/tables/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

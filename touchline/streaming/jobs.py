@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from scoutlake.operators.ledger import newest_per_row, typed_results
-from scoutlake.operators.match import extract_candidates
-from scoutlake.schemas import CANDIDATE_SCHEMA, EDITABLE_COLUMNS, LEDGER_COLUMNS
-from scoutlake.sources.ledger_store import LedgerStore
-from scoutlake.site import DEFAULT_SITE, SiteLayout
-from scoutlake.sources.pages import read_pages
+from touchline.operators.ledger import newest_per_row, typed_results
+from touchline.operators.match import extract_candidates
+from touchline.schemas import CANDIDATE_SCHEMA, EDITABLE_COLUMNS, LEDGER_COLUMNS
+from touchline.sources.ledger_store import LedgerStore
+from touchline.site import DEFAULT_SITE, SiteLayout
+from touchline.sources.pages import read_pages
 
 APPLIED = ("_applied_received_at", "_applied_result_id")
 
