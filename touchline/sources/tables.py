@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,16 +32,17 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def scratch_root(spark: SparkSession) -> str:
     """Shared folder for versions, exports and stream checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``; jobs that write state need
-    it to be set, because a folder local to one machine would not survive the
-    loss of that machine.
+    It is the cluster's ``spark.checkpoint.dir``.  A cluster must set it,
+    because a folder of one machine would not survive the loss of that machine;
+    a session that runs on one machine gets a new temporary folder instead.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if value:
+        return value
+    if not re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for job state")
-    return value
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
