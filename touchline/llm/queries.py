@@ -7,11 +7,14 @@ the operator's real output.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import phrase_index
-from touchline.sources.tables import load
+from touchline.llm import byte_bpe, chat_template, phrase_index, repeated_passages, token_files
+from touchline.sources.tables import load, scratch_root
 
 
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
@@ -25,3 +28,46 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents without the passages of twenty words or more that occur earlier in the corpus."""
+    found = repeated_passages.factor_documents(load(spark, tables, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _tokenizer_file(name: str, folder: str | None) -> bytes:
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def token_id_files(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Token ids of all documents, written to entropy-coded files and read from them.
+
+    ``tokenizers`` is the folder of tokenizer files, by default TOKENIZER_DIR.
+    """
+    tokenizer = _tokenizer_file("word_bpe_49k.json", tokenizers).decode()
+    path = f"{scratch_root(spark).rstrip('/')}/touchline/token-files-{uuid.uuid4().hex}"
+    token_files.write_token_files(load(spark, tables, "documents"), path, tokenizer, end_id=2)
+    read = token_files.read_token_files(spark, path)
+    return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def byte_pair_ids(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Byte-level token ids of all documents, and the bytes they decode to."""
+    ranks = _tokenizer_file("byte_bpe_50k.tiktoken", tokenizers)
+    found = byte_bpe.encode_documents(load(spark, tables, "documents"), ranks)
+    return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def formatted_conversations(spark: SparkSession, tables: str) -> DataFrame:
+    """All conversations as training text, checked by reading the text back."""
+    read = chat_template.read_back(chat_template.format_conversations(load(spark, tables, "conversations")))
+    return read.select(
+        "conv_id",
+        "n_turns",
+        F.sha2("turns", 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
