@@ -13,7 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import byte_bpe, chat_template, phrase_index, repeated_passages, token_files
+from touchline.llm import byte_bpe, chat_template, language_id, phrase_index, quality_model, quality_rules, repeated_passages, secret_scan, token_files
+from touchline.llm.samples import remainder
+from touchline.llm.store import save
 from touchline.sources.tables import load, scratch_root
 
 
@@ -71,3 +73,46 @@ def formatted_conversations(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2("learnt", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of all documents, learnt from the labels of two thirds of them."""
+    docs = load(spark, tables, "documents")
+    labels = load(spark, tables, "labels").select("doc_id", F.col("quality").alias("label"))
+    machine = quality_model.train(docs, labels.where(remainder("doc_id", 3) != 1))
+    scored = docs.select(
+        "doc_id",
+        F.coalesce(remainder("doc_id", 3) == 1, F.lit(False)).alias("held_out"),
+        quality_model.quality_score(F.col("text"), machine).alias("score"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of all documents, learnt from three quarters of them."""
+    docs = load(spark, tables, "documents")
+    model = language_id.train(docs.where(remainder("doc_id", 4) != 2))
+    found = docs.select(
+        "doc_id",
+        F.coalesce(remainder("doc_id", 4) == 2, F.lit(False)).alias("held_out"),
+        language_id.language(F.col("text"), model).alias("found"),
+    )
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents pass fixed limits on length and repetition and the rules learnt from labels."""
+    measured = save(quality_rules.statistics(load(spark, tables, "documents")), "text-statistics")
+    rules = quality_rules.learn(measured, load(spark, tables, "labels").select("doc_id", F.col("quality").alias("label")))
+    failed = F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words")
+    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return measured.select(*columns, failed.alias("base_failed"), (~failed & quality_rules.verdict(rules)).alias("kept"))
+
+
+def secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets in all documents: assignments, access keys, hex strings and random strings."""
+    docs = load(spark, tables, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    found = docs.select("doc_id", secret_scan.secret_spans(F.col("text"), *secret_scan.learn_limit(docs)).alias("spans"))
+    base = F.filter("spans", lambda s: s.kind_no < 3)
+    counts = [F.expr(f"CAST(size(filter(spans, s -> s.kind_no = {k})) AS long) AS n_{kind}") for k, kind in enumerate(secret_scan.KINDS[:3])]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.listed(base), 256).alias("base_sha256"), secret_scan.listed(F.col("spans")).alias("spans"))
