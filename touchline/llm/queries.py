@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import byte_bpe, chat_template, language_id, phrase_index, quality_model, quality_rules, repeated_passages, secret_scan, token_files
+from touchline.llm import byte_bpe, chat_template, language_id, near_copies, phrase_index, quality_model, quality_rules, repeated_passages, secret_scan, token_files
 from touchline.llm.samples import remainder
 from touchline.llm.store import save
 from touchline.sources.tables import load, scratch_root
@@ -38,7 +38,8 @@ def without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def _tokenizer_file(name: str, folder: str | None) -> bytes:
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """Content of a tokenizer file in ``folder``, by default TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
@@ -48,7 +49,7 @@ def token_id_files(spark: SparkSession, tables: str, tokenizers: str | None = No
 
     ``tokenizers`` is the folder of tokenizer files, by default TOKENIZER_DIR.
     """
-    tokenizer = _tokenizer_file("word_bpe_49k.json", tokenizers).decode()
+    tokenizer = tokenizer_file("word_bpe_49k.json", tokenizers).decode()
     path = f"{scratch_root(spark).rstrip('/')}/touchline/token-files-{uuid.uuid4().hex}"
     token_files.write_token_files(load(spark, tables, "documents"), path, tokenizer, end_id=2)
     read = token_files.read_token_files(spark, path)
@@ -57,7 +58,7 @@ def token_id_files(spark: SparkSession, tables: str, tokenizers: str | None = No
 
 def byte_pair_ids(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """Byte-level token ids of all documents, and the bytes they decode to."""
-    ranks = _tokenizer_file("byte_bpe_50k.tiktoken", tokenizers)
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken", tokenizers)
     found = byte_bpe.encode_documents(load(spark, tables, "documents"), ranks)
     return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -116,3 +117,8 @@ def secrets(spark: SparkSession, tables: str) -> DataFrame:
     base = F.filter("spans", lambda s: s.kind_no < 3)
     counts = [F.expr(f"CAST(size(filter(spans, s -> s.kind_no = {k})) AS long) AS n_{kind}") for k, kind in enumerate(secret_scan.KINDS[:3])]
     return found.select("doc_id", *counts, F.sha2(secret_scan.listed(base), 256).alias("base_sha256"), secret_scan.listed(F.col("spans")).alias("spans"))
+
+
+def near_copy_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """The class of near copies that each document belongs to, named by its least id."""
+    return near_copies.near_copy_classes(load(spark, tables, "documents"))
