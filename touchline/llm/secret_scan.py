@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = "AKIA[A-Z0-9]{14,}"
 HEX = "[0-9a-f]{16,}"
-#: Strings that are tested for randomness.
-STRING = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+#: Strings that are tested for randomness: those with a digit, as others are words.
+STRING = "(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}"
 
 KINDS = ("assign", "access", "hex", "random")
 SPANS = "array<struct<start: int, kind_no: int, end: int>>"
@@ -81,32 +81,27 @@ def _spans(matches: Column, kind: str) -> Column:
     return F.coalesce(spans, F.array().cast(SPANS))
 
 
-def _evidence(value: Column) -> Column:
+def _evidence(value: Column, places: Column) -> Column:
     """How many standard deviations a string is away from written text; null if it isn't random.
 
-    Strings without a digit or without a letter are words or numbers.
+    ``places`` are the characters' places in the alphabet, less their mean.
     """
     n = F.length(value).cast("double")
     letters = F.when(value.rlike("^[0-9a-fA-F]+$"), 16).when(value.rlike("^[A-Z2-7]+$"), 32).otherwise(64).cast("double")
-    characters = F.split(value, "")
     squares = F.aggregate(
-        F.transform(F.array_distinct(characters), lambda c: F.length(value) - F.length(F.replace(value, c, F.lit("")))),
+        F.array_distinct(F.split(value, "")),
         F.lit(0.0),
-        lambda total, count: total + count * count,
+        lambda total, c: total + F.pow(F.length(value) - F.length(F.replace(value, c, F.lit(""))), F.lit(2)),
     )
-    chi_squared = squares * letters / n - n
-    uneven = (chi_squared - (letters - 1)) / F.sqrt(2 * (letters - 1) * (n - 1) / n)
-    places = F.transform(characters, lambda c: F.instr(F.lit(ALPHABET), c).cast("double"))
-    mean = F.aggregate(places, F.lit(0.0), lambda a, b: a + b) / n
-    apart = F.transform(places, lambda x: x - mean)
-    spread = F.aggregate(apart, F.lit(0.0), lambda a, b: a + b * b)
-    products = F.zip_with(F.slice(apart, 1, F.length(value) - 1), F.slice(apart, 2, F.length(value) - 1), lambda a, b: a * b)
+    uneven = (squares * letters / n - n - (letters - 1)) / F.sqrt(2 * (letters - 1) * (n - 1) / n)
+    spread = F.aggregate(places, F.lit(0.0), lambda a, b: a + b * b)
+    products = F.zip_with(F.slice(places, 1, F.size(places) - 1), F.slice(places, 2, F.size(places) - 1), lambda a, b: a * b)
     serial = F.aggregate(products, F.lit(0.0), lambda a, b: a + b) / F.greatest(spread, F.lit(1e-9)) * F.sqrt(n)
     pairs = n * (n - 1)
     unlike = (TEXT_MATCHES - (squares - n) / pairs) / F.sqrt(2 * TEXT_MATCHES * (1 - TEXT_MATCHES) / pairs)
     runs = F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+")) - 1
     lively = (runs - TEXT_CHANGES * (n - 1)) / F.sqrt(TEXT_CHANGES * (1 - TEXT_CHANGES) * (n - 1))
-    is_random = value.rlike("[0-9]") & value.rlike("[A-Za-z]") & (uneven < UNUSUAL) & (F.abs(serial) < UNUSUAL)
+    is_random = value.rlike("[A-Za-z]") & (uneven < UNUSUAL) & (F.abs(serial) < UNUSUAL)
     return F.when(is_random, (unlike + lively) / F.sqrt(F.lit(2.0)))
 
 
@@ -116,9 +111,18 @@ def _surprise(deviations: Column) -> Column:
 
 
 def random_strings(text: Column) -> Column:
-    """Strings that aren't found by their form: start, end, value, and ``surprise`` as text."""
+    """Strings that aren't found by their form: start, end and ``surprise``."""
     others = F.filter(_matches(text, STRING), lambda m: ~m.value.rlike(f"^({HEX}|{ACCESS})$"))
-    return F.transform(others, lambda m: F.struct(m.start.alias("start"), m.end.alias("end"), _surprise(_evidence(m.value)).alias("surprise")))
+    # Each step is computed once for a string, as the next one reads it from a field.
+    placed = F.transform(
+        others, lambda m: F.struct(m.alias("m"), F.transform(F.split(m.value, ""), lambda c: F.instr(F.lit(ALPHABET), c).cast("double")).alias("at"))
+    )
+    mean = F.transform(placed, lambda x: F.struct(x.m.alias("m"), x.at.alias("at"), (F.aggregate(x.at, F.lit(0.0), lambda a, b: a + b) / F.size(x.at)).alias("mean")))
+    apart = F.transform(mean, lambda x: F.struct(x.m.alias("m"), F.transform(x.at, lambda p: p - x["mean"]).alias("at")))
+    tested = F.transform(apart, lambda x: F.struct(x.m.alias("m"), _evidence(x.m.value, x.at).alias("evidence")))
+    return F.transform(
+        tested, lambda x: F.struct(x.m.start.alias("start"), x.m.end.alias("end"), _surprise(x.evidence).alias("surprise"))
+    )
 
 
 def learn_limit(docs: DataFrame, text: str = "text", false_finds: float = FALSE_FINDS) -> tuple[float, float]:
