@@ -26,7 +26,6 @@ REPEAT_WORDS = 8
 #: What rules look at, as expressions over the statistics.
 MEASURES = {
     "symbols_per_char": "n_symbols / greatest(word_chars, 1)",
-    "capitals_per_char": "n_capitals / greatest(word_chars, 1)",
     "chars_per_word": "word_chars / greatest(n_words, 1)",
     "repeated_share": "n_repeat_words / greatest(n_words, 1)",
     "same_lines_share": "n_dup_lines / greatest(n_lines, 1)",
@@ -50,18 +49,23 @@ def statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     read.
     """
     rows = docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = rows.withColumn("words", F.array_remove(F.split("text", SPACE), ""))
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     rows = rows.select(
         "doc_id",
-        F.size("words").cast("long").alias("n_words"),
-        F.length(F.regexp_replace("text", SPACE, "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        F.regexp_count("text", F.lit("[A-Z]")).cast("long").alias("n_capitals"),
-        F.size(F.array_distinct("words")).cast("long").alias("n_distinct"),
-        lines.alias("lines"),
+        F.array_remove(F.split("text", SPACE), "").alias("words"),
+        F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
+    )
+    # Texts end here, so that the following steps pass on numbers only.
+    rows = rows.select(
+        "doc_id",
+        "n_symbols",
+        F.size("words").cast("long").alias("n_words"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.size("lines").cast("long").alias("n_lines"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform("words", lambda word: F.xxhash64(word)).alias("runs"),
     )
+    rows = rows.withColumn("n_distinct", F.size(F.array_distinct("runs")).cast("long"))
     # Runs of 1, 2, 4 and then 8 words.
     apart = 1
     while apart < REPEAT_WORDS:
@@ -80,10 +84,9 @@ def statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
         "n_words",
         "word_chars",
         "n_symbols",
-        "n_capitals",
         "n_distinct",
-        F.size("lines").cast("long").alias("n_lines"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        "n_lines",
+        "n_dup_lines",
         F.coalesce(F.expr(covered), F.lit(0)).cast("long").alias("n_repeat_words"),
     )
 
