@@ -37,7 +37,9 @@ def parse_amount(c: Column | str) -> Column:
     scale_letter = F.lower(F.regexp_extract(compact, _AMOUNT_RE, 2))
     base = F.replace(number, F.lit(","), F.lit(".")).try_cast("double")
     factor = F.when(scale_letter == "m", F.lit(1_000_000.0)).when(scale_letter == "k", F.lit(1_000.0)).otherwise(F.lit(1.0))
-    scaled = F.rint(base * factor).try_cast("long")
+    rounded = F.rint(base * factor)
+    # A cast would turn larger doubles into the largest long.
+    scaled = F.when(rounded < 2.0**63, rounded.try_cast("long"))
 
     digits = F.regexp_replace(s, "[^0-9]", "")
     joined = F.when(digits != "", digits.try_cast("long"))

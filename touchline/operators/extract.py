@@ -22,30 +22,34 @@ from touchline.functions.text import (
     strip_tags,
 )
 from touchline.schemas import PRIMARY
-from touchline.site import DEFAULT_SITE, SiteLayout
+from touchline.site import DEFAULT_SITE, SiteLayout, element, origin
 from touchline.sources.pages import good_pages
 
 # A record: '<tr ...>' up to the nearest '</tr>', any case, across lines.
 ROW_RE = r"(?is)<tr[^>]*>(.*?)</tr>"
 
 # Images: the last double-quoted title or alt of each tag.
-IMAGE_LABEL_RE = r'(?iU)<img[^>]+(?:title|alt)="([^"]+)"[^>]*>'
+IMAGE_LABEL_RE = element("img", "(?:title|alt)", '([^"]+)', content=False)
 
 # Money text anywhere in a row: sign, digits with separators, scale letter.
 MONEY_RE = r"(?U)[€$£]" + WS_CLASS + r"*[\d.,]+" + WS_CLASS + r"*[mkMK]?"
 
 
 def split_rows(pages: DataFrame) -> DataFrame:
-    """``request_key, pos, row_html`` for every record of every good primary page."""
+    """``request_key, pos, row_html, origin`` for every record of every good primary page.
+
+    ``origin`` is the site's address, from the page's own URL.
+    """
     primary = good_pages(pages, PRIMARY)
     return primary.select(
         "request_key",
         F.posexplode(F.regexp_extract_all(F.col("html"), F.lit(ROW_RE), 1)).alias("pos", "row_html"),
+        origin(F.col("url")).alias("origin"),
     ).withColumn("pos", F.col("pos").cast("int"))
 
 
-def absolute_url(href: Column, base_url: str) -> Column:
-    return F.when(href.startswith("/"), F.concat(F.lit(base_url), href)).otherwise(href)
+def absolute_url(href: Column, site_origin: Column) -> Column:
+    return F.when(href.startswith("/"), F.concat(site_origin, href)).otherwise(href)
 
 
 def _decoded(c: Column, decode: bool) -> Column:
@@ -58,17 +62,17 @@ def _text(c: Column, decode: bool) -> Column:
 
 def link_fields(row_html: Column, site: SiteLayout = DEFAULT_SITE, decode: bool = True) -> tuple[Column, Column, Column]:
     """``(has_link, name, url)`` of a record's first profile link."""
-    pattern = site.profile_link_re
+    pattern = site.link(site.profile_path, group=True)
     link = F.regexp_substr(row_html, F.lit(pattern))
     href = F.regexp_extract(link, pattern, 1)
     text = F.regexp_extract(link, pattern, 2)
-    url = absolute_url(py_trim(_decoded(href, decode)), site.base_url)
+    url = absolute_url(py_trim(_decoded(href, decode)), F.col("origin"))
     return link.isNotNull(), _text(text, decode), url
 
 
 def label_list(row_html: Column, decode: bool = True, site: SiteLayout = DEFAULT_SITE) -> Column:
     """Club link texts in order, then one label per image; empty ones dropped."""
-    clubs = F.transform(F.regexp_extract_all(row_html, F.lit(site.club_link_re), 1), strip_tags)
+    clubs = F.transform(F.regexp_extract_all(row_html, F.lit(site.link(site.club_path)), 1), strip_tags)
     images = F.regexp_extract_all(row_html, F.lit(IMAGE_LABEL_RE), 1)
     both = F.concat(clubs, images)
     decoded = F.transform(html_unescape_array(both) if decode else both, py_trim)

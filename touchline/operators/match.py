@@ -184,6 +184,9 @@ class Resolution:
     ):
         ship_package(rows.sparkSession)
         self.rows = rows
+        # Only pages that some row asks for are read and parsed.
+        requested = rows.select("request_key").distinct()
+        pages = pages.join(requested, "request_key", "left_semi")
         self.pages = pages
         self.as_of = as_of
         # The keyed work table feeds every branch below.  Its distinct step is
@@ -199,6 +202,7 @@ class Resolution:
 
         primary_scored = score_pairs(self.work, keyed_candidates(flat))
         primary = best_per_tier(primary_scored).select("request_key", "squad", "p")
+        self.primary = primary
         needed = pages.join(escalated_keys(self.work, primary), "request_key", "left_semi")
         fallback_scored = score_pairs(self.work, keyed_candidates(nested_candidates(needed, site)))
         fallback = best_per_tier(fallback_scored).select("request_key", "squad", "f")

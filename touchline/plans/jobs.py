@@ -23,6 +23,7 @@ from touchline.operators.catalog import CatalogMatch, roster_rows
 from touchline.operators.match import DEFAULT_AS_OF, extract_candidates as both_tiers
 from touchline.plans import enrich as passes
 from touchline.schemas import LEDGER_COLUMNS
+from touchline.site import origin
 from touchline.sources import pages as page_source
 from touchline.sources.ledger_store import LedgerStore, type_ledger, write_ledger_csv
 from touchline.sources.roster import select_identity as bind_identity
@@ -113,20 +114,24 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     return pages(spark, folder)
 
 
-def split_rows(spark: SparkSession, folder: str) -> DataFrame:
+def _records(spark: SparkSession, folder: str) -> DataFrame:
     return extract.split_rows(pages(spark, folder))
 
 
+def split_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return _records(spark, folder).select("request_key", "pos", "row_html")
+
+
 def extract_links(spark: SparkSession, folder: str) -> DataFrame:
-    return extract.extract_links(split_rows(spark, folder))
+    return extract.extract_links(_records(spark, folder))
 
 
 def extract_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return extract.extract_labels(split_rows(spark, folder))
+    return extract.extract_labels(_records(spark, folder))
 
 
 def extract_values(spark: SparkSession, folder: str) -> DataFrame:
-    return extract.extract_values(split_rows(spark, folder))
+    return extract.extract_values(_records(spark, folder))
 
 
 def extract_nested(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +150,10 @@ def reconcile_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def plan_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return crawl.plan_requests(ledger.pending_rows(typed_ledger(spark, folder)))
+    """Search URLs for the pending rows, on the site that the ledger's links lead to."""
+    table = typed_ledger(spark, folder)
+    known = table.agg(F.max(origin(F.col("url")))).first()[0]
+    return crawl.plan_requests(ledger.pending_rows(table), known or "")
 
 
 def fetch_backlog(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,7 +162,7 @@ def fetch_backlog(spark: SparkSession, folder: str) -> DataFrame:
 
 def escalation_list(spark: SparkSession, folder: str) -> DataFrame:
     res = resolution(spark, folder)
-    return crawl.escalation_list(res.rows, res.winners, res.pages)
+    return crawl.escalation_list(res.rows, res.primary, res.pages)
 
 
 # ----------------------------------------------------------- ledger selection
@@ -318,6 +326,12 @@ def restart_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair pass over the saved ledger.
+
+    Rows are chosen from the typed ledger, so a cell whose text is no amount or
+    time (such as 'n/a') counts as blank and is looked up again, while
+    ``backfill_rows`` reads the text and takes such a cell as filled.
+    """
     store = LedgerStore(spark, run_folder(spark, "backfill_ledger"))
     store.write(typed_ledger(spark, folder))
     return passes.run_backfill(store, snapshots(spark, folder), as_of=AS_OF)

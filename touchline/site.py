@@ -1,24 +1,41 @@
-"""Layout of the profile site the stored pages come from.
+"""Layout of a profile site: the strings by which its pages are read.
 
 Every site-specific string the extraction and crawl jobs use lives in one
-:class:`SiteLayout`, passed to the jobs as an argument; ``DEFAULT_SITE``
-describes the site the stored ledger was built from.
+:class:`SiteLayout`, passed to the jobs as an argument.  The site's address isn't
+part of it: stored pages and ledger links carry it themselves.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def _literal(text: str) -> str:
     """``text`` quoted for a Java regular expression."""
     return r"\Q" + text + r"\E"
 
 
+def element(tag: str, attribute: str, value: str, content: bool = True) -> str:
+    """Pattern of an element whose double-quoted attribute matches ``value``.
+
+    Tags and attributes match in any case, and across lines.  Groups of
+    ``value`` come first; the last group is the element's content, up to the
+    nearest end tag, unless ``content`` is false.
+    """
+    start = f'(?isU)<{tag}[^>]+{attribute}="{value}"[^>]*>'
+    return f"{start}(.*?)</{tag}>" if content else start
+
+
+def origin(url: Column) -> Column:
+    """Scheme and host of a URL, or ''."""
+    return F.regexp_extract(url, "^(https?://[^/]+)", 1)
+
+
 @dataclass(frozen=True)
 class SiteLayout:
-    # Origin put in front of profile links that start with '/'.
-    base_url: str = "https://scout.example.org"
     # Search page path; the form-encoded request key is appended.
     search_path: str = "/schnellsuche/ergebnis/schnellsuche?query="
     # Path fragments that mark profile links and club links in result rows.
@@ -28,25 +45,16 @@ class SiteLayout:
     # flat page lists them.
     value_classes: tuple[str, str] = ("rechts", "hauptlink")
 
-    @property
-    def search_prefix(self) -> str:
-        return self.base_url + self.search_path
-
-    @property
-    def profile_link_re(self) -> str:
-        """First profile link of a record: href (group 1) and link text (group 2)."""
-        return r'(?isU)<a[^>]+href="([^"]*?' + _literal(self.profile_path) + r'\d+[^"]*)"[^>]*>(.*?)</a>'
-
-    @property
-    def club_link_re(self) -> str:
-        """Club links of a record: their text (group 1)."""
-        return r'(?isU)<a[^>]+href="[^"]*?' + _literal(self.club_path) + r'\d+[^"]*"[^>]*>(.*?)</a>'
+    def link(self, path: str, group: bool = False) -> str:
+        """Pattern of links to a numbered page under ``path``; with ``group``, the address is group 1."""
+        address = r'[^"]*?' + _literal(path) + r'\d+[^"]*'
+        return element("a", "href", f"({address})" if group else address)
 
     @property
     def value_cell_re(self) -> str:
-        """First td whose double-quoted class has both words, in order; its content."""
-        first, second = (_literal(c) for c in self.value_classes)
-        return r'(?isU)<td[^>]*class="[^"]*\b' + first + r'\b[^"]*\b' + second + r'\b[^"]*"[^>]*>(.*?)</td>'
+        """First cell whose class has both words, in order."""
+        words = "".join(r"\b" + _literal(c) + r'\b[^"]*' for c in self.value_classes)
+        return element("td", "class", '[^"]*' + words)
 
     @property
     def profile_id_re(self) -> str:

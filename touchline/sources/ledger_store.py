@@ -37,14 +37,14 @@ HEADER_TO_COLUMN = {
 def whole_number(c: Column | str) -> Column:
     """A whole number, optionally with a zero fraction such as '5.0', else NULL."""
     c = col_of(c)
-    digits = F.regexp_extract(c, r"^([0-9]+)(?:\.0+)?$", 1)
-    return F.when(c.rlike(r"^[0-9]+(\.0+)?$"), digits.try_cast("long"))
+    digits = F.regexp_extract(c, r"^([0-9]+)(?:\.0+)?\z", 1)
+    return F.when(c.rlike(r"^[0-9]+(\.0+)?\z"), digits.try_cast("long"))
 
 
 def ledger_time(c: Column | str) -> Column:
     """'yyyy-MM-dd HH:mm:ss' as a local timestamp, anything else NULL."""
     c = col_of(c)
-    shaped = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    shaped = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
     valid = shaped & F.try_to_timestamp(c, F.lit(TIME_FORMAT)).isNotNull()
     return F.when(valid, F.to_timestamp_ntz(c, F.lit(TIME_FORMAT)))
 

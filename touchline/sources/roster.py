@@ -15,28 +15,25 @@ SQUAD_ALIASES = ("squad", "team", "club")
 ROSTER_FORMATS = (".csv",)
 
 
-def detect_columns(
+def column_places(
     schema: T.StructType,
     player_aliases: tuple[str, ...] = PLAYER_ALIASES,
     squad_aliases: tuple[str, ...] = SQUAD_ALIASES,
-) -> tuple[str, str]:
-    """Names of the player and squad columns of a table.
+) -> tuple[int, int]:
+    """Places of the player and squad columns of a table.
 
     Headers are compared case-folded; if two fold alike the later one wins.
     The player falls back to the first text column; the squad has no fallback.
     """
-    folded: dict[str, str] = {}
-    for field in schema.fields:
-        folded[field.name.casefold()] = field.name
-    player = next((folded[a.casefold()] for a in player_aliases if a.casefold() in folded), None)
-    if player is None:
-        player = next((f.name for f in schema.fields if isinstance(f.dataType, T.StringType)), None)
-    if player is None:
+    places = {field.name.casefold(): i for i, field in enumerate(schema.fields)}
+    texts = [i for i, field in enumerate(schema.fields) if isinstance(field.dataType, T.StringType)]
+    players = [places[a.casefold()] for a in player_aliases if a.casefold() in places] + texts[:1]
+    squads = [places[a.casefold()] for a in squad_aliases if a.casefold() in places]
+    if not players:
         raise ValueError("no player column: no alias header and no text column")
-    squad = next((folded[a.casefold()] for a in squad_aliases if a.casefold() in folded), None)
-    if squad is None:
+    if not squads:
         raise ValueError("no squad column: no alias header")
-    return player, squad
+    return players[0], squads[0]
 
 
 def select_identity(
@@ -46,17 +43,19 @@ def select_identity(
     key: str = "row_id",
 ) -> DataFrame:
     """``row_id, player, squad`` of a table with differing headers; NULL is ''."""
-    player, squad = detect_columns(df.schema, player_aliases, squad_aliases)
-    return df.select(
-        F.col(key).cast("long").alias("row_id"),
-        F.coalesce(F.col(f"`{player}`").cast("string"), F.lit("")).alias("player"),
-        F.coalesce(F.col(f"`{squad}`").cast("string"), F.lit("")).alias("squad"),
+    player, squad = column_places(df.schema, player_aliases, squad_aliases)
+    # By place, as names that differ only in case are ambiguous to Spark.
+    placed = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+    return placed.select(
+        F.col(f"c{df.columns.index(key)}").cast("long").alias("row_id"),
+        F.coalesce(F.col(f"c{player}").cast("string"), F.lit("")).alias("player"),
+        F.coalesce(F.col(f"c{squad}").cast("string"), F.lit("")).alias("squad"),
     )
 
 
-def _csv_reader(spark: SparkSession, infer: bool):
+def _csv_reader(spark: SparkSession, infer: bool, header: bool = True):
     return (
-        spark.read.option("header", True)
+        spark.read.option("header", header)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -80,7 +79,11 @@ def read_roster(spark: SparkSession, path: str) -> DataFrame:
     """
     check_format(path)
     table = _csv_reader(spark, infer=False).csv(path)
-    headers = {f.name.casefold() for f in table.schema.fields}
+    headers = {f.name.casefold().rstrip("0123456789") for f in table.schema.fields}
     if not any(a.casefold() in headers for a in PLAYER_ALIASES):
         table = _csv_reader(spark, infer=True).csv(path)
-    return select_identity(number_records(table, "row_id"))
+    # Spark renames headers that differ only in case; the first record has them as written.
+    written = _csv_reader(spark, infer=False, header=False).csv(path).first()
+    names = [name or "" for name in written] if written else table.columns
+    numbered = number_records(table, "row_id")
+    return select_identity(numbered.toDF(*names, "row_id"))

@@ -58,31 +58,26 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Most files whose offsets table is broadcast; above it the join shuffles.
-MAX_BROADCAST_FILES = 200_000
-
-
 def number_records(df: DataFrame, name: str = "line") -> DataFrame:
     """Add the 1-based position of each record in its files, files in name order.
 
     Works for sources whose files are read whole (multi-line CSV): a file's
     records are contiguous inside one task, so the position within the file is
     its offset from the file's first generated id.  Only one row per file is
-    aggregated to derive the offsets.  That table has one row per input file,
-    so it is broadcast when the file listing (already held by the driver) is
-    below ``MAX_BROADCAST_FILES``, and joined by a shuffle otherwise.
+    aggregated to derive the offsets.  Part files come in the order of their
+    numbers, other files in the order of their names.
     """
     tagged = df.withColumn("_file", F.input_file_name()).withColumn("_rid", F.monotonically_increasing_id())
     per_file = tagged.groupBy("_file").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    part = F.regexp_extract("_file", r"/part-([0-9]+)[^/]*\z", 1).try_cast("long")
     offsets = per_file.select(
         "_file",
         "_first",
         F.coalesce(
-            F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            F.sum("_n").over(Window.orderBy(part, "_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
     )
-    small = len(df.inputFiles()) <= MAX_BROADCAST_FILES
-    out = tagged.join(F.broadcast(offsets) if small else offsets, "_file")
+    out = tagged.join(offsets, "_file")
     return out.withColumn(name, (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).cast(T.LongType())).drop(
         "_file", "_rid", "_first", "_offset"
     )

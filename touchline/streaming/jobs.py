@@ -185,7 +185,11 @@ def stream_candidate_sets(
 
 
 def newest_candidate_sets(spark: SparkSession, fetch_log: LedgerStore, cand_log: LedgerStore) -> DataFrame:
-    """Candidates of the newest fetch per key and tier, from the two logs."""
+    """Candidates of the newest fetch per key and tier, from the two logs.
+
+    A fetch that was delivered again in a later batch has its candidates in the
+    log twice; they count once.
+    """
     fetches = fetch_log.read_all()
     cands = cand_log.read_all()
     if fetches is None or cands is None:
@@ -196,4 +200,6 @@ def newest_candidate_sets(spark: SparkSession, fetch_log: LedgerStore, cand_log:
         .where((F.col("_rank") == 1) & ~F.col("failed"))
         .select("request_key", "tier", "snapshot_id")
     )
-    return cands.join(latest, ["request_key", "tier", "snapshot_id"], "left_semi").select(*CANDIDATE_SCHEMA.fieldNames())
+    return cands.join(latest, ["request_key", "tier", "snapshot_id"], "left_semi").dropDuplicates(
+        ["request_key", "tier", "snapshot_id", "pos"]
+    ).select(*CANDIDATE_SCHEMA.fieldNames())
