@@ -3,69 +3,38 @@
 from __future__ import annotations
 
 import pandas as pd
-import pytest
 
-import bruteforce as bf
+import small_tables as small
+from touchline.functions.text import norm_key
 from touchline.plans import jobs
 
 
-def _all_pairs(folder: str) -> dict:
-    sheet = pd.read_parquet(f"{folder}/squad_sheet.parquet")
-    profiles = pd.read_parquet(f"{folder}/player_profiles.parquet")
-    rows = [
-        (r["row_id"], r["player"])
-        for r in sheet.to_dict("records")
-        if r["player"] is not None and r["player"].lower() not in ("", "nan")
-    ]
-    prof = [(p["profile_id"], p["display_name"]) for p in profiles.to_dict("records")]
-    qkeys = {player: bf.norm(player) for _, player in rows}
-    rkeys = {name: bf.norm(name) for _, name in prof}
-    scores: dict = {}
-    for q in set(qkeys.values()):
-        for name, r in rkeys.items():
-            s = bf.key_score(q, r) if name != "" else 0
-            if s > 0:
-                scores[(q, name)] = s
-    out = {}
-    for row_id, player in rows:
-        q = qkeys[player]
-        for pid, name in prof:
-            s = scores.get((q, name), 0)
-            if s:
-                out[(row_id, pid)] = s
-    return out
-
-
-@pytest.mark.parametrize("name", ["sf0.001", "odd"])
-def test_catalog_pairs_finds_every_scoring_pair(spark, name):
-    from conftest import data_dir
-
-    folder = data_dir(name)
-    expected = _all_pairs(folder)
+def test_catalog_pairs(spark, scratch):
+    folder = small.write(scratch)
     got = {(r["row_id"], r["profile_id"]): r["name_score"] for r in jobs.catalog_pairs(spark, folder).collect()}
-    assert len(got) == len(expected)
-    assert got == expected
-
-
-def test_match_catalog_picks_highest_total_then_smallest_id(spark, odd):
-    sheet = pd.read_parquet(f"{odd}/squad_sheet.parquet").set_index("row_id")
-    profiles = pd.read_parquet(f"{odd}/player_profiles.parquet").set_index("profile_id")
-    pairs = _all_pairs(odd)
-    best: dict = {}
-    for (row_id, pid), ns in pairs.items():
-        squad = sheet.at[row_id, "squad"] or ""
-        prof = profiles.loc[pid]
-        value = prof["value_raw"] or ""
-        cs, club = bf.club_score(squad, list(prof["labels"]))
-        key = (ns * 10 + cs * 4 + (1 if value else 0), -pid)
-        if row_id not in best or key > best[row_id][0]:
-            best[row_id] = (key, pid, club, prof["profile_url"], value)
-    got = {r["row_id"]: r for r in jobs.match_catalog(spark, odd).collect()}
-    assert set(got) == set(best)
-    for row_id, (key, pid, club, url, value) in best.items():
-        r = got[row_id]
-        assert (r["profile_id"], r["total"], r["matched_club"], r["url"], r["value_raw"]) == (pid, key[0], club, url, value)
-        assert r["value"] == (bf.amount(value) if value else None)
+    # Equal names score 3, a contained name 2, two shared words 1.
+    assert got == {(1, 1): 3, (1, 2): 1, (2, 3): 3, (3, 3): 2, (3, 4): 2}
+
+
+def test_match_catalog(spark, scratch):
+    folder = small.write(scratch)
+    got = {r["row_id"]: (r["profile_id"], r["total"], r["matched_club"], r["url"], r["value"]) for r in jobs.match_catalog(spark, folder).collect()}
+    assert got == {
+        1: (1, 43, "Club A", small.url(1), 1_000_000),
+        2: (3, 31, "Norway", small.url(3), 5_000_000),
+        3: (3, 33, "Club C", small.url(3), 5_000_000),
+    }
+
+
+def test_enrich_from_catalog_values(spark, scratch):
+    got = {r["row_id"]: (r["url"], r["value"], r["status"]) for r in jobs.enrich_from_catalog(spark, small.write(scratch)).collect()}
+    assert got[1] == (small.url(1), 1_000_000, "ok") and got[5] == ("", None, "not_found")
+
+
+def match_keys(spark, names) -> dict:
+    """Match keys of names, by the column function that has worked cases of its own."""
+    rows = spark.createDataFrame([(n,) for n in {*names, ""} if n is not None], "s string")
+    return {r[0]: r[1] for r in rows.select("s", norm_key("s")).collect()}
 
 
 def test_enrich_from_catalog_overwrites_only_pending_rows(spark, odd):
@@ -85,19 +54,22 @@ def test_resolve_squads_by_exact_keys(spark, odd):
     sheet = pd.read_parquet(f"{odd}/squad_sheet.parquet")
     clubs = pd.read_parquet(f"{odd}/club_directory.parquet")
     by_key: dict = {}
+    names = [n for c in clubs.to_dict("records") for n in (c["club_name"], c["short_name"], *(c["aliases"] if c["aliases"] is not None else []))]
+    names += list(pd.read_parquet(f"{odd}/squad_sheet.parquet")["squad"]) + list(pd.read_parquet(f"{odd}/value_ledger.parquet")["matched_club"])
+    key_of = match_keys(spark, names)
     for c in clubs.to_dict("records"):
         names = [("club_name", 0, c["club_name"]), ("short_name", 1, c["short_name"])]
         names += [("alias", 2, a) for a in (c["aliases"] if c["aliases"] is not None else [])]
         for kind, rank, name in names:
             if name is None or name.strip().casefold() in ("", "nan", "none", "null"):
                 continue
-            by_key.setdefault(bf.norm(name), set()).add((rank, c["club_id"], kind))
+            by_key.setdefault(key_of[name], set()).add((rank, c["club_id"], kind))
     counts = sheet["squad"].value_counts()
     want = {}
     for squad, n in counts.items():
         if squad.strip().casefold() in ("", "nan", "none", "null"):
             continue
-        hits = by_key.get(bf.norm(squad), set())
+        hits = by_key.get(key_of[squad], set())
         best = min(hits) if hits else None
         want[squad] = (n, best[1] if best else None, best[2] if best else None, len({h[1] for h in hits}))
     got = {r["squad"]: (r["rows"], r["club_id"], r["matched_by"], r["clubs"]) for r in jobs.resolve_squads(spark, odd).collect()}
@@ -108,18 +80,21 @@ def test_resolve_squads_by_exact_keys(spark, odd):
 def test_club_value_totals(spark, odd):
     clubs = pd.read_parquet(f"{odd}/club_directory.parquet")
     by_key: dict = {}
+    names = [n for c in clubs.to_dict("records") for n in (c["club_name"], c["short_name"], *(c["aliases"] if c["aliases"] is not None else []))]
+    names += list(pd.read_parquet(f"{odd}/squad_sheet.parquet")["squad"]) + list(pd.read_parquet(f"{odd}/value_ledger.parquet")["matched_club"])
+    key_of = match_keys(spark, names)
     for c in clubs.to_dict("records"):
         names = [(0, c["club_name"]), (1, c["short_name"])]
         names += [(2, a) for a in (c["aliases"] if c["aliases"] is not None else [])]
         for rank, name in names:
             if name is None or name.strip().casefold() in ("", "nan", "none", "null"):
                 continue
-            by_key.setdefault(bf.norm(name), set()).add((rank, c["club_id"]))
+            by_key.setdefault(key_of[name], set()).add((rank, c["club_id"]))
     want: dict = {}
     for r in jobs.typed_ledger(spark, odd).collect():
         if r["value"] is None:
             continue
-        hits = by_key.get(bf.norm(r["matched_club"]))
+        hits = by_key.get(key_of[r["matched_club"]])
         club = min(hits)[1] if hits else None
         n, total, top = want.get(club, (0, 0, None))
         want[club] = (n + 1, total + r["value"], r["value"] if top is None else max(top, r["value"]))

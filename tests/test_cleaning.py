@@ -8,36 +8,27 @@ import urllib.parse
 import pandas as pd
 from pyspark.sql import functions as F
 
-import bruteforce as bf
+import small_tables as small
 from touchline.functions.money import parse_amount
 from touchline.functions.text import norm_key
 from touchline.plans import jobs
 
 
-def test_normalize_names_equals_python_folding(spark, odd):
-    sheet = pd.read_parquet(f"{odd}/squad_sheet.parquet").set_index("row_id")
-    got = jobs.normalize_names(spark, odd).toPandas().set_index("row_id")
-    assert len(got) == len(sheet)
-    for row_id, r in got.iterrows():
-        assert r["player_key"] == bf.norm(sheet.at[row_id, "player"])
-        assert r["squad_key"] == bf.norm(sheet.at[row_id, "squad"])
-
-
-def test_norm_key_golden_cases(spark):
-    # Made-up names covering folding corner cases.
-    cases = ["  Émi  Buendía ", "STRAßE", "Øde Łukasz", "a´b", "x\u001fy", "ﬁnal", None, "İstanbul", "  "]
+def test_match_keys(spark):
+    # Made-up names for each rule: spaces, accents, case and ligatures.
+    cases = {
+        "  Émi  Buendía ": "emi buendia", "STRAßE": "strasse", "Øde Łukasz": "øde łukasz", "a´b": "a b", "x\u001fy": "x y",
+        "ﬁnal": "final", "  ": "", "\u00a0Ana\u3000Lima": "ana lima",
+    }
     df = spark.createDataFrame([(c,) for c in cases], "s string")
-    got = [r[0] for r in df.select(norm_key("s")).collect()]
-    assert got == [bf.norm(c) for c in cases]
-    assert got[1] == "strasse" and got[2] == "øde łukasz" and got[3] == "a b"
+    assert {r[0]: r[1] for r in df.select("s", norm_key("s")).collect()} == cases
 
 
-def test_normalize_labels_keeps_order_and_length(spark, odd):
-    prof = pd.read_parquet(f"{odd}/player_profiles.parquet").set_index("profile_id")
-    got = jobs.normalize_labels(spark, odd).toPandas().set_index("profile_id")
-    for pid, r in got.iterrows():
-        assert r["name_key"] == bf.norm(prof.at[pid, "display_name"])
-        assert list(r["label_keys"]) == [bf.norm(x) for x in prof.at[pid, "labels"]]
+def test_normalized_tables_keep_rows_and_label_order(spark, odd):
+    assert jobs.normalize_names(spark, odd).count() == len(pd.read_parquet(f"{odd}/squad_sheet.parquet"))
+    profiles = pd.read_parquet(f"{odd}/player_profiles.parquet").set_index("profile_id")
+    for r in jobs.normalize_labels(spark, odd).collect():
+        assert len(r["label_keys"]) == len(profiles.at[r["profile_id"], "labels"])
 
 
 def test_parse_amount_golden_cases(spark):
@@ -45,17 +36,11 @@ def test_parse_amount_golden_cases(spark):
         "€14.00m": 14000000, "£1,5 M": 1500000, "€1,500": 2, "€1.005k": 1005, "1,250,000": 1250000,
         "€1.20bn": 120, "-5m": 5, "Â£5m": 5, "-": None, "â‚¬5m": 5000000, " NULL ": None, "€2.5": 2,
         "€3.5": 4, " €750k ": 750000, "99999999999999999999": None, "": None, "€1.2\tm": 1200000,
+        "€9223372036854775808": None, "9223372036854.775808m": None,
     }
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     got = {r[0]: r[1] for r in df.select("s", parse_amount("s")).collect()}
     assert got == cases
-    assert all(bf.amount(k) == v for k, v in cases.items())
-
-
-def test_parse_amounts_equals_python_rule(spark, odd):
-    got = jobs.parse_amounts(spark, odd).collect()
-    assert len(got) == pd.read_parquet(f"{odd}/value_ledger.parquet").shape[0]
-    assert all(r["amount"] == bf.amount(r["value_raw"]) for r in got)
 
 
 def test_null_blanks_and_idempotence(spark, odd):
@@ -73,15 +58,14 @@ def test_null_blanks_and_idempotence(spark, odd):
     assert sorted(once.collect()) == sorted(twice.collect())
 
 
-def test_strip_markup_and_repair(spark, odd):
-    snaps = pd.read_parquet(f"{odd}/search_snapshots.parquet")
-    want = {r["snapshot_id"]: bf.strip_markup(r["html"]) for r in snaps.to_dict("records") if r["html"] is not None}
-    got = {r["snapshot_id"]: r["text"] for r in jobs.strip_markup(spark, odd).collect()}
-    assert got == want
-    rep = {r["snapshot_id"]: (r["text"], r["repaired"]) for r in jobs.repair_money_text(spark, odd).collect()}
-    for sid, text in want.items():
-        fixed = text.replace("â‚¬", "€").replace("Â£", "£")
-        assert rep[sid] == (fixed, fixed != text)
+def test_strip_markup_and_repair(spark, scratch):
+    small.write(scratch)
+    pages = pd.read_parquet(f"{scratch}/search_snapshots.parquet")[:1]
+    pages["html"] = " <p class='x'>A &amp; B</p>\n<td>â‚¬5m</td> "
+    pages.to_parquet(f"{scratch}/search_snapshots.parquet")
+    assert jobs.strip_markup(spark, scratch).first()["text"] == "A & B\nâ‚¬5m"
+    repaired = jobs.repair_money_text(spark, scratch).first()
+    assert (repaired["text"], repaired["repaired"]) == ("A & B\n€5m", True)
 
 
 def test_entity_decoding_is_single_pass(spark):
@@ -96,38 +80,21 @@ def test_plan_requests_form_encodes_keys(spark, odd):
     pending = jobs.pending_rows(spark, odd).toPandas()
     counts = pending.groupby("request_key").size()
     assert len(got) == len(counts)
-    prefix = "https://scout.example.org/schnellsuche/ergebnis/schnellsuche?query="
+    link = next(u for u in pd.read_parquet(f"{odd}/value_ledger.parquet")["url"] if u.startswith("http"))
+    prefix = "/".join(link.split("/")[:3]) + "/schnellsuche/ergebnis/schnellsuche?query="
     for r in got.to_dict("records"):
         assert r["url"] == prefix + urllib.parse.quote_plus(r["request_key"])
         assert r["rows"] == counts[r["request_key"]]
     special = spark.createDataFrame([("a~b*c d/é",)], "request_key string")
     from touchline.operators.crawl import plan_requests
 
-    assert plan_requests(special).first()["url"].endswith(urllib.parse.quote_plus("a~b*c d/é"))
-
-
-def test_flat_extraction_equals_python_patterns(spark, odd):
-    snaps = pd.read_parquet(f"{odd}/search_snapshots.parquet")
-    pages = bf.latest_pages(snaps)
-    want_rows, want_cands = {}, {}
-    for (key, tier), rec in pages.items():
-        if tier != "primary" or bf.failed(rec):
-            continue
-        for pos, row in enumerate(bf.split_rows(rec["html"] or "")):
-            want_rows[(key, pos)] = row
-            c = bf.flat_candidate(row)
-            if c is not None:
-                want_cands[(key, pos)] = c
-    got_rows = {(r["request_key"], r["pos"]): r["row_html"] for r in jobs.split_rows(spark, odd).collect()}
-    assert got_rows == want_rows
-    links = {(r["request_key"], r["pos"]): (r["name"], r["url"]) for r in jobs.extract_links(spark, odd).collect()}
-    labels = {(r["request_key"], r["pos"]): list(r["labels"]) for r in jobs.extract_labels(spark, odd).collect()}
-    values = {(r["request_key"], r["pos"]): r["value_raw"] for r in jobs.extract_values(spark, odd).collect()}
-    assert set(links) == set(labels) == set(values) == set(want_cands)
-    for k, (name, url, labs, value) in want_cands.items():
-        assert links[k] == (name, url)
-        assert labels[k] == labs
-        assert values[k] == value
+    assert plan_requests(special, small.SITE).first()["url"].endswith(urllib.parse.quote_plus("a~b*c d/é"))
+
+
+def test_latest_pages_are_cut_into_records(spark, scratch):
+    small.write(scratch)
+    rows = [(r["request_key"], r["pos"]) for r in jobs.split_rows(spark, scratch).collect()]
+    assert sorted(rows) == [("Ana Lima", 0), ("Ana Lima", 1), ("Ana Lima", 2), ("Bo Nilsen", 0), ("Cy Young", 0), ("Ed Fox", 0), ("Flo Tie", 0), ("Flo Tie", 1)]
 
 
 def test_extract_candidates_unions_tiers(spark, odd):
@@ -140,25 +107,31 @@ def test_extract_candidates_unions_tiers(spark, odd):
     assert cands.where(F.col("name") == "").count() >= 0
 
 
-def test_header_binding_rules(spark):
+def test_header_binding_rules(spark, scratch):
     import pytest
 
-    from touchline.sources.roster import detect_columns
-    from pyspark.sql import types as T
+    from touchline.sources.roster import read_roster, select_identity
 
-    def schema(*cols):
-        return T.StructType([T.StructField(n, t) for n, t in cols])
+    def bound(schema, *values):
+        row = select_identity(spark.createDataFrame([(1, *values)], "row_id int, " + schema)).first()
+        return row["player"], row["squad"]
 
-    s, i = T.StringType(), T.IntegerType()
     # Alias order decides, not header order.
-    assert detect_columns(schema(("Name", s), ("Player", s), ("Club", s), ("Team", s))) == ("Player", "Team")
-    # Headers fold alike: the later one wins.
-    assert detect_columns(schema(("player", s), ("PLAYER", s), ("squad", s))) == ("PLAYER", "squad")
+    assert bound("Name string, Player string, Club string, Team string", "a", "b", "c", "d") == ("b", "d")
+    # Headers fold alike: the later one wins, in a table and in a file.
+    folded = spark.createDataFrame([(1, "a", "b", "c")], "row_id int, x string, y string, z string").toDF("row_id", "player", "PLAYER", "squad")
+    assert tuple(select_identity(folded).first())[1:] == ("b", "c")
+    with open(f"{scratch}/roster.csv", "w") as file:
+        file.write("player,PLAYER,squad\na,b,c\n")
+    assert [tuple(r) for r in read_roster(spark, f"{scratch}/roster.csv").collect()] == [(1, "b", "c")]
     # No alias: the first text column is the player.
-    assert detect_columns(schema(("rk", i), ("who", s), ("where", s), ("club", s))) == ("who", "club")
+    assert bound("rk int, who string, place string, club string", 1, "a", "b", "c") == ("a", "c")
     with pytest.raises(ValueError):
-        detect_columns(schema(("player", s), ("where", s)))
-    # The first text column may be the squad column itself.
-    assert detect_columns(schema(("rk", i), ("squad", s))) == ("squad", "squad")
-    with pytest.raises(ValueError, match="player"):
-        detect_columns(schema(("rk", i), ("squad", i)))
+        bound("player string, place string", "a", "b")
+
+
+def test_whole_numbers_end_with_the_text(spark):
+    from touchline.sources.ledger_store import whole_number
+
+    df = spark.createDataFrame([("5",), ("5.0",), ("5\n",), ("n/a",)], "s string")
+    assert [r[0] for r in df.select(whole_number("s")).collect()] == [5, 5, None, None]

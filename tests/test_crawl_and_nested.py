@@ -5,7 +5,6 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import functions as F
 
-import bruteforce as bf
 from touchline.operators.nested import candidates_of_page
 from touchline.plans import jobs
 
@@ -20,7 +19,7 @@ PAGE = """
   <td><img title="Brazil" alt="BRA"><a href="/club-a/startseite/verein/5">Club A</a></td>
   <td class="hauptlink rechts">â‚¬1.50m</td>
 </tr>
-<tr><td><a href="https://scout.example.org/bo/profil/spieler/12">Bo</a></td>
+<tr><td><a href="https://profiles.test/bo/profil/spieler/12">Bo</a></td>
   <td class="rechts hauptlink">-</td><td class="rechts hauptlink">&euro;700k</td></tr>
 <tr><td><a href="/c/profil/spieler/13">Cy</a><a href="/c/profil/spieler/13">Cy again</a></td></tr>
 </tbody></table></body></html>
@@ -28,53 +27,31 @@ PAGE = """
 
 
 def test_nested_rows_labels_and_values():
-    got = candidates_of_page("https://scout.example.org/schnellsuche/ergebnis/schnellsuche?query=x", PAGE)
+    got = candidates_of_page("https://profiles.test/schnellsuche/ergebnis/schnellsuche?query=x", PAGE)
     assert got == [
-        (0, "Ana  Lima", "https://scout.example.org/ana-lima/profil/spieler/11", ["Portrait", "Brazil", "BRA", "Club A"], "€1.50m"),
-        (1, "Bo", "https://scout.example.org/bo/profil/spieler/12", [], "€700k"),
-        (2, "Cy", "https://scout.example.org/c/profil/spieler/13", [], ""),
+        (0, "Ana  Lima", "https://profiles.test/ana-lima/profil/spieler/11", ["Portrait", "Brazil", "BRA", "Club A"], "€1.50m"),
+        (1, "Bo", "https://profiles.test/bo/profil/spieler/12", [], "€700k"),
+        (2, "Cy", "https://profiles.test/c/profil/spieler/13", [], ""),
     ]
 
 
-def test_flat_rule_cuts_nested_rows_short():
-    rows = bf.split_rows(PAGE)
-    assert "Club A" not in rows[0]
-
-
 def test_fetch_backlog(spark, odd):
     snaps = pd.read_parquet(f"{odd}/search_snapshots.parquet")
-    pages = bf.latest_pages(snaps)
+    latest = snaps.sort_values(["fetched_at", "snapshot_id"]).drop_duplicates(["request_key", "tier"], keep="last")
+    failed = {(r["request_key"], r["tier"]): isinstance(r["error"], str) for r in latest.to_dict("records")}
     pending = jobs.pending_rows(spark, odd).toPandas()
     counts = pending.groupby("request_key").size()
     want = {}
     for key, n in counts.items():
-        p, f = pages.get((key, "primary")), pages.get((key, "fallback"))
-        if p is None or bf.failed(p):
+        p, f = failed.get((key, "primary")), failed.get((key, "fallback"))
+        if p is None or p:
             want[(key, "primary")] = ("missing" if p is None else "failed", n)
-        if p is not None and (f is None or bf.failed(f)):
+        if p is not None and (f is None or f):
             want[(key, "fallback")] = ("missing" if f is None else "failed", n)
     got = {(r["request_key"], r["tier"]): (r["reason"], r["rows"]) for r in jobs.fetch_backlog(spark, odd).collect()}
     assert got == want
 
 
-def test_escalation_list(spark, odd):
-    snaps = pd.read_parquet(f"{odd}/search_snapshots.parquet")
-    pages = bf.latest_pages(snaps)
-    cache: dict = {}
-    want: dict = {}
-    for r in jobs.pending_rows(spark, odd).collect():
-        p = pages.get((r["request_key"], "primary"))
-        if p is None:
-            continue
-        cands = [] if bf.failed(p) else bf.page_candidates(p)
-        best = bf.best_of(r["player"], r["squad"], cands)
-        if best is None or best[4] == "":
-            n, _ = want.get(r["request_key"], (0, None))
-            want[r["request_key"]] = (n + 1, (r["request_key"], "fallback") in pages)
-    got = {r["request_key"]: (r["rows"], r["has_fallback"]) for r in jobs.escalation_list(spark, odd).collect()}
-    assert got == want
-
-
 def test_reconcile_candidates(spark, odd):
     prof = pd.read_parquet(f"{odd}/player_profiles.parquet").set_index("profile_id")
     got = {(r["request_key"], r["tier"], r["pos"]): (r["profile_id"], r["reason"]) for r in jobs.reconcile_candidates(spark, odd).collect()}
@@ -120,14 +97,13 @@ def test_other_site_layout(spark):
 
     # A made-up second site with other paths, cell classes and origin.
     site = SiteLayout(
-        base_url="https://other.example.net",
         search_path="/find?q=",
         profile_path="/player/",
         club_path="/team/",
         value_classes=("price", "main"),
     )
     row = '<td><a href="/ana/player/42">Ana</a></td><td><a href="/x/team/9">Club A</a></td><td class="price main">€2m</td>'
-    df = spark.createDataFrame([("Ana", 0, row)], "request_key string, pos int, row_html string")
+    df = spark.createDataFrame([("Ana", 0, row, "https://other.example.net")], "request_key string, pos int, row_html string, origin string")
     got = flat_candidates(df, site).first()
     assert (got["name"], got["url"], list(got["labels"]), got["value_raw"]) == (
         "Ana", "https://other.example.net/ana/player/42", ["Club A"], "€2m"
@@ -138,6 +114,6 @@ def test_other_site_layout(spark):
         (0, "Ana", "https://other.example.net/ana/player/42", ["Club A"], "€2m")
     ]
     keys = spark.createDataFrame([("Ana Lima",)], "request_key string")
-    assert plan_requests(keys, site).first()["url"] == "https://other.example.net/find?q=Ana+Lima"
+    assert plan_requests(keys, "https://other.example.net", site).first()["url"] == "https://other.example.net/find?q=Ana+Lima"
     urls = spark.createDataFrame([("https://other.example.net/a/player/7",)], "url string")
     assert urls.select(profile_id_of(F.col("url"), site)).first()[0] == 7

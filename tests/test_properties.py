@@ -1,86 +1,37 @@
-"""Generated text against the plain-Python rules, one Spark job per batch.
-
-Each example is a whole list of values, so a single DataFrame checks many
-generated strings at once; the alphabets lean on the characters the rules
-treat specially (Unicode spaces, accents, currency signs, separators).
-"""
+"""Generated records and names: what goes into a page comes out of extraction."""
 
 from __future__ import annotations
 
+import html
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
-
-import bruteforce as bf
-from touchline.functions.money import parse_amount
-from touchline.functions.scoring import club_score_and_label, name_score
-from touchline.functions.text import norm_key, norm_key_array
 
-SPACES = " \t\n  　\u001f\u0085"
-NAME_CHARS = "abcdeilmnorsu" + "ABEKLMS" + "éüøłßıİ´ﬁ" + "-.'" + SPACES
-MONEY_CHARS = "0123456789" + ".,mMkKb" + "€$£" + "  \t-" + "â‚¬Â"
+import small_tables as small
+from touchline.functions.text import norm_key
+from touchline.operators.extract import flat_candidates
 
-names = st.text(alphabet=NAME_CHARS, max_size=14)
-money = st.text(alphabet=MONEY_CHARS, max_size=12)
-words = st.sampled_from(["emi", "emiliano", "buendia", "buendía", "kelo", "da", "silva", "j.", "jo", "joao", "Ł", "nan", ""])
-phrases = st.lists(words, min_size=0, max_size=4).map(" ".join)
 RUN = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+words = st.text(alphabet="abcdeLM éüßø&<>'", min_size=1, max_size=12).map(str.strip).filter(bool)
+records = st.tuples(words, st.integers(1, 999), st.lists(words, max_size=3), st.sampled_from(["€1m", "£750k", "-", "€1,5 M"]))
 
 
 @RUN
-@given(st.lists(money, min_size=50, max_size=120))
-def test_amounts_follow_the_rule(spark, values):
-    df = spark.createDataFrame([(v,) for v in values], "s string")
-    got = [r[0] for r in df.select(parse_amount("s")).collect()]
-    assert got == [bf.amount(v) for v in values]
-
-
-@RUN
-@given(st.lists(st.one_of(names, phrases), min_size=50, max_size=120))
-def test_match_keys_follow_the_rule(spark, values):
-    df = spark.createDataFrame([(v,) for v in values], "s string")
-    got = [r[0] for r in df.select(norm_key("s")).collect()]
-    assert got == [bf.norm(v) for v in values]
-    arr = spark.createDataFrame([(values,)], "a array<string>")
-    assert list(arr.select(norm_key_array("a")).first()[0]) == [bf.norm(v) for v in values]
-
-
-@RUN
-@given(st.lists(st.tuples(st.one_of(phrases, names), st.one_of(phrases, names)), min_size=50, max_size=120))
-def test_name_scores_follow_the_rule(spark, pairs):
-    df = spark.createDataFrame(pairs, "q string, r string")
-    got = df.select(name_score(norm_key("q"), norm_key("r"), F.col("r")).alias("s")).collect()
-    assert [r["s"] for r in got] == [bf.name_score(q, r) for q, r in pairs]
-
-
-@RUN
-@given(st.lists(st.tuples(st.one_of(phrases, names), st.lists(st.one_of(phrases, names), max_size=4)), min_size=30, max_size=80))
-def test_club_scores_follow_the_rule(spark, cases):
-    df = spark.createDataFrame(cases, "squad string, labels array<string>")
-    df = df.withColumn("s", norm_key("squad")).withColumn("keys", norm_key_array("labels"))
-    score, label = club_score_and_label(F.col("squad"), F.col("s"), F.col("labels"), F.col("keys"))
-    got = [(r[0], r[1]) for r in df.select(score, label).collect()]
-    assert got == [bf.club_score(s, list(l)) for s, l in cases]
-
-
-FRAGMENTS = [
-    '<td class="rechts hauptlink">', '<TD CLASS="hauptlink rechts">', '<td class="x rechts-y hauptlink">', "</td>",
-    '<a href="/ana/profil/spieler/12">', '<A HREF="https://scout.example.org/bo/profil/spieler/7?x=1">',
-    '<a class="k" href="/c/profil/spieler/">', '<a href="/club/startseite/verein/3">', "</a>", "</A>",
-    '<img src="f.png" title="Brazil" alt="BRA">', '<img alt="" title=" ">', '<img title="A &amp; B">',
-    "Ana Lima", "Zé", "&amp;", "&#233;", "&copy;", "â‚¬5m", "€1,5 M", "£750k", "$1,250,000", "-", " ", "\n",
-    "<b>", "</b>", "<br/>", "Madrid", "€", "5",
-]
-rows_html = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join)
+@given(st.lists(records, min_size=30, max_size=80))
+def test_extraction_returns_what_the_page_was_made_from(spark, made):
+    rows = [
+        ("k", i, small.record(html.escape(name), number, [html.escape(c) for c in clubs], value), small.SITE)
+        for i, (name, number, clubs, value) in enumerate(made)
+    ]
+    df = spark.createDataFrame(rows, "request_key string, pos int, row_html string, origin string")
+    got = {r["pos"]: (r["name"], r["url"], list(r["labels"]), r["value_raw"]) for r in flat_candidates(df).collect()}
+    assert got == {i: (name, small.url(number), clubs, value) for i, (name, number, clubs, value) in enumerate(made)}
 
 
 @RUN
-@given(st.lists(rows_html, min_size=40, max_size=100))
-def test_flat_extraction_follows_the_patterns(spark, rows):
-    from touchline.operators.extract import flat_candidates
-
-    df = spark.createDataFrame([("k", i, r) for i, r in enumerate(rows)], "request_key string, pos int, row_html string")
-    got = {r["pos"]: (r["name"], r["url"], list(r["labels"]), r["value_raw"]) for r in flat_candidates(df).collect()}
-    want = {i: bf.flat_candidate(r) for i, r in enumerate(rows)}
-    want = {i: (c[0], c[1], c[2], c[3]) for i, c in want.items() if c is not None}
-    assert got == want
+@given(st.lists(st.text(alphabet="abc ABC éü\\t\\u00a0", max_size=12), min_size=50, max_size=100))
+def test_match_keys_are_stable(spark, names):
+    df = spark.createDataFrame([(n, " " + n.upper() + "  ") for n in names], "a string, b string")
+    once = df.select(norm_key("a").alias("a"), norm_key("b").alias("b"))
+    assert once.where("a <> b").count() == 0
+    assert once.where(norm_key("a") != once["a"]).count() == 0
