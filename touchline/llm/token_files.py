@@ -14,6 +14,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +30,20 @@ from touchline.session import ship_package
 # Tokens after which a block ends.  A document is never cut, so a longer one is a longer block.
 BLOCK_TOKENS = 1 << 20
 # Distinct words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 _RAW = "part long, part_start long, doc_ids array<long>, lengths array<long>, ids binary"
 _BLOCKS = "part long, part_start long, doc_ids array<long>, lengths array<long>, words binary, states binary, places binary, checksum long"
 
+#: Byte-level tokenizers write each byte as a visible character: printable Latin-1
+#: ones stand for themselves, and the others are numbered from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_OTHERS = [b for b in range(256) if b not in _PRINTABLE]
+BYTE_LETTERS = [chr(b) if b in _PRINTABLE else chr(256 + _OTHERS.index(b)) for b in range(256)]
+
 _WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]+)")
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
+_MARK_AT_END = re.compile(r"(?<=[a-z])([.,])(?=\s)")
 
 
 class WordEncoder(dict):
@@ -60,8 +68,10 @@ class WordEncoder(dict):
             ids = self[parts[1]] + self[parts[2]]
         elif lowered != word and "Σ" not in word:  # the capital sigma has two small forms
             ids = self[lowered]
-        elif word.isascii() and word.isalpha():
-            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
+        elif word.isalpha() and lowered == word and is_normalized("NFC", word):
+            # Such a word is one piece, so the model can take it without the steps before.
+            letters = "".join(map(BYTE_LETTERS.__getitem__, word.encode()))
+            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
         else:
             ids = self.whole(word)
         self[word] = ids
@@ -72,7 +82,12 @@ class WordEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         # str.split() also parts at four control characters that are no white space to a tokenizer.
-        return self.whole(text) if _NOT_SPACE.search(text) else b"".join(map(self.__getitem__, text.split()))
+        if _NOT_SPACE.search(text):
+            return self.whole(text)
+        # Without capitals and marks at their ends, far fewer words are new.
+        if "Σ" not in text:
+            text = text.lower()
+        return b"".join(map(self.__getitem__, _MARK_AT_END.sub(r" \1", text).split()))
 
 
 @lru_cache(maxsize=1)
