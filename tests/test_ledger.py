@@ -7,6 +7,7 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from touchline.functions.money import parse_amount
 from touchline.operators import ledger as L
 from touchline.plans import jobs
@@ -21,9 +22,11 @@ _AMOUNTS: dict = {}
 
 def amount_of(spark, text):
     """Amount of a money text, by the column function that has worked cases of its own."""
-    if text not in _AMOUNTS:
-        rows = spark.createDataFrame([(text,)], "s string")
-        _AMOUNTS[text] = rows.select(parse_amount("s")).first()[0]
+    if not _AMOUNTS:
+        tables = [f"{data_dir(d)}/{t}.parquet" for d in ("odd", "sf0.001", "sf0.01") for t in ("lookup_results", "value_ledger")]
+        for path in tables:
+            found = spark.read.parquet(path).select("value_raw", parse_amount("value_raw")).distinct().collect()
+            _AMOUNTS.update({r[0]: r[1] for r in found})
     return _AMOUNTS[text]
 
 
