@@ -124,7 +124,7 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: list[str], epochs: in
 
 
 def train(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
-    """Learn from at most ``per_language`` documents of each language.
+    """Learn from about ``per_language`` documents of each language.
 
     ``docs`` has doc_id, text and lang; rows with a null lang are left out.
     Only counts of sequences, not texts, come to the driver.

@@ -132,7 +132,7 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: i
 
 
 def train(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> FactorisationMachine:
-    """Learn from at most ``per_label`` documents of each label (0 bad, 1 good).
+    """Learn from about ``per_label`` documents of each label (0 bad, 1 good).
 
     ``docs`` has doc_id and text, ``labels`` doc_id and label.  Only features,
     not texts, come to the driver.  Without labelled documents every score is
