@@ -16,6 +16,13 @@ def test_catalog_pairs(spark, scratch):
     assert got == {(1, 1): 3, (1, 2): 1, (2, 3): 3, (3, 3): 2, (3, 4): 2}
 
 
+def test_match_key_pairs_count_what_catalog_pairs_lists(spark, scratch):
+    folder = small.write(scratch)
+    got = {(r["player_key"], r["name_key"]): (r["name_score"], r["rows"], r["profiles"]) for r in jobs.match_key_pairs(spark, folder).collect()}
+    assert got["ana lima", "ana lima"] == (3, 1, 1) and got["nilsen", "bo nilsen"] == (2, 1, 1)
+    assert sum(rows * profiles for _, rows, profiles in got.values()) == jobs.catalog_pairs(spark, folder).count()
+
+
 def test_match_catalog(spark, scratch):
     folder = small.write(scratch)
     got = {r["row_id"]: (r["profile_id"], r["total"], r["matched_club"], r["url"], r["value"]) for r in jobs.match_catalog(spark, folder).collect()}

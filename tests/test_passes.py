@@ -7,6 +7,7 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
+import small_tables as small
 from touchline.operators import ledger as L
 from touchline.plans import enrich as passes
 from touchline.plans import jobs
@@ -28,18 +29,35 @@ def test_main_pass_equals_overwrite_of_resolved_rows(spark, odd):
     assert rows(jobs.enrich_roster(spark, odd)) == rows(got)
 
 
+def test_main_pass_from_a_blank_ledger_with_repair(spark, scratch):
+    tables = small.write(scratch)
+    pages = jobs.snapshots(spark, tables)
+    blank = L.seed_ledger(jobs.typed_ledger(spark, tables).select("row_id", "player", "squad"), None)
+    # The first lookup knows no page of this player; the repair pass does.
+    first = pages.where("request_key <> 'Bo Nilsen'")
+    store = LedgerStore(spark, f"{scratch}/ledger")
+    plain = passes.run_main_pass(store, blank, first)
+    assert {r["row_id"]: r["status"] for r in plain.ledger.collect()}[2] == ""
+    fixed = passes.run_main_pass(LedgerStore(spark, f"{scratch}/other"), blank, first, export_path=f"{scratch}/out", repair=True)
+    assert rows(fixed.ledger) == rows(plain.ledger)
+    passes.run_backfill(store, pages)
+    done = {r["row_id"]: (r["url"], r["value"], r["status"]) for r in store.read().collect()}
+    assert done[2] == (small.url(21), 750_000, "ok") and done[3] == (small.url(31), 3_000_000, "ok")
+    assert jobs.read_export(spark, f"{scratch}/out").count() == len(done)
+
+
 def test_restart_finishes_like_an_uninterrupted_pass(spark, odd, scratch):
     store = LedgerStore(spark, f"{scratch}/ledger")
     start = jobs.typed_ledger(spark, odd)
     store.write(start)
     snaps = jobs.snapshots(spark, odd)
-    chunk = passes.range_size(L.pending_rows(start), parts=4)
-    passes.run_restartable_pass(store, snaps, chunk_rows=chunk, stop_after=2)
+    passes.run_restartable_pass(store, snaps, parts=4, stop_after=2)
+    assert store.versions() == [1]
     # A crashed attempt: a version folder without its success marker.
     broken = f"{scratch}/ledger/v00000099.deadbeef"
     os.makedirs(broken)
     assert 99 not in store.versions()
-    final = passes.run_restartable_pass(store, snaps, chunk_rows=chunk)
+    final = passes.run_restartable_pass(store, snaps, parts=4)
     assert rows(final) == rows(L.overwrite(start, jobs.resolve_rows(spark, odd)))
 
 

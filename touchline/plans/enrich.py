@@ -45,15 +45,16 @@ def with_retry(
     snapshots: DataFrame,
     retry_snapshots: DataFrame | None,
     as_of: _dt.datetime = DEFAULT_AS_OF,
+    site: SiteLayout = DEFAULT_SITE,
 ) -> tuple[DataFrame, DataFrame]:
     """``(results, still_missing)``: a first lookup, then one more lookup of
     the rows it left unanswered, appended to the first results."""
-    first = resolve_rows(rows, snapshots, as_of)
+    first = resolve_rows(rows, snapshots, as_of, site)
     results = first.results()
     unanswered = first.unanswered()
     if retry_snapshots is None:
         return results, unanswered
-    second = resolve_rows(unanswered, retry_snapshots, as_of)
+    second = resolve_rows(unanswered, retry_snapshots, as_of, site)
     return results.unionByName(second.results()), second.unanswered()
 
 
@@ -72,6 +73,7 @@ def enrich(
     as_of: _dt.datetime = DEFAULT_AS_OF,
     retry_snapshots: DataFrame | None = None,
     save: Callable[[DataFrame, str], DataFrame] | None = None,
+    site: SiteLayout = DEFAULT_SITE,
 ) -> PassOutput:
     """Main pass as a plan: pending rows resolved, unanswered rows retried
     once, results written over the chosen columns.
@@ -80,7 +82,7 @@ def enrich(
     :meth:`LedgerStore.side_table`) so the merge and the summary share them.
     """
     rows = pending_rows(ledger, start_row)
-    results, missing = with_retry(rows, snapshots, retry_snapshots, as_of)
+    results, missing = with_retry(rows, snapshots, retry_snapshots, as_of, site)
     if save is not None:
         results = save(results, "results")
     new = overwrite(ledger, results, columns)
@@ -96,9 +98,14 @@ def run_main_pass(
     as_of: _dt.datetime = DEFAULT_AS_OF,
     retry_snapshots: DataFrame | None = None,
     export_path: str | None = None,
+    repair: bool = False,
+    site: SiteLayout = DEFAULT_SITE,
 ) -> PassOutput:
     """Seed or resume, resolve, retry, overwrite, save a version, export CSV.
 
+    With ``repair``, a repair pass over the incomplete rows follows before the
+    export; it looks at the retry pages if there are any.
+
     ``roster_ledger`` is the blank ledger seeded from the roster; it is used
     only when the store holds no complete version yet (an existing ledger
     wins whole).
@@ -107,8 +114,12 @@ def run_main_pass(
     if current is None:
         store.write(roster_ledger)
         current = store.read()
-    out = enrich(current, snapshots, start_row, columns, as_of, retry_snapshots, save=store.side_table)
+    out = enrich(current, snapshots, start_row, columns, as_of, retry_snapshots, store.side_table, site)
     out.version = store.write(out.ledger)
+    if repair:
+        pages = snapshots if retry_snapshots is None else retry_snapshots
+        run_backfill(store, pages, start_row, as_of=as_of, site=site)
+        out.version = store.latest()
     saved = store.read(out.version)
     if export_path:
         write_ledger_csv(saved, export_path)
@@ -116,67 +127,54 @@ def run_main_pass(
     return out
 
 
-def range_size(rows: DataFrame, parts: int) -> int:
-    """Row-id range length that splits ``rows`` into about ``parts`` ranges."""
-    stats = rows.agg(F.min("row_id").alias("lo"), F.max("row_id").alias("hi")).first()
-    if stats is None or stats["lo"] is None:
-        return 1
-    span = int(stats["hi"]) - int(stats["lo"]) + 1
-    return max(1, -(-span // max(1, parts)))
-
-
-def _chunk_bounds(rows: DataFrame, chunk_rows: int) -> list[int]:
-    """Row-id boundaries splitting pending rows into ranges of about ``chunk_rows``."""
-    stats = rows.agg(F.min("row_id").alias("lo"), F.max("row_id").alias("hi")).first()
-    if stats is None or stats["lo"] is None:
-        return []
-    lo, hi = int(stats["lo"]), int(stats["hi"])
-    return list(range(lo, hi + 1, max(1, chunk_rows))) + [hi + 1]
-
-
 def run_restartable_pass(
     store: LedgerStore,
     snapshots: DataFrame,
     start_row: int = 1,
     columns: Iterable[str] | None = None,
     as_of: _dt.datetime = DEFAULT_AS_OF,
-    chunk_rows: int = 1_000_000,
+    parts: int = 16,
     stop_after: int | None = None,
+    site: SiteLayout = DEFAULT_SITE,
 ) -> DataFrame:
-    """Main pass in row-id ranges, saving a ledger version after each range.
-
-    Each version's tag records the next row to resolve, so a restart with the
-    same inputs reads the latest complete version and continues from there;
-    ranges already saved are not redone.  Results depend only on a row's
-    player, squad and the pages, so the final ledger equals that of an
-    uninterrupted pass.  ``stop_after`` ends the run after that many saved
-    ranges (a planned interruption).
+    """Main pass in ``parts`` parts, each of which saves its results.
+
+    Rows and the pages they ask for are dealt to parts by request key and saved
+    once, so a run reads and parses each page once, however many parts there
+    are.  One merge at the end writes the new ledger version.  A restart with
+    the same inputs skips parts whose results are complete.  Results depend only
+    on a row's player, squad and the pages, so the final ledger equals that of an
+    uninterrupted pass.  ``stop_after`` ends the run after that many saved parts
+    (a planned interruption) and returns the ledger as it was.
     """
     latest = store.latest()
     if latest is None:
         raise ValueError("the store holds no complete ledger version to start from")
-    ledger = store.read(latest)
-    tag = store.tag(latest)
-    if tag == "done":
-        return ledger.select(*LEDGER_COLUMNS)
-    next_row = int(tag) if tag else max(1, start_row)
-    base_rows = pending_rows(ledger, start_row)
-    bounds = _chunk_bounds(base_rows, chunk_rows)
-    saved = 0
-    for lo, hi in zip(bounds, bounds[1:]):
-        if hi <= next_row:
+    ledger = store.read(latest).select(*LEDGER_COLUMNS)
+    if store.tag(latest) == "done":
+        return ledger
+    folder = f"{store.root}/_pass-{latest}-{parts}"
+
+    def by_part(df: DataFrame, name: str) -> DataFrame:
+        side = LedgerStore(store.spark, f"{folder}/{name}")
+        part = F.pmod(F.xxhash64("request_key"), F.lit(parts)).cast("int")
+        side.write(df.withColumn("part", part), version=1, partition_by="part")
+        return side.read(1)
+
+    rows = by_part(pending_rows(ledger, start_row), "rows")
+    requested = rows.select("request_key").distinct()
+    pages = by_part(read_pages(snapshots).join(requested, "request_key", "left_semi"), "pages")
+    results = LedgerStore(store.spark, f"{folder}/results")
+    finished, saved = set(results.versions()), 0
+    for part in range(parts):
+        if part + 1 in finished:
             continue
-        lo = max(lo, next_row)
-        rows = base_rows.where((F.col("row_id") >= lo) & (F.col("row_id") < hi))
-        results = resolve_rows(rows, snapshots, as_of).results()
-        ledger = overwrite(ledger, results, columns).select(*LEDGER_COLUMNS)
-        version = store.write(ledger, tag=str(hi))
-        ledger = store.read(version)
-        next_row = hi
+        own_rows, own_pages = (df.where(F.col("part") == part).drop("part") for df in (rows, pages))
+        results.write(Resolution(own_rows, own_pages, as_of, site).results(), version=part + 1)
         saved += 1
-        if stop_after is not None and saved >= stop_after:
+        if saved == stop_after:
             return ledger
-    version = store.write(ledger, tag="done")
+    version = store.write(overwrite(ledger, results.read_all(), columns).select(*LEDGER_COLUMNS), tag="done")
     return store.read(version).select(*LEDGER_COLUMNS)
 
 
@@ -187,6 +185,7 @@ def backfill(
     behind: int = 5,
     as_of: _dt.datetime = DEFAULT_AS_OF,
     save: Callable[[DataFrame, str], DataFrame] | None = None,
+    site: SiteLayout = DEFAULT_SITE,
 ) -> DataFrame:
     """Repair pass: the new ledger plus a ``_changed`` flag per row.
 
@@ -195,18 +194,25 @@ def backfill(
     """
     rows = backfill_rows(ledger, start_row, behind)
     work = rows.withColumn("request_key", py_trim(F.col("player")))
-    results = resolve_rows(work, snapshots, as_of).results()
+    results = resolve_rows(work, snapshots, as_of, site).results()
     if save is not None:
         results = save(results, "results")
     return fill_blanks(ledger, results, changed_flag="_changed").select(*LEDGER_COLUMNS, "_changed")
 
 
-def run_backfill(store: LedgerStore, snapshots: DataFrame, start_row: int = 1, behind: int = 5, as_of=DEFAULT_AS_OF) -> DataFrame:
+def run_backfill(
+    store: LedgerStore,
+    snapshots: DataFrame,
+    start_row: int = 1,
+    behind: int = 5,
+    as_of: _dt.datetime = DEFAULT_AS_OF,
+    site: SiteLayout = DEFAULT_SITE,
+) -> DataFrame:
     """Repair pass on the latest version; a new version only if a row changed."""
     current = store.read()
     if current is None:
         raise ValueError("no complete ledger version to repair")
-    new = backfill(current.select(*LEDGER_COLUMNS), snapshots, start_row, behind, as_of, save=store.side_table)
+    new = backfill(current.select(*LEDGER_COLUMNS), snapshots, start_row, behind, as_of, store.side_table, site)
     if new.where(F.col("_changed")).limit(1).count() == 0:
         return current.select(*LEDGER_COLUMNS)
     return store.read(store.write(new.drop("_changed"))).select(*LEDGER_COLUMNS)

@@ -282,6 +282,11 @@ def catalog_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return CatalogMatch(roster_rows(sheet(spark, folder)), profiles(spark, folder)).pairs()
 
 
+def match_key_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue matches per distinct match key, with the rows and profiles behind each."""
+    return CatalogMatch(roster_rows(sheet(spark, folder)), profiles(spark, folder)).counted_key_pairs()
+
+
 def match_catalog(spark: SparkSession, folder: str) -> DataFrame:
     best = CatalogMatch(roster_rows(sheet(spark, folder)), profiles(spark, folder)).best()
     return best.select("row_id", "profile_id", "total", "matched_club", "url", "value_raw", "value")
@@ -315,14 +320,12 @@ def enrich_roster(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restart_enrichment(spark: SparkSession, folder: str) -> DataFrame:
-    """A main pass saved in row ranges, stopped after its first saved range
-    and then restarted; the restart reads only complete versions."""
+    """A main pass in three parts, stopped after the first one's results are
+    saved and then restarted; the restart reads only complete versions."""
     store = LedgerStore(spark, run_folder(spark, "restart_enrichment"))
-    start = typed_ledger(spark, folder)
-    store.write(start)
-    chunk = passes.range_size(ledger.pending_rows(start), parts=3)
-    passes.run_restartable_pass(store, snapshots(spark, folder), as_of=AS_OF, chunk_rows=chunk, stop_after=1)
-    return passes.run_restartable_pass(store, snapshots(spark, folder), as_of=AS_OF, chunk_rows=chunk)
+    store.write(typed_ledger(spark, folder))
+    passes.run_restartable_pass(store, snapshots(spark, folder), as_of=AS_OF, parts=3, stop_after=1)
+    return passes.run_restartable_pass(store, snapshots(spark, folder), as_of=AS_OF, parts=3)
 
 
 def backfill_ledger(spark: SparkSession, folder: str) -> DataFrame:

@@ -205,7 +205,7 @@ class LedgerStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    def write(self, ledger: DataFrame, version: int | None = None, tag: str | None = None) -> int:
+    def write(self, ledger: DataFrame, version: int | None = None, tag: str | None = None, partition_by: str | None = None) -> int:
         """Write a new version; returns its number.
 
         An explicit version that is already complete is kept as it is, so a
@@ -217,5 +217,6 @@ class LedgerStore:
         elif self.is_complete(version):
             return version
         label = f"v{version:08d}" + (f"-{tag}" if tag else "")
-        ledger.write.mode("errorifexists").parquet(f"{self.root}/{label}.{uuid.uuid4().hex}")
+        path = f"{self.root}/{label}.{uuid.uuid4().hex}"
+        ledger.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
         return version
