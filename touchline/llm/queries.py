@@ -63,9 +63,13 @@ def byte_pair_ids(spark: SparkSession, tables: str, tokenizers: str | None = Non
     return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def formatted_conversations(spark: SparkSession, tables: str) -> DataFrame:
-    """All conversations as training text, checked by reading the text back."""
-    read = chat_template.read_back(chat_template.format_conversations(load(spark, tables, "conversations")))
+def formatted_conversations(spark: SparkSession, tables: str, more: DataFrame | None = None) -> DataFrame:
+    """All conversations as training text, checked by reading the text back.
+
+    ``more`` has turns to format along with the stored ones, in the same columns.
+    """
+    turns = load(spark, tables, "conversations")
+    read = chat_template.read_back(chat_template.format_conversations(turns.unionByName(more) if more else turns))
     return read.select(
         "conv_id",
         "n_turns",
