@@ -107,11 +107,16 @@ class FactorisationMachine:
 
 
 def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: int = 12, seed: int = 7) -> FactorisationMachine:
-    """Train on documents' (feature numbers, values) by stochastic steps of adaptive size."""
+    """Train on documents' (feature numbers, values) by stochastic steps of adaptive size.
+
+    Without documents, the machine scores every text 0.5.
+    """
+    if not rows:
+        return FactorisationMachine(0.0, np.zeros(N_FEATURES, np.float32), np.zeros((N_FEATURES, RANK), np.float32))
     random = np.random.default_rng(seed)
     machine = FactorisationMachine(0.0, np.zeros(N_FEATURES, np.float32), random.normal(0, 0.02, (N_FEATURES, RANK)).astype(np.float32))
     seen_w, seen_v = np.full(N_FEATURES, 1e-6), np.full((N_FEATURES, RANK), 1e-6)
-    for _ in range(epochs if len(rows) else 0):
+    for _ in range(epochs):
         for chosen in np.array_split(random.permutation(len(rows)), -(-len(rows) // 64)):
             numbers, values = (np.concatenate([rows[i][k] for i in chosen]) for k in (0, 1))
             sizes = np.array([len(rows[i][0]) for i in chosen])
