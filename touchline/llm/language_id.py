@@ -2,15 +2,16 @@
 
 Close languages share most letter sequences, so one model for all of them spends
 its weights on telling families apart.  Here a linear support vector machine for
-each family picks the family, and a one-versus-rest machine for each of its
-languages picks the language.  Features are hashed sequences of three bytes of
-the lower-cased letters.
+each family picks the family, and the machines for each two of its languages
+vote on the language.  Features are hashed sequences of three bytes of the
+lower-cased letters.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,11 @@ def family(language: str) -> str:
     return next((name for name, members in FAMILIES.items() if language in members), language)
 
 
+def rivals(languages: list[str]) -> list[tuple[int, int]]:
+    """Places of each two languages of one family."""
+    return [(a, b) for a, b in combinations(range(len(languages)), 2) if family(languages[a]) == family(languages[b])]
+
+
 def grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashed three-byte sequences, and where those of each document start and end."""
     raw, bounds = text_bytes(pc.utf8_lower(texts))
@@ -63,7 +69,7 @@ def grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 @dataclass
 class LanguageModel:
-    """Weights by bucket: a column for each family, then one for each language."""
+    """Weights by bucket: a column for each family, then one for each two ``rivals``."""
 
     families: list[str]
     languages: list[str]
@@ -79,9 +85,16 @@ class LanguageModel:
         margin, n = np.concatenate(margins), len(self.families)
         branch = margin[:, :n].argmax(axis=1)
         member = np.array([[family(x) == name for x in self.languages] for name in self.families])
-        inside = np.where(member[branch], margin[:, n:], -np.inf)
-        best = inside.argmax(axis=1)
-        score = _clearness(margin[:, :n]) * _clearness(inside)
+        shape = len(margin), len(self.languages)
+        votes, total, lead = np.zeros(shape), np.zeros(shape), np.full(shape, np.inf)
+        for (a, b), own in zip(rivals(self.languages), margin[:, n:].T):
+            for x, ahead, won in ((a, own, own >= 0), (b, -own, own < 0)):
+                votes[:, x] += won
+                total[:, x] += ahead
+                lead[:, x] = np.minimum(lead[:, x], 2 * ahead)
+        # Between equal numbers of votes the margins decide; they add less than half a vote.
+        best = np.where(member[branch], votes + total / (1 + 2 * np.abs(total)), -np.inf).argmax(axis=1)
+        score = _clearness(margin[:, :n]) * _logistic(lead[np.arange(len(best)), best])
         letters = pc.match_substring_regex(pc.fill_null(texts, ""), r"\p{L}").to_numpy(zero_copy_only=False)
         return [self.languages[b] if some else UNKNOWN for b, some in zip(best, letters)], np.where(letters, score, 0.0)
 
@@ -90,26 +103,31 @@ class LanguageModel:
 SCALE = 12.0
 
 
+def _logistic(lead: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(2 * lead, -50, 50)))
+
+
 def _clearness(margin: np.ndarray) -> np.ndarray:
     """Logistic function of the lead of the best column over the next."""
     if margin.shape[1] == 1:
         return np.ones(len(margin))
     top = np.partition(margin, -2, axis=1)
-    return 1 / (1 + np.exp(-np.minimum(2 * (top[:, -1] - top[:, -2]), 50)))
+    return _logistic(top[:, -1] - top[:, -2])
 
 
 def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: list[str], epochs: int = 5, seed: int = 7) -> LanguageModel:
     """Train all machines together by stochastic subgradient steps on the hinge loss.
 
-    Machines of a family's languages learn only from that family's documents.
+    The machine for two languages learns only from documents in one of them.
     """
     languages = sorted(set(labels))
     families = sorted(set(map(family, languages)))
+    pairs = rivals(languages)
     target = {
-        x: np.array([1 if family(x) == f else -1 for f in families] + [0 if family(x) != family(y) else 1 if x == y else -1 for y in languages])
-        for x in languages
+        x: np.array([1 if family(x) == f else -1 for f in families] + [(k == a) - (k == b) for a, b in pairs])
+        for k, x in enumerate(languages)
     }
-    weights, bias = np.zeros((BUCKETS, len(families) + len(languages))), np.zeros(len(families) + len(languages))
+    weights, bias = np.zeros((BUCKETS, len(families) + len(pairs))), np.zeros(len(families) + len(pairs))
     random, step = np.random.default_rng(seed), 0
     for _ in range(epochs):
         for i in random.permutation(len(rows)):
