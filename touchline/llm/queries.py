@@ -13,7 +13,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import byte_bpe, chat_template, language_id, near_copies, phrase_index, quality_model, quality_rules, repeated_passages, secret_scan, token_files
+from touchline.llm import (
+    byte_bpe,
+    chat_template,
+    language_id,
+    near_copies,
+    periodic_runs as runs,
+    phrase_index,
+    quality_model,
+    quality_rules,
+    repeated_passages,
+    resampling,
+    secret_scan,
+    shingle_join,
+    token_files,
+)
 from touchline.llm.samples import remainder
 from touchline.llm.store import save
 from touchline.sources.tables import load, scratch_root
@@ -126,3 +140,30 @@ def secrets(spark: SparkSession, tables: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, tables: str) -> DataFrame:
     """The class of near copies that each document belongs to, named by its least id."""
     return near_copies.near_copy_classes(load(spark, tables, "documents"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Stretches of each document that repeat the same words, and the text without the repetitions."""
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    found = runs.periodic_runs(docs).withColumn("top", F.get("runs", F.col("strongest")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("kept", 256).alias("collapsed_sha256"),
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, tables: str) -> DataFrame:
+    """A quarter of the documents, drawn by their likeness to the benchmark texts."""
+    found = resampling.resample(load(spark, tables, "documents"), load(spark, tables, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def linked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents connected by links between those that share most of their four-word shingles."""
+    return shingle_join.linked_components(load(spark, tables, "documents"))

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.store import SavedTable
-from touchline.llm.words import PRINTED, Words, run_hashes, slices
+from touchline.llm.words import PRINTED, Words, join_words, run_hashes, slices
 
 # Words in an anchor.  Longer anchors repeat by chance less often, shorter ones are fewer.
 ANCHOR_WORDS = 8
@@ -143,7 +143,7 @@ def _emit_factors(window: int):
                         keep[factor["start"] : factor["end"]] = False
                     found.append(factors)
                     removed.append(int((~keep).sum()))
-                    texts.append(_join(words, np.flatnonzero(keep) + words.first[d]))
+                    texts.append(join_words(words, np.flatnonzero(keep) + words.first[d]))
                 yield pa.record_batch(
                     [rows.column("doc_id"), words.counts, removed, pa.array(found, FACTOR_TYPE), pa.array(texts, pa.binary())],
                     names=["doc_id", "n_words", "n_removed", "factors", "kept"],
@@ -152,18 +152,6 @@ def _emit_factors(window: int):
     return run
 
 
-def _join(words: Words, at: np.ndarray) -> bytes:
-    """The words at these places, joined by one space."""
-    if not len(at):
-        return b""
-    # Words that follow each other are copied in one piece when one space parts them.
-    starts, ends = words.starts[at], words.ends[at]
-    glued = (starts[1:] - ends[:-1] == 1) & (words.raw[np.minimum(ends[:-1], len(words.raw) - 1)] == 32)
-    edges = np.flatnonzero(~glued)
-    firsts, lasts = np.append(starts[0], starts[edges + 1]), np.append(ends[edges], ends[-1])
-    return b" ".join(words.raw[a:b].tobytes() for a, b in zip(firsts.tolist(), lasts.tolist()))
-
-
 def factor_documents(docs: DataFrame, window: int = 20, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Find every repeated passage of ``docs`` and what is left without them.
 

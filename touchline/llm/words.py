@@ -137,3 +137,15 @@ def slices(
         part = bounds[row : end + 1]
         yield batch.slice(row, end - row), split_words(raw[part[0] : part[-1]], part - part[0], is_word, lower)
         row = end
+
+
+def join_words(words: Words, at: np.ndarray) -> bytes:
+    """The words at these places, joined by one space."""
+    if not len(at):
+        return b""
+    # Words that follow each other are copied in one piece when one space parts them.
+    starts, ends = words.starts[at], words.ends[at]
+    glued = (starts[1:] - ends[:-1] == 1) & (words.raw[np.minimum(ends[:-1], len(words.raw) - 1)] == 32)
+    edges = np.flatnonzero(~glued)
+    firsts, lasts = np.append(starts[0], starts[edges + 1]), np.append(ends[edges], ends[-1])
+    return b" ".join(words.raw[a:b].tobytes() for a, b in zip(firsts.tolist(), lasts.tolist()))
