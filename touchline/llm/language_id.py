@@ -77,7 +77,12 @@ class LanguageModel:
     bias: np.ndarray
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The language of each text and how clear the choice was, from 0 to 1."""
+        """The language of each text and how clear the choice was, from 0 to 1.
+
+        A model that has learnt no language knows none.
+        """
+        if not self.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
         margins = [np.zeros((0, len(self.bias)))]
         for keys, bounds in grams(texts):
             sums = [np.diff(np.append(0, np.cumsum(column[keys], dtype=np.float64))[bounds]) for column in self.weights.T]

@@ -9,7 +9,9 @@ for the encoding that their characters suggest:
 * serial correlation: does a character depend on the one before?
 
 A string must be compatible with randomness by the first and the last, and
-unlike written text by the first two.  How unlike is a p-value.  The limit for it
+unlike written text by the first two.  Letters of one case change no kind, so
+there the share of the letters that are common in writing takes the place of the
+runs.  How unlike is a p-value.  The limit for it
 controls the share of false finds among all finds of the corpus (after Benjamini
 and Hochberg), with weights by length, as long strings can be told apart better.
 """
@@ -37,12 +39,22 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 # differ in kind (small, capital, digit, other) this often at most.
 TEXT_MATCHES = 0.065
 TEXT_CHANGES = 0.2
+# The letters most common in writing, and their share of it.
+COMMON_LETTERS, TEXT_COMMON = "[etaoinsrhlETAOINSRHL]", 0.7
+
+#: Encodings by the characters that they use, the first that fits, and the number of these.
+ENCODINGS = (
+    ("[0-9a-f]+|[0-9A-F]+", 16), ("[a-z]+|[A-Z]+", 26), ("[A-Z2-7]+", 32), ("[a-z0-9]+|[A-Z0-9]+", 36), ("[A-Za-z]+", 52), ("[A-Za-z0-9]+", 62),
+)
 
 # Deviations (in standard deviations) that a random string hardly reaches.
 UNUSUAL = 3.3
 # Accepted share of false finds.
 FALSE_FINDS = 0.01
 
+# Characters from which on length adds no more weight.
+LONGEST_WEIGHED = 200
+
 _CHUNK = 256
 
 
@@ -87,7 +99,7 @@ def _evidence(value: Column, places: Column) -> Column:
     ``places`` are the characters' places in the alphabet, less their mean.
     """
     n = F.length(value).cast("double")
-    letters = F.when(value.rlike("^[0-9a-fA-F]+$"), 16).when(value.rlike("^[A-Z2-7]+$"), 32).otherwise(64).cast("double")
+    letters = F.coalesce(*[F.when(value.rlike(f"^({characters})$"), size) for characters, size in ENCODINGS], F.lit(64)).cast("double")
     squares = F.aggregate(
         F.array_distinct(F.split(value, "")),
         F.lit(0.0),
@@ -101,8 +113,10 @@ def _evidence(value: Column, places: Column) -> Column:
     unlike = (TEXT_MATCHES - (squares - n) / pairs) / F.sqrt(2 * TEXT_MATCHES * (1 - TEXT_MATCHES) / pairs)
     runs = F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+")) - 1
     lively = (runs - TEXT_CHANGES * (n - 1)) / F.sqrt(TEXT_CHANGES * (1 - TEXT_CHANGES) * (n - 1))
+    plain = (TEXT_COMMON * n - F.regexp_count(value, F.lit(COMMON_LETTERS))) / F.sqrt(TEXT_COMMON * (1 - TEXT_COMMON) * n)
+    second = F.when(letters == 26, plain).otherwise(lively)
     is_random = value.rlike("[A-Za-z]") & (uneven < UNUSUAL) & (F.abs(serial) < UNUSUAL)
-    return F.when(is_random, (unlike + lively) / F.sqrt(F.lit(2.0)))
+    return F.when(is_random, (unlike + second) / F.sqrt(F.lit(2.0)))
 
 
 def _surprise(deviations: Column) -> Column:
@@ -128,13 +142,16 @@ def random_strings(text: Column) -> Column:
 def learn_limit(docs: DataFrame, text: str = "text", false_finds: float = FALSE_FINDS) -> tuple[float, float]:
     """Mean length of the corpus's strings, and the surprise from which on one is a find.
 
+    Weights grow with a string's length up to ``LONGEST_WEIGHED`` characters, where
+    the tests are as good as certain.
+
     Counts the strings of all documents by their rounded surprise, so that a few
     hundred rows come to the driver.
     """
     strings = docs.select(F.explode(random_strings(F.col(text))).alias("s")).select((F.col("s.end") - F.col("s.start")).alias("n"), "s.surprise")
     by_length = strings.groupBy("n", F.round(F.coalesce("surprise", F.lit(0.0)), 1).alias("surprise")).count()
     # Lengths and surprises are rounded together, as the weights need the mean length first.
-    rows = by_length.groupBy(F.least("n", F.lit(200)).alias("n"), F.least("surprise", F.lit(60.0)).alias("surprise")).agg(F.sum("count").alias("count")).collect()
+    rows = by_length.groupBy(F.least("n", F.lit(LONGEST_WEIGHED)).alias("n"), F.least("surprise", F.lit(60.0)).alias("surprise")).agg(F.sum("count").alias("count")).collect()
     total = sum(r["count"] for r in rows)
     if not total:
         return 1.0, float("inf")
@@ -161,7 +178,7 @@ def secret_spans(text: Column, mean: float, limit: float) -> Column:
         lambda m: F.length(m.value) >= 12,
     )
     known = F.concat(_spans(assign, "assign"), _spans(_matches(text, ACCESS), "access"), _spans(_matches(text, HEX), "hex"))
-    finds = F.filter(random_strings(text), lambda s: s.surprise + F.log(F.least(s.end - s.start, F.lit(200)) / mean) >= limit)
+    finds = F.filter(random_strings(text), lambda s: s.surprise + F.log(F.least(s.end - s.start, F.lit(LONGEST_WEIGHED)) / mean) >= limit)
     new = F.filter(_spans(finds, "random"), lambda s: ~F.exists(known, lambda k: (k.start < s.end) & (k.end > s.start)))
     return F.sort_array(F.concat(known, new))
 

@@ -64,7 +64,7 @@ class WordEncoder(dict):
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         lowered = word.lower()
-        if parts := _WORD_AND_MARKS.fullmatch(word):
+        if (parts := _WORD_AND_MARKS.fullmatch(word)) and parts[1].lower().isalpha():
             ids = self[parts[1]] + self[parts[2]]
         elif lowered != word and "Σ" not in word:  # the capital sigma has two small forms
             ids = self[lowered]
