@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.near_copies import components, shingles
-from touchline.llm.store import save
+from touchline.llm.store import save, temporary
 from touchline.llm.words import PRINTED, Words, mix, slices
 
 SHINGLE = 4
@@ -274,17 +274,8 @@ def large_links(members: DataFrame, sets: DataFrame, boundary: int, common: np.n
     return links
 
 
-def linked_components(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Size of each document's shingle set, and the least doc_id that its links lead to.
-
-    Returns, for each row, doc_id, n_shingles and component_id.  Words are runs
-    of characters other than ASCII white space, with A-Z lower-cased; a document
-    of fewer than four words has all of them as its one shingle.  A null text, or
-    one without words, has an empty set and is its own component.  Rows with a
-    null doc_id have a null component.  Rows that share a doc_id are one
-    document that each of their texts links.  Other columns are not read.
-    """
-    docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
+def _components(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of each row."""
     summaries = save(docs.mapInArrow(_summarise, "doc_id long, n long, digest long, part int, counts binary"), "join-summaries")
     rarity = _commonness(summaries)
     rows = summaries.where("part IS NULL").select("doc_id", "n", "digest")
@@ -292,7 +283,7 @@ def linked_components(docs: DataFrame, key: str = "doc_id", text: str = "text")
     # Documents with equal sets are one node, named by the least of them.
     known = docs.where("doc_id IS NOT NULL")
     postings = known.mapInArrow(_postings(rarity), "element long, doc_id long, n long, digest long")
-    nodes = postings.groupBy("element", "digest", "n").agg(F.min("doc_id").alias("node"))
+    nodes = save(postings.groupBy("element", "digest").agg(F.min("doc_id").alias("node"), F.min("n").alias("n")), "join-postings")
     members = _with_length(nodes.select(F.lit(0).cast("long").alias("pivot"), "element", "node", "n", "digest", F.lit(True).alias("open")))
     wanted = members.select("node", "digest").distinct()
     # These ids grow with the corpus, so the join is a shuffle at every size.
@@ -310,3 +301,17 @@ def linked_components(docs: DataFrame, key: str = "doc_id", text: str = "text")
     return placed.join(root, "node", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "node")).alias("component_id")
     )
+
+
+def linked_components(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Size of each document's shingle set, and the least doc_id that its links lead to.
+
+    Returns, for each row, doc_id, n_shingles and component_id.  Words are runs
+    of characters other than ASCII white space, with A-Z lower-cased; a document
+    of fewer than four words has all of them as its one shingle.  A null text, or
+    one without words, has an empty set and is its own component.  Rows with a
+    null doc_id have a null component.  Rows that share a doc_id are one
+    document that each of their texts links.  Other columns are not read.
+    """
+    with temporary():
+        return save(_components(docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))), "linked-components", keep=True)

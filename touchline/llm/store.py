@@ -57,6 +57,24 @@ class SavedTable:
         path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def save(df: DataFrame, name: str) -> DataFrame:
+#: Tables to drop when each ``temporary`` block that is open ends, the innermost last.
+_open_blocks: list[list[SavedTable]] = []
+
+
+@contextmanager
+def temporary() -> Iterator[None]:
+    """Drop the tables that ``save`` writes inside this block when it ends, unless they are kept."""
+    _open_blocks.append([])
+    try:
+        yield
+    finally:
+        for table in _open_blocks.pop():
+            table.drop()
+
+
+def save(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` once and return a DataFrame that reads the saved table."""
-    return SavedTable(df, name).read()
+    table = SavedTable(df, name)
+    if _open_blocks and not keep:
+        _open_blocks[-1].append(table)
+    return table.read()
