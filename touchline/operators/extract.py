@@ -1,36 +1,24 @@
 """Candidate extraction from flat (primary-tier) search pages, JVM-side.
 
-A page is cut into its table-row records with one regex pass, and every
-field of a record comes from regex functions over that record, so the whole
-extraction stays in whole-stage code except entity decoding, which only
-sees the values that hold '&'.
+A page is cut into its table-row records once.  Each record is cut into its
+links, images and cells, and every field is picked from those.  Only records that
+hold '&' have character references to decode; the decoder sees NULL for all
+others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.text import (
-    WS_CLASS,
-    html_unescape,
-    html_unescape_array,
-    py_trim,
-    repair_money,
-    strip_tags,
-)
+from touchline.functions.text import WS_CLASS, html_unescape_array, py_trim, repair_money, strip_tags
 from touchline.schemas import PRIMARY
-from touchline.site import DEFAULT_SITE, SiteLayout, element, origin
+from touchline.site import DEFAULT_SITE, SiteLayout, attributes, elements, origin
 from touchline.sources.pages import good_pages
 
 # A record: '<tr ...>' up to the nearest '</tr>', any case, across lines.
 ROW_RE = r"(?is)<tr[^>]*>(.*?)</tr>"
 
-# Images: the last double-quoted title or alt of each tag.
-IMAGE_LABEL_RE = element("img", "(?:title|alt)", '([^"]+)', content=False)
-
 # Money text anywhere in a row: sign, digits with separators, scale letter.
 MONEY_RE = r"(?U)[€$£]" + WS_CLASS + r"*[\d.,]+" + WS_CLASS + r"*[mkMK]?"
 
@@ -52,95 +40,54 @@ def absolute_url(href: Column, site_origin: Column) -> Column:
     return F.when(href.startswith("/"), F.concat(site_origin, href)).otherwise(href)
 
 
-def _decoded(c: Column, decode: bool) -> Column:
-    return html_unescape(c) if decode else c
-
-
-def _text(c: Column, decode: bool) -> Column:
-    return py_trim(_decoded(strip_tags(c), decode))
-
-
-def link_fields(row_html: Column, site: SiteLayout = DEFAULT_SITE, decode: bool = True) -> tuple[Column, Column, Column]:
-    """``(has_link, name, url)`` of a record's first profile link."""
-    pattern = site.link(site.profile_path, group=True)
-    link = F.regexp_substr(row_html, F.lit(pattern))
-    href = F.regexp_extract(link, pattern, 1)
-    text = F.regexp_extract(link, pattern, 2)
-    url = absolute_url(py_trim(_decoded(href, decode)), F.col("origin"))
-    return link.isNotNull(), _text(text, decode), url
-
-
-def label_list(row_html: Column, decode: bool = True, site: SiteLayout = DEFAULT_SITE) -> Column:
-    """Club link texts in order, then one label per image; empty ones dropped."""
-    clubs = F.transform(F.regexp_extract_all(row_html, F.lit(site.link(site.club_path)), 1), strip_tags)
-    images = F.regexp_extract_all(row_html, F.lit(IMAGE_LABEL_RE), 1)
-    both = F.concat(clubs, images)
-    decoded = F.transform(html_unescape_array(both) if decode else both, py_trim)
-    return F.filter(decoded, lambda x: x != "")
-
-
-def value_text(row_html: Column, decode: bool = True, site: SiteLayout = DEFAULT_SITE) -> Column:
-    """Value cell text, else the first money text of the repaired whole row.
-
-    A record without a value cell extracts '' for it, the same as an empty
-    cell, and both fall back to the whole row.
-    """
-    cell_text = _text(F.regexp_extract(row_html, site.value_cell_re, 1), decode)
-    row_text = repair_money(_decoded(strip_tags(F.when(cell_text == "", row_html)), decode))
-    found = F.coalesce(py_trim(F.regexp_substr(row_text, F.lit(MONEY_RE))), F.lit(""))
-    return F.when(cell_text != "", cell_text).otherwise(found)
-
-
-def by_references(records: DataFrame, project: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
-    """Run ``project`` on records split by whether they hold '&'.
+def flat_candidates(records: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame:
+    """All candidate fields of the records that have a profile link.
 
-    Every field comes from the record's own text, so a record without '&'
-    has no character reference to decode and is handled entirely in the
-    JVM; only the others pass through the Python decoder.  (A Python UDF
-    inside a conditional would still see every row.)
+    * name and url: text and address of the first profile link
+    * labels: texts of the club links, then one label for each image, its last
+      filled title or alternative text; empty ones are dropped
+    * value_raw: text of the first value cell; without one, or if it is empty, the
+      first money text of the whole repaired record
     """
-    has_ref = F.col("row_html").contains("&")
-    return project(records.where(~has_ref), False).unionByName(project(records.where(has_ref), True))
+    row = F.col("row_html")
+    cut = records.where(row.contains("<")).select(
+        "request_key", "pos", "origin", row, elements(row, "a").alias("links"), elements(row, "img").alias("images"), elements(row, "td").alias("cells")
+    )
+    profile = F.get(F.filter("links", lambda link: site.leads_to(link, site.profile_path)), F.lit(0))
+    cell = F.get(F.filter("cells", site.is_value_cell), F.lit(0))
+    picked = cut.withColumn("profile", profile).where(F.col("profile").isNotNull()).withColumn("cell", F.coalesce(strip_tags(cell.content), F.lit("")))
+    clubs = F.transform(F.filter("links", lambda link: site.leads_to(link, site.club_path)), lambda link: strip_tags(link.content))
+    titles = F.transform("images", lambda image: F.try_element_at(F.filter(attributes(image.head, "title", "alt"), lambda v: v != ""), F.lit(-1)))
+    # A cell that holds a reference may turn out to be blank.
+    no_cell = (py_trim("cell") == "") | F.col("cell").contains("&")
+    href = F.get(F.filter(attributes(F.col("profile.head"), "href"), lambda v: v.contains(site.profile_path)), F.lit(0))
+    fixed = F.array(href, strip_tags(F.col("profile.content")), F.col("cell"), F.when(no_cell, strip_tags(row)).otherwise(""))
+    raw = picked.select("request_key", "pos", "origin", F.concat(fixed, clubs, F.filter(titles, lambda t: t.isNotNull())).alias("raw"))
+    read = raw.select("request_key", "pos", "origin", F.transform(html_unescape_array("raw"), py_trim).alias("texts"))
+
+    def text(i: int) -> Column:
+        return F.get("texts", F.lit(i))
+
+    money = F.coalesce(py_trim(F.regexp_substr(repair_money(F.get("texts", F.lit(3))), F.lit(MONEY_RE))), F.lit(""))
+    labels = F.filter(F.slice("texts", F.lit(5), F.size("texts")), lambda label: label != "")
+    return read.select(
+        "request_key",
+        F.lit(PRIMARY).alias("tier"),
+        "pos",
+        text(1).alias("name"),
+        absolute_url(text(0), F.col("origin")).alias("url"),
+        labels.alias("labels"),
+        F.when(text(2) != "", text(2)).otherwise(money).alias("value_raw"),
+    )
 
 
 def extract_links(records: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame:
-    def project(df: DataFrame, decode: bool) -> DataFrame:
-        has_link, name, url = link_fields(F.col("row_html"), site, decode)
-        return df.where(has_link).select("request_key", "pos", name.alias("name"), url.alias("url"))
-
-    return by_references(records, project)
+    return flat_candidates(records, site).select("request_key", "pos", "name", "url")
 
 
 def extract_labels(records: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame:
-    def project(df: DataFrame, decode: bool) -> DataFrame:
-        has_link, _, _ = link_fields(F.col("row_html"), site, decode=False)
-        return df.where(has_link).select("request_key", "pos", label_list(F.col("row_html"), decode, site).alias("labels"))
-
-    return by_references(records, project)
+    return flat_candidates(records, site).select("request_key", "pos", "labels")
 
 
 def extract_values(records: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame:
-    def project(df: DataFrame, decode: bool) -> DataFrame:
-        has_link, _, _ = link_fields(F.col("row_html"), site, decode=False)
-        return df.where(has_link).select("request_key", "pos", value_text(F.col("row_html"), decode, site).alias("value_raw"))
-
-    return by_references(records, project)
-
-
-def flat_candidates(records: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame:
-    """All candidate fields of primary records in one projection (no joins)."""
-
-    def project(df: DataFrame, decode: bool) -> DataFrame:
-        has_link, name, url = link_fields(F.col("row_html"), site, decode)
-        row = F.col("row_html")
-        return df.where(has_link).select(
-            "request_key",
-            F.lit(PRIMARY).alias("tier"),
-            "pos",
-            name.alias("name"),
-            url.alias("url"),
-            label_list(row, decode, site).alias("labels"),
-            value_text(row, decode, site).alias("value_raw"),
-        )
-
-    return by_references(records, project)
+    return flat_candidates(records, site).select("request_key", "pos", "value_raw")

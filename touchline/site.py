@@ -18,15 +18,38 @@ def _literal(text: str) -> str:
     return r"\Q" + text + r"\E"
 
 
-def element(tag: str, attribute: str, value: str, content: bool = True) -> str:
-    """Pattern of an element whose double-quoted attribute matches ``value``.
+def elements(html: Column, tag: str) -> Column:
+    """All elements of a kind, in order: structs of ``head``, what the tag itself
+    holds, and ``content``, what follows up to the end tag.
 
-    Tags and attributes match in any case, and across lines.  Groups of
-    ``value`` come first; the last group is the element's content, up to the
-    nearest end tag, unless ``content`` is false.
+    Tags match in any case.  An element without an end tag ends where the next
+    one of its kind begins.
     """
-    start = f'(?isU)<{tag}[^>]+{attribute}="{value}"[^>]*>'
-    return f"{start}(.*?)</{tag}>" if content else start
+    pieces = F.split(html, rf"(?i)<{tag}(?![a-z0-9])")
+    after = F.slice(pieces, F.lit(2), F.greatest(F.size(pieces) - 1, F.lit(0)))
+
+    def cut(piece: Column) -> Column:
+        head = F.substring_index(piece, ">", 1)
+        rest = F.substring(piece, F.length(head) + 2, F.length(piece))
+        return F.struct(head.alias("head"), F.get(F.split(rest, f"(?i)</{tag}>", 2), F.lit(0)).alias("content"))
+
+    return F.transform(after, cut)
+
+
+def attributes(head: Column, *names: str) -> Column:
+    """Double-quoted values of a tag's attributes with these names, in order."""
+    parts = F.split(head, '"')
+    # Every second part is a value, and the one before it ends with the attribute's name.
+    values = F.transform(parts, lambda part, i: F.when((i % 2 == 1) & (i < F.size(parts) - 1), F.struct(F.lower(F.get(parts, i - 1)).alias("before"), part.alias("value"))))
+    ends = [f"{name}=" for name in names]
+
+    def named(value: Column) -> Column:
+        found = value.before.endswith(ends[0])
+        for end in ends[1:]:
+            found = found | value.before.endswith(end)
+        return value.isNotNull() & found
+
+    return F.transform(F.filter(values, named), lambda value: value.value)
 
 
 def origin(url: Column) -> Column:
@@ -45,16 +68,21 @@ class SiteLayout:
     # flat page lists them.
     value_classes: tuple[str, str] = ("rechts", "hauptlink")
 
-    def link(self, path: str, group: bool = False) -> str:
-        """Pattern of links to a numbered page under ``path``; with ``group``, the address is group 1."""
-        address = r'[^"]*?' + _literal(path) + r'\d+[^"]*'
-        return element("a", "href", f"({address})" if group else address)
+    def leads_to(self, link: Column, path: str) -> Column:
+        """Whether an ``a`` element leads to a numbered page under ``path``."""
+        page = "(?i)" + _literal(path) + "[0-9]"
+        return link.head.rlike(page) & F.exists(attributes(link.head, "href"), lambda address: address.rlike(page))
 
-    @property
-    def value_cell_re(self) -> str:
-        """First cell whose class has both words, in order."""
-        words = "".join(r"\b" + _literal(c) + r'\b[^"]*' for c in self.value_classes)
-        return element("td", "class", '[^"]*' + words)
+    def is_value_cell(self, cell: Column) -> Column:
+        """Whether the class of a ``td`` element has both words, in order."""
+        first, second = self.value_classes
+
+        def both(value: Column) -> Column:
+            words = F.split(F.lower(value), r"\W+")
+            place = F.array_position(words, first)
+            return (place > 0) & F.exists(words, lambda word: (word == second) & (F.array_position(F.reverse(words), second) <= F.size(words) - place))
+
+        return cell.head.rlike("(?i)" + _literal(second)) & F.exists(attributes(cell.head, "class"), both)
 
     @property
     def profile_id_re(self) -> str:
