@@ -120,6 +120,10 @@ def _unescape_array_udf(s: pd.Series) -> pd.Series:
     )
 
 
+# Without this mark, a filter on a decoded field would be moved below the decoding and do it again.
+_unescape_array_udf = _unescape_array_udf.asNondeterministic()
+
+
 def html_unescape(c: Column | str) -> Column:
     """Decode HTML character references once, by the HTML5 rules.
 

@@ -78,12 +78,18 @@ def _winner_struct() -> Column:
 
 
 def best_per_tier(scored: DataFrame) -> DataFrame:
-    """``request_key, squad, p, f``: the primary and fallback winners (or NULL)."""
+    """``request_key, squad, p, f``: the primary and fallback winners (or NULL).
+
+    Grouping by one struct gives the aggregate a shuffle of its own, for one
+    winner a task and work key.  The join before it is then free to split a name
+    that many squads share over several tasks.
+    """
     w = _winner_struct()
-    return scored.groupBy("request_key", "squad").agg(
+    best = scored.groupBy(F.struct("request_key", "squad").alias("work")).agg(
         F.max(F.when(F.col("tier") == PRIMARY, w)).alias("p"),
         F.max(F.when(F.col("tier") == FALLBACK, w)).alias("f"),
     )
+    return best.select("work.request_key", "work.squad", "p", "f")
 
 
 def page_state(pages: DataFrame) -> DataFrame:

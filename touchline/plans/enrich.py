@@ -8,6 +8,7 @@ ledger versions and deciding which step comes next.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -127,6 +128,23 @@ def run_main_pass(
     return out
 
 
+def fingerprint(*inputs: DataFrame | str | int | _dt.datetime | Iterable[str] | None) -> str:
+    """A short name for the inputs of a run, so that saved parts of another run are never taken for its own.
+
+    Tables of fetches count by the ids, times and outcomes of their rows, in any
+    order; an id stands for the page it fetched.
+    """
+    digest = hashlib.sha256()
+    for value in inputs:
+        if isinstance(value, DataFrame):
+            row = F.xxhash64("snapshot_id", "request_key", "tier", "fetched_at", "error")
+            value = tuple(value.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)"))).first())
+        elif value is not None and not isinstance(value, (str, int, _dt.datetime)):
+            value = sorted(value)
+        digest.update(repr(value).encode() + b"\n")
+    return digest.hexdigest()[:16]
+
+
 def run_restartable_pass(
     store: LedgerStore,
     snapshots: DataFrame,
@@ -142,7 +160,8 @@ def run_restartable_pass(
     Rows and the pages they ask for are dealt to parts by request key and saved
     once, so a run reads and parses each page once, however many parts there
     are.  One merge at the end writes the new ledger version.  A restart with
-    the same inputs skips parts whose results are complete.  Results depend only
+    the same inputs skips parts whose results are complete; other pages, rows,
+    columns or times start anew, as does a pass over a newer version.  Results depend only
     on a row's player, squad and the pages, so the final ledger equals that of an
     uninterrupted pass.  ``stop_after`` ends the run after that many saved parts
     (a planned interruption) and returns the ledger as it was.
@@ -151,9 +170,8 @@ def run_restartable_pass(
     if latest is None:
         raise ValueError("the store holds no complete ledger version to start from")
     ledger = store.read(latest).select(*LEDGER_COLUMNS)
-    if store.tag(latest) == "done":
-        return ledger
-    folder = f"{store.root}/_pass-{latest}-{parts}"
+    columns = None if columns is None else list(columns)
+    folder = f"{store.root}/_pass-{latest}-{fingerprint(snapshots, start_row, columns, as_of, parts)}"
 
     def by_part(df: DataFrame, name: str) -> DataFrame:
         side = LedgerStore(store.spark, f"{folder}/{name}")
@@ -174,7 +192,7 @@ def run_restartable_pass(
         saved += 1
         if saved == stop_after:
             return ledger
-    version = store.write(overwrite(ledger, results.read_all(), columns).select(*LEDGER_COLUMNS), tag="done")
+    version = store.write(overwrite(ledger, results.read_all(), columns).select(*LEDGER_COLUMNS))
     return store.read(version).select(*LEDGER_COLUMNS)
 
 
@@ -186,13 +204,14 @@ def backfill(
     as_of: _dt.datetime = DEFAULT_AS_OF,
     save: Callable[[DataFrame, str], DataFrame] | None = None,
     site: SiteLayout = DEFAULT_SITE,
+    rows: DataFrame | None = None,
 ) -> DataFrame:
     """Repair pass: the new ledger plus a ``_changed`` flag per row.
 
-    Incomplete rows are looked up again; failed lookups and rows without a
-    result change nothing; the rest fill only their blank cells.
+    Incomplete rows (or the given ``rows``) are looked up again; failed lookups
+    and rows without a result change nothing; the rest fill only their blank cells.
     """
-    rows = backfill_rows(ledger, start_row, behind)
+    rows = backfill_rows(ledger, start_row, behind) if rows is None else rows
     work = rows.withColumn("request_key", py_trim(F.col("player")))
     results = resolve_rows(work, snapshots, as_of, site).results()
     if save is not None:
@@ -207,17 +226,93 @@ def run_backfill(
     behind: int = 5,
     as_of: _dt.datetime = DEFAULT_AS_OF,
     site: SiteLayout = DEFAULT_SITE,
+    rows: DataFrame | None = None,
 ) -> DataFrame:
     """Repair pass on the latest version; a new version only if a row changed."""
     current = store.read()
     if current is None:
         raise ValueError("no complete ledger version to repair")
-    new = backfill(current.select(*LEDGER_COLUMNS), snapshots, start_row, behind, as_of, store.side_table, site)
+    new = backfill(current.select(*LEDGER_COLUMNS), snapshots, start_row, behind, as_of, store.side_table, site, rows)
     if new.where(F.col("_changed")).limit(1).count() == 0:
         return current.select(*LEDGER_COLUMNS)
     return store.read(store.write(new.drop("_changed"))).select(*LEDGER_COLUMNS)
 
 
+@dataclass
+class FullRun:
+    """What a full run leaves: the ledger, counts by status and source, and how many rows each part touched."""
+
+    ledger: DataFrame
+    summary: DataFrame
+    retried: int
+    repaired: int
+
+
+def full_run(
+    store: LedgerStore,
+    first_crawl: DataFrame,
+    second_crawl: DataFrame,
+    start_row: int = 1,
+    columns: Iterable[str] | None = None,
+    as_of: _dt.datetime = DEFAULT_AS_OF,
+    export_path: str | None = None,
+    stop_after: str | None = None,
+    site: SiteLayout = DEFAULT_SITE,
+) -> FullRun | None:
+    """Main pass, retry and repair as one run that can stop anywhere and go on.
+
+    1. ``main``: pending rows are looked up in the first crawl.
+    2. ``retry``: rows without a page there are looked up in the second crawl, and
+       both sets of results are written over the ledger as a new version.
+    3. ``repair``: incomplete rows of that version are looked up in the second
+       crawl, and only their blank cells are filled; a new version follows if a
+       row changed.
+
+    Each part's results are saved once, in a folder named for the ledger version
+    that the run started from and the fingerprint of its inputs.  A restart with
+    the same inputs reads what is complete.  A new crawl has another fingerprint
+    and starts a new run.  ``stop_after`` ends the run after the named part and
+    returns None.
+    """
+    columns = None if columns is None else list(columns)
+    name = fingerprint(first_crawl, second_crawl, start_row, columns, as_of)
+    latest = store.latest()
+    if latest is None:
+        raise ValueError("the store holds no complete ledger version to start from")
+    # The version written after the retry carries the version and the run it came from.
+    tag = store.tag(latest) or ""
+    applied = tag.startswith(name)
+    start = int(tag.removeprefix(name + "from")) if applied else latest
+    parts = LedgerStore(store.spark, f"{store.root}/_run-{start}-{name}")
+
+    def part(number: int, make: Callable[[], DataFrame]) -> DataFrame:
+        if not parts.is_complete(number):
+            parts.write(make(), version=number)
+        return parts.read(number)
+
+    rows = pending_rows(store.read(start).select(*LEDGER_COLUMNS), start_row)
+    main = part(1, lambda: resolve_rows(rows, first_crawl, as_of, site).results())
+    if stop_after == "main":
+        return None
+    unanswered = rows.join(main.select("row_id"), "row_id", "left_anti")
+    retry = part(2, lambda: resolve_rows(unanswered, second_crawl, as_of, site).results())
+    results = main.unionByName(retry)
+    if not applied:
+        merged = overwrite(store.read(start).select(*LEDGER_COLUMNS), results, columns)
+        latest = store.write(merged.select(*LEDGER_COLUMNS), tag=f"{name}from{start}")
+    if stop_after == "retry":
+        return None
+
+    current = store.read(latest).select(*LEDGER_COLUMNS)
+    new = part(3, lambda: backfill(current, second_crawl, start_row, as_of=as_of, site=site))
+    repaired = new.where("_changed").count()
+    ledger = store.read(store.write(new.drop("_changed"))).select(*LEDGER_COLUMNS) if repaired else current
+    if export_path:
+        write_ledger_csv(ledger, export_path)
+    missing = rows.join(results.select("row_id"), "row_id", "left_anti")
+    return FullRun(ledger, run_summary(results, missing), retry.count(), repaired)
+
+
 def catalog_results(ledger: DataFrame, profiles: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """One result per pending ledger row from the best catalogue profile."""
     rows = pending_rows(ledger).select("row_id", "player", F.coalesce(F.col("squad"), F.lit("")).alias("squad"))

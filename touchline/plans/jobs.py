@@ -18,16 +18,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import clean, clubs, crawl, extract, ledger, nested
+from touchline.operators import carry, clean, clubs, crawl, duplicates, extract, history, ledger, nested, reports
 from touchline.operators.catalog import CatalogMatch, roster_rows
 from touchline.operators.match import DEFAULT_AS_OF, extract_candidates as both_tiers
 from touchline.plans import enrich as passes
 from touchline.schemas import LEDGER_COLUMNS
-from touchline.site import origin
 from touchline.sources import pages as page_source
 from touchline.sources.ledger_store import LedgerStore, type_ledger, write_ledger_csv
 from touchline.sources.roster import select_identity as bind_identity
-from touchline.sources.tables import load, number_records, scratch_root
+from touchline.sources.tables import load, materialize, number_records, scratch_root
 
 AS_OF = DEFAULT_AS_OF
 
@@ -54,6 +53,10 @@ def snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "search_snapshots")
 
 
+def later_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return load(spark, folder, "later_snapshots")
+
+
 def profiles(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "player_profiles")
 
@@ -149,11 +152,17 @@ def reconcile_candidates(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------- crawling
 
 
-def plan_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Search URLs for the pending rows, on the site that the ledger's links lead to."""
+def plan_requests(spark: SparkSession, folder: str, site_origin: str | None = None) -> DataFrame:
+    """Search URLs for the pending rows.
+
+    They are on the site ``site_origin`` (scheme and host), by default the one that
+    most of the ledger's links lead to; a ledger without links needs it given.
+    """
     table = typed_ledger(spark, folder)
-    known = table.agg(F.max(origin(F.col("url")))).first()[0]
-    return crawl.plan_requests(ledger.pending_rows(table), known or "")
+    site_origin = site_origin or crawl.usual_origin(table)
+    if site_origin is None:
+        raise ValueError("the ledger has no link yet, so site_origin must name the site")
+    return crawl.plan_requests(ledger.pending_rows(table), site_origin)
 
 
 def fetch_backlog(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,6 +313,53 @@ def enrich_from_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(version).select(*LEDGER_COLUMNS)
 
 
+def catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """The site's profiles with those that regional editors added."""
+    return duplicates.whole_catalogue(profiles(spark, folder), load(spark, folder, "regional_profiles"))
+
+
+def profile_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return duplicates.profile_duplicates(catalogue(spark, folder), load(spark, folder, "club_directory"))
+
+
+def merge_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return duplicates.merge_profiles(catalogue(spark, folder), profile_duplicates(spark, folder))
+
+
+# -------------------------------------------------------------------- reports
+
+
+def every_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored fetches of both crawls."""
+    return snapshots(spark, folder).unionByName(later_snapshots(spark, folder))
+
+
+def value_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.value_history(every_fetch(spark, folder))
+
+
+def club_value_history(spark: SparkSession, folder: str) -> DataFrame:
+    periods = materialize(value_history(spark, folder), "value-history")
+    return history.club_value_history(periods, profiles(spark, folder), load(spark, folder, "club_directory"))
+
+
+def player_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.player_totals(sheet(spark, folder), typed_ledger(spark, folder))
+
+
+def review_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.review_matches(resolution(spark, folder))
+
+
+def ledger_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells that a main pass over the stored ledger fills, changes or erases."""
+    return reports.ledger_changes(typed_ledger(spark, folder), enrich_roster(spark, folder))
+
+
+def fair_values(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.FairValues(sheet(spark, folder), typed_ledger(spark, folder)).rated()
+
+
 # --------------------------------------------------------------- whole passes
 
 
@@ -319,6 +375,38 @@ def enrich_roster(spark: SparkSession, folder: str) -> DataFrame:
     return out.ledger.select(*LEDGER_COLUMNS)
 
 
+def full_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Main pass over the first crawl, retry and repair with the second one.
+
+    The final ledger is exported as CSV, with the run's counts beside it.
+    """
+    root = run_folder(spark, "full_run")
+    store = LedgerStore(spark, f"{root}/ledger")
+    store.write(ledger.seed_ledger(bind_identity(sheet(spark, folder)), typed_ledger(spark, folder)))
+    out = passes.full_run(store, snapshots(spark, folder), later_snapshots(spark, folder), as_of=AS_OF, export_path=f"{root}/export")
+    counts = out.summary.withColumns({"retried": F.lit(out.retried), "repaired": F.lit(out.repaired)})
+    counts.write.parquet(f"{root}/summary")
+    return out.ledger
+
+
+def sync_roster(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the saved ledger up to date with the roster: look up new and changed rows only.
+
+    The new ledger is saved as a version after the old one and exported as CSV,
+    with counts of the rows looked up beside it.
+    """
+    root = run_folder(spark, "sync_roster")
+    store = LedgerStore(spark, f"{root}/ledger")
+    store.write(typed_ledger(spark, folder))
+    kept = carry.keep_known(sheet(spark, folder), store.read())
+    found = passes.resolve_rows(carry.rows_to_look_up(kept), snapshots(spark, folder), AS_OF)
+    results = store.side_table(found.results(), "results")
+    new = store.read(store.write(ledger.overwrite(kept.drop("known"), results).select(*LEDGER_COLUMNS)))
+    write_ledger_csv(new, f"{root}/export")
+    ledger.run_summary(results, found.unanswered()).write.parquet(f"{root}/summary")
+    return new
+
+
 def restart_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """A main pass in three parts, stopped after the first one's results are
     saved and then restarted; the restart reads only complete versions."""
@@ -329,15 +417,10 @@ def restart_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """Repair pass over the saved ledger.
-
-    Rows are chosen from the typed ledger, so a cell whose text is no amount or
-    time (such as 'n/a') counts as blank and is looked up again, while
-    ``backfill_rows`` reads the text and takes such a cell as filled.
-    """
+    """Repair pass over the saved ledger, of the rows that ``backfill_rows`` lists."""
     store = LedgerStore(spark, run_folder(spark, "backfill_ledger"))
     store.write(typed_ledger(spark, folder))
-    return passes.run_backfill(store, snapshots(spark, folder), as_of=AS_OF)
+    return passes.run_backfill(store, snapshots(spark, folder), as_of=AS_OF, rows=backfill_rows(spark, folder))
 
 
 def write_ledger(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,10 +74,11 @@ def empty_ledger(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
-def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_ledger_csv(spark: SparkSession, path: str, headers: dict[str, str] | None = None) -> DataFrame:
     """Load a saved ledger CSV into the typed ledger.
 
-    Headers are mapped by name; unknown headers pass through.  A file without
+    ``headers`` maps the file's headers to ledger columns, by default those of an
+    export; unknown headers pass through.  A file without
     a row_id column is keyed by record position.  An empty file gives an
     empty ledger.
     """
@@ -91,7 +92,7 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     )
     if not raw.columns:
         return empty_ledger(spark)
-    renamed = raw.select(*[F.col(f"`{h}`").alias(HEADER_TO_COLUMN.get(h, h)) for h in raw.columns])
+    renamed = raw.select(*[F.col(f"`{h}`").alias((HEADER_TO_COLUMN if headers is None else headers).get(h, h)) for h in raw.columns])
     if "row_id" not in renamed.columns:
         renamed = number_records(renamed, "row_id")
     for name in LEDGER_COLUMNS:

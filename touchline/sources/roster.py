@@ -85,5 +85,8 @@ def read_roster(spark: SparkSession, path: str) -> DataFrame:
     # Spark renames headers that differ only in case; the first record has them as written.
     written = _csv_reader(spark, infer=False, header=False).csv(path).first()
     names = [name or "" for name in written] if written else table.columns
-    numbered = number_records(table, "row_id")
-    return select_identity(numbered.toDF(*names, "row_id"))
+    number = "record"
+    while number in names:
+        number += "_"
+    numbered = number_records(table.toDF(*[f"c{i}" for i in range(len(names))]), number)
+    return select_identity(numbered.toDF(*names, number), key=number)

@@ -10,12 +10,14 @@ then ``result_id``, wins), so batch boundaries never change the outcome.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from touchline.operators.ledger import newest_per_row, typed_results
+from touchline.operators.ledger import chosen_columns, newest_per_row, typed_results
 from touchline.operators.match import extract_candidates
 from touchline.schemas import CANDIDATE_SCHEMA, EDITABLE_COLUMNS, LEDGER_COLUMNS
 from touchline.sources.ledger_store import LedgerStore
@@ -25,7 +27,7 @@ from touchline.sources.pages import read_pages
 APPLIED = ("_applied_received_at", "_applied_result_id")
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_batches(stream: DataFrame, handler, checkpoint: str) -> None:
     query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -42,10 +44,12 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
 # ---------------------------------------------------------------- ledger merge
 
 
-def merge_newest(state: DataFrame, batch: DataFrame) -> DataFrame:
+def merge_newest(state: DataFrame, batch: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Apply a batch of lookup results to a ledger state carrying, per row,
     the ``(received_at, result_id)`` of the result it last applied.  A result
-    applies only if it is newer; copies and older late arrivals change nothing."""
+    applies only if it is newer; copies and older late arrivals change nothing.
+    Only the given columns are overwritten, by default all six."""
+    mask = chosen_columns(columns)
     newest = typed_results(newest_per_row(batch)).select(
         "row_id",
         *[F.col(c).alias(f"_new_{c}") for c in EDITABLE_COLUMNS],
@@ -56,7 +60,7 @@ def merge_newest(state: DataFrame, batch: DataFrame) -> DataFrame:
     cur = F.struct(F.col("_applied_received_at"), F.col("_applied_result_id"))
     new = F.struct(F.col("_new_received_at"), F.col("_new_result_id"))
     wins = F.col("_new_result_id").isNotNull() & (F.col("_applied_result_id").isNull() | (new > cur))
-    cols = [F.when(wins, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in EDITABLE_COLUMNS else F.col(c) for c in LEDGER_COLUMNS]
+    cols = [F.when(wins, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in mask else F.col(c) for c in LEDGER_COLUMNS]
     return j.select(
         *cols,
         F.when(wins, F.col("_new_received_at")).otherwise(F.col("_applied_received_at")).alias("_applied_received_at"),
@@ -80,11 +84,13 @@ def merge_result_stream(
     store_root: str,
     checkpoint: str,
     max_files: int | None = None,
+    columns: Iterable[str] | None = None,
 ) -> DataFrame:
     """Merge streamed lookup results into the ledger; returns the final ledger.
 
     ``ledger`` is the starting state, used when the store is empty.  Each
-    batch writes one complete ledger version.
+    batch writes one complete ledger version.  ``columns`` are those that results
+    may overwrite, by default all six.
     """
     store = LedgerStore(spark, store_root)
     if store.latest() is None:
@@ -95,9 +101,9 @@ def merge_result_stream(
         if store.is_complete(version):
             return
         prior = max(v for v in store.versions() if v < version)
-        store.write(merge_newest(store.read(prior), batch), version=version)
+        store.write(merge_newest(store.read(prior), batch, columns), version=version)
 
-    _run(file_stream(spark, results_path, results_schema, max_files), handle, checkpoint)
+    run_batches(file_stream(spark, results_path, results_schema, max_files), handle, checkpoint)
     return store.read().select(*LEDGER_COLUMNS)
 
 
@@ -126,7 +132,7 @@ def summarize_result_stream(
         if not log.is_complete(batch_id + 1):
             log.write(batch.select("result_id", "row_id", "status", "source"), version=batch_id + 1)
 
-    _run(file_stream(spark, results_path, results_schema, max_files), handle, checkpoint)
+    run_batches(file_stream(spark, results_path, results_schema, max_files), handle, checkpoint)
     return running_summary(spark, log)
 
 
@@ -180,7 +186,7 @@ def stream_candidate_sets(
             version=version,
         )
 
-    _run(file_stream(spark, snapshots_path, snapshots_schema, max_files), handle, checkpoint)
+    run_batches(file_stream(spark, snapshots_path, snapshots_schema, max_files), handle, checkpoint)
     return newest_candidate_sets(spark, fetch_log, cand_log)
 
 
