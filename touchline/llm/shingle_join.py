@@ -211,10 +211,10 @@ def choose_boundary(members: DataFrame) -> int:
     return best
 
 
-def _with_length(lists: DataFrame) -> DataFrame:
+def _with_length(lists: DataFrame, keep: bool = False) -> DataFrame:
     """Members of all lists that can hold a new link, with the number of members."""
     of_list = lists.groupBy("pivot", "element").agg(F.count("*").alias("length"), F.max("open").alias("some_open")).where("length > 1 AND some_open")
-    return save(lists.join(of_list.drop("some_open"), ["pivot", "element"]), "join-lists")
+    return save(lists.join(of_list.drop("some_open"), ["pivot", "element"]), "join-lists", keep)
 
 
 def _close_sizes(one: Column, other: Column) -> Column:
@@ -274,30 +274,40 @@ def large_links(members: DataFrame, sets: DataFrame, boundary: int, common: np.n
     return links
 
 
+def _lists(known: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """The inverted lists of rare shingles that several sets share.
+
+    Documents with equal sets are one node, named by the least of them.
+    """
+    postings = known.mapInArrow(_postings(rarity), "element long, doc_id long, n long, digest long")
+    nodes = postings.groupBy("element", "digest").agg(F.min("doc_id").alias("node"), F.min("n").alias("n"))
+    with temporary(known.sparkSession):
+        nodes = save(nodes.select("element", "node", "n"), "join-postings")
+        return _with_length(nodes.select(F.lit(0).cast("long").alias("pivot"), "element", "node", "n", F.lit(True).alias("open")), keep=True)
+
+
 def _components(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each row."""
-    summaries = save(docs.mapInArrow(_summarise, "doc_id long, n long, digest long, part int, counts binary"), "join-summaries")
-    rarity = _commonness(summaries)
-    rows = summaries.where("part IS NULL").select("doc_id", "n", "digest")
-
-    # Documents with equal sets are one node, named by the least of them.
+    spark = docs.sparkSession
+    with temporary(spark):
+        summaries = save(docs.mapInArrow(_summarise, "doc_id long, n long, digest long, part int, counts binary"), "join-summaries")
+        rarity = _commonness(summaries)
+        rows = save(summaries.where("part IS NULL").select("doc_id", "n", "digest"), "join-sizes", keep=True)
     known = docs.where("doc_id IS NOT NULL")
-    postings = known.mapInArrow(_postings(rarity), "element long, doc_id long, n long, digest long")
-    nodes = save(postings.groupBy("element", "digest").agg(F.min("doc_id").alias("node"), F.min("n").alias("n")), "join-postings")
-    members = _with_length(nodes.select(F.lit(0).cast("long").alias("pivot"), "element", "node", "n", "digest", F.lit(True).alias("open")))
-    wanted = members.select("node", "digest").distinct()
-    # These ids grow with the corpus, so the join is a shuffle at every size.
-    texts = known.join(wanted.hint("merge"), known["doc_id"] == wanted["node"]).select("node", "digest", "text")
-    sets = save(texts.mapInArrow(_emit_sets, "node long, n long, elements array<long>"), "join-sets")
-    members = members.drop("digest")
-
-    boundary = choose_boundary(members)
-    links = small_links(sets.where(F.col("n") <= boundary)).union(large_links(members, sets, boundary, rarity))
-    firsts = rows.where("n > 0 AND doc_id IS NOT NULL").groupBy("digest", "n").agg(F.min("doc_id").alias("node"))
-    placed = save(rows.join(firsts, ["digest", "n"], "left").withColumn("node", F.coalesce("node", "doc_id")), "join-nodes")
+    firsts = save(rows.where("n > 0 AND doc_id IS NOT NULL").groupBy("digest", "n").agg(F.min("doc_id").alias("node")), "join-nodes")
+    with temporary(spark):
+        members = _lists(known, rarity)
+        wanted = members.select("node").distinct().join(firsts, "node").select("node", "digest")
+        # These ids grow with the corpus, so the join is a shuffle at every size.
+        texts = known.join(wanted.hint("merge"), known["doc_id"] == wanted["node"]).select("node", "digest", "text")
+        sets = save(texts.mapInArrow(_emit_sets, "node long, n long, elements array<long>"), "join-sets")
+        boundary = choose_boundary(members)
+        links = small_links(sets.where(F.col("n") <= boundary)).union(large_links(members, sets, boundary, rarity))
+        links = save(links, "join-links", keep=True)
+
+    placed = save(rows.join(firsts, ["digest", "n"], "left").withColumn("node", F.coalesce("node", "doc_id")), "join-placed")
     again = placed.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.collect_set("node").alias("nodes")).where("a < b")
-    links = links.union(again.select("a", F.explode("nodes").alias("b")))
-    root = components(links).toDF("node", "root")
+    root = components(links.union(again.select("a", F.explode("nodes").alias("b")))).toDF("node", "root")
     return placed.join(root, "node", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "node")).alias("component_id")
     )
@@ -313,5 +323,6 @@ def linked_components(docs: DataFrame, key: str = "doc_id", text: str = "text")
     null doc_id have a null component.  Rows that share a doc_id are one
     document that each of their texts links.  Other columns are not read.
     """
-    with temporary():
-        return save(_components(docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))), "linked-components", keep=True)
+    docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    with temporary(docs.sparkSession):
+        return save(_components(docs), "linked-components", keep=True)

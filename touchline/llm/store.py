@@ -62,11 +62,16 @@ _open_blocks: list[list[SavedTable]] = []
 
 
 @contextmanager
-def temporary() -> Iterator[None]:
-    """Drop the tables that ``save`` writes inside this block when it ends, unless they are kept."""
+def temporary(spark: SparkSession) -> Iterator[None]:
+    """Drop the tables that ``save`` writes inside this block when it ends.
+
+    A table that is kept stays until the block around this one ends, if there is
+    one.  Shuffle files of all queries in the block go as soon as each ends.
+    """
     _open_blocks.append([])
     try:
-        yield
+        with _settings(spark, _WRITE_SETTINGS):
+            yield
     finally:
         for table in _open_blocks.pop():
             table.drop()
@@ -75,6 +80,7 @@ def temporary() -> Iterator[None]:
 def save(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` once and return a DataFrame that reads the saved table."""
     table = SavedTable(df, name)
-    if _open_blocks and not keep:
-        _open_blocks[-1].append(table)
+    blocks = _open_blocks[:-1] if keep else _open_blocks
+    if blocks:
+        blocks[-1].append(table)
     return table.read()
