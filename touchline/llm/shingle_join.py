@@ -11,7 +11,9 @@ of 0.85 or more.  The join is size-aware and treats heavy and light parts apart:
 * The boundary between small and large is where listing subsets would cost more
   than the lists that sets of that size would scan.
 
-In a short inverted list all sets are compared.  In a long one, every set is
+In a short inverted list all sets are compared, by marks of a few bytes first: bits
+in which two marks differ are elements that only one set has, so marks that differ
+too much rule a link out.  In a long list, every set is
 compared with one pivot only.  If ``x`` isn't linked to the pivot ``p``, and ``y`` is
 no smaller than ``p``, then a link between ``x`` and ``y`` needs a shingle that ``p`` lacks:
 without one, ``x`` has no more in common with ``y`` than with ``p``.  So the sets that
@@ -40,8 +42,13 @@ SHINGLE = 4
 # Two sets link if 100 * common >= PERCENT * union.
 PERCENT = 85
 
-# Sets compared with each other in one list; a longer list has a pivot.
-SHORT = 8
+# Sets compared with each other in one list; a longer list has a pivot.  Comparing
+# marks costs far less than the new lists that follow a pivot, some thirty
+# elements a set, so that is where the two ways cost about the same.
+SHORT = 64
+# 64-bit numbers in a mark.  Each bit is the parity of the elements that fall on it.
+MARK = 4
+MARKS = [f"mark{i}" for i in range(MARK)]
 # Lists inside lists inside lists; what is left after so many pivots is compared whole.
 LEVELS = 5
 # Largest set that may list its subsets.
@@ -140,7 +147,11 @@ def _emit_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _, hashes, first = _sets(words)
             same = _digests(hashes, first).view(np.int64) == rows.column("digest").to_numpy()
             lists = pa.ListArray.from_arrays(first.astype(np.int32), hashes.view(np.int64))
-            yield pa.record_batch([rows.column("node"), np.diff(first), lists], names=["node", "n", "elements"]).filter(pa.array(same))
+            bit = np.repeat(np.arange(len(words)), np.diff(first)) * 64 * MARK + (hashes % np.uint64(64 * MARK)).astype(np.int64)
+            odd = np.bincount(bit, minlength=len(words) * 64 * MARK).reshape(len(words), -1) % 2
+            marks = np.packbits(odd.astype(np.uint8), axis=1).view(np.int64)
+            columns = [rows.column("node"), np.diff(first), lists, *(pa.array(np.ascontiguousarray(m)) for m in marks.T)]
+            yield pa.record_batch(columns, names=["node", "n", "elements", *MARKS]).filter(pa.array(same))
 
 
 def _flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,6 +181,9 @@ def _compare(common: np.ndarray):
 def _compared(pairs: DataFrame, sets: DataFrame, common: np.ndarray) -> DataFrame:
     """Pairs (a, b) with the sizes of their sets, their common elements and what ``a`` has outside ``b``."""
     pairs = save(pairs.select("a", "b").distinct(), "join-pairs")
+    # Few of all sets are in a pair, so the others are left out before the joins.
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = save(sets.select("node", "n", "elements").join(wanted, "node", "left_semi"), "join-pair-sets")
     both = pairs.join(sets.toDF("a", "n_a", "left"), "a").join(sets.toDF("b", "n_b", "right"), "b")
     found = both.select("a", "b", "n_a", "n_b", "left", "right").mapInArrow(
         _compare(common), "a long, b long, n_a long, n_b long, common long, outside array<long>"
@@ -221,10 +235,20 @@ def _close_sizes(one: Column, other: Column) -> Column:
     return 100 * F.least(one, other) >= PERCENT * F.greatest(one, other)
 
 
-def _all_pairs(members: DataFrame, boundary: int) -> DataFrame:
+def _close_marks(x: str, y: str, sizes: Column) -> Column:
+    """Whether the marks of ``x`` and ``y`` allow a link of sets with these sizes together."""
+    different = F.lit(0)
+    for mark in MARKS:
+        different = different + F.bit_count(F.col(f"{x}.{mark}").bitwiseXOR(F.col(f"{y}.{mark}")))
+    return (100 + PERCENT) * different <= (100 - PERCENT) * sizes
+
+
+def _all_pairs(members: DataFrame, marks: DataFrame, boundary: int) -> DataFrame:
     """Pairs (a, b) of each list that may link: not both small, nor both linked to the pivot already."""
+    members = save(members.join(marks, "node"), "join-marked")
     x, y = members.alias("x"), members.alias("y")
     may = (F.col("x.open") | F.col("y.open")) & (F.greatest("x.n", "y.n") > boundary) & _close_sizes(F.col("x.n"), F.col("y.n"))
+    may = may & _close_marks("x", "y", F.col("x.n") + F.col("y.n"))
     same = (F.col("x.pivot") == F.col("y.pivot")) & (F.col("x.element") == F.col("y.element")) & (F.col("x.node") < F.col("y.node"))
     return x.join(y, same & may).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
@@ -236,7 +260,7 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
     return members.join(top, ["pivot", "element"]).select(F.col("node").alias("a"), (-F.col("top.node")).alias("b")).where("a <> b")
 
 
-def _inside_pivot(met: DataFrame) -> DataFrame:
+def _inside_pivot(met: DataFrame, marks: DataFrame) -> DataFrame:
     """Pairs that may link through elements of their pivot alone.
 
     That takes enough elements in common with the pivot on both sides, so one
@@ -245,8 +269,10 @@ def _inside_pivot(met: DataFrame) -> DataFrame:
     """
     reach = F.floor((100 + PERCENT) * F.col("common") / PERCENT).cast("long") - F.col("n_a")
     rows = met.select("a", "b", "n_a", "n_b", "linked", reach.alias("reach")).where(100 * F.col("reach") >= PERCENT * F.col("n_a"))
+    rows = rows.join(marks.withColumnRenamed("node", "a"), "a")
     x, y = rows.where("NOT linked").alias("x"), rows.where("n_a < n_b").alias("y")
     fits = (F.col("y.n_a") <= F.col("x.reach")) & (F.col("x.n_a") <= F.col("y.reach")) & _close_sizes(F.col("x.n_a"), F.col("y.n_a"))
+    fits = fits & _close_marks("x", "y", F.col("x.n_a") + F.col("y.n_a"))
     pairs = x.join(y, (F.col("x.b") == F.col("y.b")) & fits & (F.col("x.a") != F.col("y.a")))
     return pairs.select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b"))
 
@@ -255,13 +281,13 @@ def large_links(members: DataFrame, sets: DataFrame, boundary: int, common: np.n
     """Links that connect sets above the boundary with each other and with smaller ones."""
     # Smaller sets can't link with a set above the boundary.
     members = members.where(100 * F.col("n") >= PERCENT * (boundary + 1))
-    links = None
+    marks, links = sets.select("node", *MARKS), None
     for level in range(LEVELS):
         short = members if level == LEVELS - 1 else members.where(F.col("length") <= SHORT)
         met = _compared(_pivot_pairs(members.where(F.col("length") > SHORT)), sets, common) if level < LEVELS - 1 else None
-        pairs = _all_pairs(short, boundary)
+        pairs = _all_pairs(short, marks, boundary)
         if met is not None:
-            pairs = pairs.union(_inside_pivot(met))
+            pairs = pairs.union(_inside_pivot(met, marks))
         found = _compared(pairs, sets, common).where("linked").select("a", "b")
         links = found if links is None else links.union(found)
         if met is None:
@@ -300,7 +326,7 @@ def _components(docs: DataFrame) -> DataFrame:
         wanted = members.select("node").distinct().join(firsts, "node").select("node", "digest")
         # These ids grow with the corpus, so the join is a shuffle at every size.
         texts = known.join(wanted.hint("merge"), known["doc_id"] == wanted["node"]).select("node", "digest", "text")
-        sets = save(texts.mapInArrow(_emit_sets, "node long, n long, elements array<long>"), "join-sets")
+        sets = save(texts.mapInArrow(_emit_sets, f"node long, n long, elements array<long>, {', '.join(f'{m} long' for m in MARKS)}"), "join-sets")
         boundary = choose_boundary(members)
         links = small_links(sets.where(F.col("n") <= boundary)).union(large_links(members, sets, boundary, rarity))
         links = save(links, "join-links", keep=True)
