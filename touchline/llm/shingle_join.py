@@ -181,10 +181,10 @@ def _compare(common: np.ndarray):
 def _compared(pairs: DataFrame, sets: DataFrame, common: np.ndarray) -> DataFrame:
     """Pairs (a, b) with the sizes of their sets, their common elements and what ``a`` has outside ``b``."""
     pairs = save(pairs.select("a", "b").distinct(), "join-pairs")
-    # Few of all sets are in a pair, so the others are left out before the joins.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = save(sets.select("node", "n", "elements").join(wanted, "node", "left_semi"), "join-pair-sets")
-    both = pairs.join(sets.toDF("a", "n_a", "left"), "a").join(sets.toDF("b", "n_b", "right"), "b")
+    # Few sets are a pivot.  Saved by themselves, Spark sees their size and can spare a shuffle of all pairs.
+    sets = sets.select("node", "n", "elements")
+    others = save(sets.join(pairs.select(F.col("b").alias("node")).distinct(), "node", "left_semi"), "join-pivot-sets")
+    both = pairs.join(sets.toDF("a", "n_a", "left"), "a").join(others.toDF("b", "n_b", "right"), "b")
     found = both.select("a", "b", "n_a", "n_b", "left", "right").mapInArrow(
         _compare(common), "a long, b long, n_a long, n_b long, common long, outside array<long>"
     )
@@ -323,9 +323,9 @@ def _components(docs: DataFrame) -> DataFrame:
     firsts = save(rows.where("n > 0 AND doc_id IS NOT NULL").groupBy("digest", "n").agg(F.min("doc_id").alias("node")), "join-nodes")
     with temporary(spark):
         members = _lists(known, rarity)
-        wanted = members.select("node").distinct().join(firsts, "node").select("node", "digest")
-        # These ids grow with the corpus, so the join is a shuffle at every size.
-        texts = known.join(wanted.hint("merge"), known["doc_id"] == wanted["node"]).select("node", "digest", "text")
+        # Saved, so that Spark knows their size and shuffles texts only if these ids are too many to broadcast.
+        wanted = save(members.select("node").distinct().join(firsts, "node").select("node", "digest"), "join-wanted")
+        texts = known.join(wanted, known["doc_id"] == wanted["node"]).select("node", "digest", "text")
         sets = save(texts.mapInArrow(_emit_sets, f"node long, n long, elements array<long>, {', '.join(f'{m} long' for m in MARKS)}"), "join-sets")
         boundary = choose_boundary(members)
         links = small_links(sets.where(F.col("n") <= boundary)).union(large_links(members, sets, boundary, rarity))
