@@ -181,14 +181,19 @@ def _compare(common: np.ndarray):
 def _compared(pairs: DataFrame, sets: DataFrame, common: np.ndarray) -> DataFrame:
     """Pairs (a, b) with the sizes of their sets, their common elements and what ``a`` has outside ``b``."""
     pairs = save(pairs.select("a", "b").distinct(), "join-pairs")
-    # Few sets are a pivot.  Saved by themselves, Spark sees their size and can spare a shuffle of all pairs.
-    sets = sets.select("node", "n", "elements")
-    others = save(sets.join(pairs.select(F.col("b").alias("node")).distinct(), "node", "left_semi"), "join-pivot-sets")
-    both = pairs.join(sets.toDF("a", "n_a", "left"), "a").join(others.toDF("b", "n_b", "right"), "b")
-    found = both.select("a", "b", "n_a", "n_b", "left", "right").mapInArrow(
-        _compare(common), "a long, b long, n_a long, n_b long, common long, outside array<long>"
-    )
-    return save(found, "join-compared").withColumn("linked", _linked(F.col("common"), F.col("n_a"), F.col("n_b")))
+    with temporary(pairs.sparkSession):
+        # Few of all sets are in a pair, and few are a pivot.  Saved by themselves, Spark
+        # sees their size and can spare shuffles.
+        mine, others = (
+            save(sets.select("node", "n", "elements").join(pairs.select(F.col(c).alias("node")).distinct(), "node", "left_semi"), f"join-sets-{c}")
+            for c in ("a", "b")
+        )
+        both = pairs.join(mine.toDF("a", "n_a", "left"), "a").join(others.toDF("b", "n_b", "right"), "b")
+        found = both.select("a", "b", "n_a", "n_b", "left", "right").mapInArrow(
+            _compare(common), "a long, b long, n_a long, n_b long, common long, outside array<long>"
+        )
+        found = save(found, "join-compared", keep=True)
+    return found.withColumn("linked", _linked(F.col("common"), F.col("n_a"), F.col("n_b")))
 
 
 def _emit_subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
