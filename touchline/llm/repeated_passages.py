@@ -1,19 +1,20 @@
-"""Removal of passages that repeat across a corpus, by relative Lempel-Ziv factors.
+"""Removal of passages that repeat across a corpus, by relative Lempel-Ziv parsing.
 
-Each document is factored against the rest of the corpus as its reference: a
-factor is a longest run of words whose windows all occur earlier, first in the
-same source document.  A window is ``window`` consecutive words, so a factor of
-``window`` words or more is a repeated passage.  Where one factor ends and the
-next begins, the windows that lie across the boundary are looked up like all
-others, so no repeated window is missed.
+The reference is made of the first occurrence of each window, a window being
+``window`` consecutive words.  So each window has exactly one place in it.  Every
+document is parsed greedily against the reference: a factor starts at a window
+that occurs earlier, and goes on as long as document and reference agree word for
+word.  It ends where the next window is new or stands elsewhere in the reference;
+there the next factor begins.  Windows across such a boundary are looked up like
+all others, so no repeated window is missed, and each factor of ``window`` words or
+more is a copy of the words at its source.
 
 The reference is indexed in two steps, to keep the shuffles small:
 
 1. Each document is sampled at anchors: short word runs chosen by their content
    alone, at least one in every window.  Windows without an anchor that also
    occurs elsewhere cannot repeat, and go no further.
-2. The hashes of the remaining windows are joined with each window's earliest
-   document.
+2. The hashes of the remaining windows are joined with each window's first place.
 
 Words are runs of characters other than ASCII white space, compared unchanged,
 by 64-bit hashes.
@@ -35,8 +36,9 @@ from touchline.llm.words import PRINTED, Words, join_words, run_hashes, slices
 # Words in an anchor.  Longer anchors repeat by chance less often, shorter ones are fewer.
 ANCHOR_WORDS = 8
 
-FACTORS = "array<struct<start: long, end: long, source: long>>"
-FACTOR_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("source", pa.int64())]))
+FACTOR_FIELDS = ("start", "end", "source", "source_start")
+FACTORS = f"array<struct<{', '.join(f'{name}: long' for name in FACTOR_FIELDS)}>>"
+FACTOR_TYPE = pa.list_(pa.struct([(name, pa.int64()) for name in FACTOR_FIELDS]))
 
 
 def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,39 +88,41 @@ def _emit_windows(window: int):
                 for d in range(len(words)):
                     low, high = np.searchsorted(doc, [d, d + 1])
                     known = shared[d].values.to_numpy(zero_copy_only=False)
-                    mine = np.unique(_signed(hashes[low:high])[np.isin(_signed(anchors[low:high]), known)])
+                    places = np.flatnonzero(np.isin(_signed(anchors[low:high]), known))
+                    mine, first = np.unique(_signed(hashes[low:high])[places], return_index=True)
                     ids = pa.array(np.full(len(mine), rows.column("doc_id")[d].as_py()), pa.int64())
-                    yield pa.record_batch({"window": pa.array(mine), "doc_id": ids})
+                    yield pa.record_batch({"window": pa.array(mine), "doc_id": ids, "place": pa.array(places[first], pa.int32())})
 
     return run
 
 
-def _factor(hashes: np.ndarray, repeated: np.ndarray, sources: np.ndarray, doc_id: int | None, window: int):
-    """Factors of one document: first word, end and source document of each.
+def _factor(hashes: np.ndarray, known: tuple[np.ndarray, np.ndarray, np.ndarray], doc_id: int | None) -> Iterator[tuple]:
+    """Factors of one document: first and last window, source document and first window there.
 
-    ``repeated`` are the ascending hashes of its windows that an earlier
-    document holds, ``sources`` those documents.
+    ``known`` has the ascending hashes of its windows that an earlier document
+    holds, and the document and place where each of them is first.
     """
-    source = np.full(len(hashes), -1)
-    hit = np.zeros(len(hashes), dtype=bool)
+    repeated, documents, places = known
+    here = np.arange(len(hashes))
+    # Windows that start earlier in the same document.
+    _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+    place = first[which]
+    own, source = place < here, np.zeros(len(hashes), dtype=np.int64)
     if len(repeated):
         near = np.minimum(np.searchsorted(repeated, hashes), len(repeated) - 1)
         hit = repeated[near] == hashes
-        source[hit] = sources[near[hit]]
-    # Windows that start earlier in the same document.
-    again = np.ones(len(hashes), dtype=bool)
-    again[np.unique(hashes, return_index=True)[1]] = False
-    own = again & ~hit
-    hit |= again
-    starts = np.flatnonzero(hit)
+        source[hit], place[hit], own[hit] = documents[near[hit]], places[near[hit]], False
+        starts = np.flatnonzero(hit | own)
+    else:
+        starts = np.flatnonzero(own)
     if not len(starts):
-        return []
-    breaks = np.flatnonzero((np.diff(starts) > 1) | (np.diff(source[starts]) != 0) | (np.diff(own[starts].astype(int)) != 0)) + 1
-    edges = [0, *breaks.tolist(), len(starts)]
-    return [
-        {"start": int(starts[a]), "end": int(starts[b - 1]) + window, "source": doc_id if own[starts[a]] else int(source[starts[a]])}
-        for a, b in zip(edges, edges[1:])
-    ]
+        return
+    # Along a factor, document and source advance together.
+    same = (np.diff(starts) == 1) & (np.diff(place[starts]) == 1) & (np.diff(source[starts]) == 0) & (own[starts][1:] == own[starts][:-1])
+    edges = [0, *(np.flatnonzero(~same) + 1).tolist(), len(starts)]
+    for a, b in zip(edges, edges[1:]):
+        at = starts[a]
+        yield int(at), int(starts[b - 1]), doc_id if own[at] else int(source[at]), int(place[at])
 
 
 def _emit_factors(window: int):
@@ -131,13 +135,12 @@ def _emit_factors(window: int):
                 found, removed, texts = [], [], []
                 for d in range(len(words)):
                     own = _signed(hashes[bounds[d] : bounds[d + 1]])
-                    repeated = sources = np.zeros(0, dtype=np.int64)
+                    first = (np.zeros(0, dtype=np.int64),) * 3
                     if known[d].is_valid:
-                        pairs = known[d].values
-                        repeated, sources = (pc.struct_field(pairs, k).to_numpy(zero_copy_only=False) for k in (0, 1))
-                        order = np.argsort(repeated)
-                        repeated, sources = repeated[order], sources[order]
-                    factors = _factor(own, repeated, sources, ids[d], window)
+                        first = [pc.struct_field(known[d].values, k).to_numpy(zero_copy_only=False) for k in range(3)]
+                        order = np.argsort(first[0])
+                        first = tuple(column[order] for column in first)
+                    factors = [dict(zip(FACTOR_FIELDS, (a, b + window, source, at))) for a, b, source, at in _factor(own, first, ids[d])]
                     keep = np.ones(words.counts[d], dtype=bool)
                     for factor in factors:
                         keep[factor["start"] : factor["end"]] = False
@@ -156,7 +159,7 @@ def factor_documents(docs: DataFrame, window: int = 20, key: str = "doc_id", tex
     """Find every repeated passage of ``docs`` and what is left without them.
 
     Returns, for each row, doc_id, n_words, n_removed, ``factors`` (word ranges that occur
-    earlier, with the earliest source document) and ``kept`` (the other words,
+    earlier, with the document and word where they are first) and ``kept`` (the other words,
     joined by one space, as UTF-8).  "Earlier" is a smaller ``doc_id``, or the
     same row further up.  A null text has no words.  Rows with equal ids do not
     count as sources of each other, and rows with a null id are only compared
@@ -171,12 +174,12 @@ def factor_documents(docs: DataFrame, window: int = 20, key: str = "doc_id", tex
     of_doc = SavedTable(shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), "shared-anchors")
     anchors.drop()
 
-    windows = known.join(of_doc.read(), "doc_id").mapInArrow(_emit_windows(window), "window long, doc_id long")
+    windows = known.join(of_doc.read(), "doc_id").mapInArrow(_emit_windows(window), "window long, doc_id long, place int")
     windows = SavedTable(windows, "windows")
     of_doc.drop()
-    firsts = windows.read().groupBy("window").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
-    later = windows.read().join(firsts.where("source < last"), "window").where("source < doc_id")
-    repeated = SavedTable(later.groupBy("doc_id").agg(F.collect_list(F.struct("window", "source")).alias("known")), "repeated")
+    firsts = windows.read().groupBy("window").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
+    later = windows.read().join(firsts.where("first.doc_id < last"), "window").where("first.doc_id < doc_id")
+    repeated = SavedTable(later.groupBy("doc_id").agg(F.collect_list(F.struct("window", "first.doc_id", "first.place")).alias("known")), "repeated")
     windows.drop()
     joined = rows.join(repeated.read(), "doc_id", "left").select("doc_id", "text", "known")
     return joined.mapInArrow(_emit_factors(window), f"doc_id long, n_words long, n_removed long, factors {FACTORS}, kept binary")
