@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -51,6 +52,9 @@ MARK = 4
 MARKS = [f"mark{i}" for i in range(MARK)]
 # Lists inside lists inside lists; what is left after so many pivots is compared whole.
 LEVELS = 5
+# Many pairs are compared in up to so many parts, one after the other, since the sets
+# of all pairs at once would fill several times the disk that the texts take.
+PARTS, PART_PAIRS = 4, 5000
 # Largest set that may list its subsets.
 MOST_SMALL = 20
 
@@ -178,9 +182,7 @@ def _compare(common: np.ndarray):
     return run
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, common: np.ndarray) -> DataFrame:
-    """Pairs (a, b) with the sizes of their sets, their common elements and what ``a`` has outside ``b``."""
-    pairs = save(pairs.select("a", "b").distinct(), "join-pairs")
+def _compared_part(pairs: DataFrame, sets: DataFrame, common: np.ndarray) -> DataFrame:
     with temporary(pairs.sparkSession):
         # Few of all sets are in a pair, and few are a pivot.  Saved by themselves, Spark
         # sees their size and can spare shuffles.
@@ -192,7 +194,15 @@ def _compared(pairs: DataFrame, sets: DataFrame, common: np.ndarray) -> DataFram
         found = both.select("a", "b", "n_a", "n_b", "left", "right").mapInArrow(
             _compare(common), "a long, b long, n_a long, n_b long, common long, outside array<long>"
         )
-        found = save(found, "join-compared", keep=True)
+        return save(found, "join-compared", keep=True)
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, common: np.ndarray) -> DataFrame:
+    """Pairs (a, b) with the sizes of their sets, their common elements and what ``a`` has outside ``b``."""
+    pairs = save(pairs.select("a", "b").distinct(), "join-pairs")
+    parts = min(PARTS, 1 + pairs.count() // PART_PAIRS)
+    part = F.pmod(F.xxhash64("a"), F.lit(parts))
+    found = reduce(DataFrame.union, [_compared_part(pairs.where(part == i), sets, common) for i in range(parts)])
     return found.withColumn("linked", _linked(F.col("common"), F.col("n_a"), F.col("n_b")))
 
 
