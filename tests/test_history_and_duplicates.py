@@ -50,6 +50,21 @@ def test_value_history(fetches):
     assert history.value_history(fetches.limit(0)).count() == 0
 
 
+def test_value_history_of_busy_days(spark):
+    dice = random.Random(5)
+    seen = [(day(n // 9, n % 9), dice.choice((1, 2))) for n in range(60) if n % 7]
+    rows = [fetch(n, at, (7, f"€{value}m")) for n, (at, value) in enumerate(seen)]
+    found = history.value_history(spark.createDataFrame(rows, FETCHES)).select(F.unix_seconds("valid_from"), "value").collect()
+    changes = [new for old, new in zip([(None, None), *seen], seen) if old[1] != new[1]]
+    assert sorted(map(tuple, found)) == [(int(at.timestamp()), value * 1_000_000) for at, value in changes]
+
+
+def test_value_history_parses_each_page_once_and_in_many_tasks(fetches):
+    plan = history.value_history(fetches)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("+- MapIn") == 1 and plan.count("posexplode(regexp_extract_all") == 1
+    assert history.seen_values(fetches.coalesce(1))._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(snapshot_id") == 2
+
+
 def test_club_value_history(spark, fetches):
     clubs = spark.createDataFrame([(2, "Club É", None, "", "", ["The E"], None), (1, "Other", "O", "", "", None, 1900)], CLUBS)
     profiles = spark.createDataFrame(
