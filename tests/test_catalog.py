@@ -23,6 +23,12 @@ def test_match_key_pairs_count_what_catalog_pairs_lists(spark, scratch):
     assert sum(rows * profiles for _, rows, profiles in got.values()) == jobs.catalog_pairs(spark, folder).count()
 
 
+def test_catalog_joins_collect_no_keys_on_the_driver(spark, scratch):
+    folder = small.write(scratch)
+    for job in (jobs.match_key_pairs,):
+        assert "BroadcastExchange" not in job(spark, folder)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_match_catalog(spark, scratch):
     folder = small.write(scratch)
     got = {r["row_id"]: (r["profile_id"], r["total"], r["matched_club"], r["url"], r["value"]) for r in jobs.match_catalog(spark, folder).collect()}
