@@ -25,7 +25,7 @@ def test_match_key_pairs_count_what_catalog_pairs_lists(spark, scratch):
 
 def test_catalog_joins_collect_no_keys_on_the_driver(spark, scratch):
     folder = small.write(scratch)
-    for job in (jobs.match_key_pairs, jobs.match_catalog):
+    for job in (jobs.catalog_pairs, jobs.match_key_pairs, jobs.match_catalog):
         assert "BroadcastExchange" not in job(spark, folder)._jdf.queryExecution().executedPlan().toString()
 
 
