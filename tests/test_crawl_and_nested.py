@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from touchline.operators.nested import candidates_of_page
+from touchline.operators.nested import PAGES_AT_ONCE, _batch_extractor, candidates_of_page
 from touchline.plans import jobs
+from touchline.site import DEFAULT_SITE
 
 # A made-up rendered result page: each result row nests a card table.
 PAGE = """
@@ -35,6 +37,13 @@ def test_nested_rows_labels_and_values():
     ]
 
 
+def test_rendered_pages_are_read_a_few_at_a_time():
+    pages = pa.RecordBatch.from_pylist([{"request_key": str(n), "url": "https://example.org/", "html": PAGE} for n in range(2 * PAGES_AT_ONCE + 1)])
+    parts = list(_batch_extractor(DEFAULT_SITE)([pages]))
+    each = len(candidates_of_page("https://example.org/", PAGE))
+    assert [part.num_rows for part in parts] == [each * PAGES_AT_ONCE, each * PAGES_AT_ONCE, each]
+
+
 def test_fetch_backlog(spark, odd):
     snaps = pd.read_parquet(f"{odd}/search_snapshots.parquet")
     latest = snaps.sort_values(["fetched_at", "snapshot_id"]).drop_duplicates(["request_key", "tier"], keep="last")
