@@ -7,6 +7,7 @@ import pandas as pd
 import small_tables as small
 from touchline.functions.text import norm_key
 from touchline.plans import jobs
+from touchline.plans.enrich import catalog_results
 
 
 def test_catalog_pairs(spark, scratch):
@@ -29,6 +30,12 @@ def test_catalog_joins_collect_no_keys_on_the_driver(spark, scratch):
         assert "BroadcastExchange" not in job(spark, folder)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_catalog_results_collect_no_keys_on_the_driver(spark, scratch):
+    folder = small.write(scratch)
+    results = catalog_results(jobs.typed_ledger(spark, folder), jobs.profiles(spark, folder))
+    assert "BroadcastExchange" not in results._jdf.queryExecution().executedPlan().toString()
+
+
 def test_match_catalog(spark, scratch):
     folder = small.write(scratch)
     got = {r["row_id"]: (r["profile_id"], r["total"], r["matched_club"], r["url"], r["value"]) for r in jobs.match_catalog(spark, folder).collect()}
