@@ -141,6 +141,22 @@ def test_latest_results(spark, odd):
         assert r["late"] == ((n["received_at"] - n["emitted_at"]) > pd.Timedelta(hours=1))
 
 
+def test_clean_rows_are_found_from_the_saved_quarantine(spark, scratch):
+    from touchline.operators.ledger import split_valid
+    from touchline.schemas import LEDGER_COLUMNS
+
+    def save(table, name):
+        table.write.parquet(f"{scratch}/{name}")
+        return spark.read.parquet(f"{scratch}/{name}")
+
+    cells = ("a", "b", "", "", "€5m", "5000000", "2025-01-01 00:00:00")
+    text = spark.createDataFrame([(1, *cells, "ok"), (2, *cells, "bad")], "row_id long, " + ", ".join(f"{c} string" for c in LEDGER_COLUMNS[1:]))
+    clean, bad = split_valid(text, text.select("row_id"), save)
+    assert [r["row_id"] for r in clean.collect()] == [1]
+    assert [tuple(r) for r in bad.collect()] == [(2, ["status"])]
+    assert any("quarantine" in file for file in clean.inputFiles())
+
+
 def test_validate_ledger_and_coverage(spark, odd):
     led = pd.read_parquet(f"{odd}/value_ledger.parquet")
     sheet_ids = set(pd.read_parquet(f"{odd}/squad_sheet.parquet")["row_id"])
