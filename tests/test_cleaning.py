@@ -75,6 +75,18 @@ def test_entity_decoding_is_single_pass(spark):
     assert df.select(markup_to_text("html")).first()[0] == html.unescape("A&amp;lt;B &copy;&middot;&#233;&#x41;")
 
 
+def test_lists_that_need_no_decoding_reach_python_empty(spark, monkeypatch):
+    from touchline.functions import text
+
+    def decode(lists: pd.Series) -> pd.Series:
+        assert lists.notna().all()
+        return lists.map(lambda values: [html.unescape(v) for v in values])
+
+    monkeypatch.setattr(text, "_unescape_array_udf", F.pandas_udf(decode, "array<string>"))
+    df = spark.createDataFrame([(["a"],), (["b", "&lt;"],), (None,)], "texts array<string>").coalesce(1)
+    assert [r[0] for r in df.select(text.html_unescape_array("texts")).collect()] == [["a"], ["b", "<"], None]
+
+
 def test_plan_requests_form_encodes_keys(spark, odd):
     got = jobs.plan_requests(spark, odd).toPandas()
     pending = jobs.pending_rows(spark, odd).toPandas()
@@ -91,12 +103,34 @@ def test_plan_requests_form_encodes_keys(spark, odd):
     assert plan_requests(special, small.SITE).first()["url"].endswith(urllib.parse.quote_plus("a~b*c d/é"))
 
 
+def test_elements_and_their_contents(spark):
+    from touchline.site import DEFAULT_SITE, content, elements
+
+    row = '<td class="rechts Hauptlink x">1<b>2</b></TD>3<TD class="hauptlink rechts">4\n5<td class=rechts'
+    df = spark.createDataFrame([(row,)], "row string").select(elements(F.col("row"), "td").alias("cells"))
+    found = df.select(
+        F.transform("cells", lambda cell: content(cell, "td")), F.transform("cells", DEFAULT_SITE.is_value_cell)
+    ).first()
+    assert found[0] == ["1<b>2</b>", "4\n5", ""]
+    assert found[1] == [True, False, False]
+
+
 def test_latest_pages_are_cut_into_records(spark, scratch):
     small.write(scratch)
     rows = [(r["request_key"], r["pos"]) for r in jobs.split_rows(spark, scratch).collect()]
     assert sorted(rows) == [("Ana Lima", 0), ("Ana Lima", 1), ("Ana Lima", 2), ("Bo Nilsen", 0), ("Cy Young", 0), ("Ed Fox", 0), ("Flo Tie", 0), ("Flo Tie", 1)]
 
 
+def test_pages_are_parsed_in_all_tasks(spark, scratch):
+    from touchline.operators.extract import flat_candidates, split_rows
+    from touchline.operators.nested import nested_candidates
+
+    pages = jobs.pages(spark, small.write(scratch))
+    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert flat_candidates(split_rows(pages)).rdd.getNumPartitions() == count
+    assert nested_candidates(pages).rdd.getNumPartitions() == count
+
+
 def test_extract_candidates_unions_tiers(spark, odd):
     cands = jobs.extract_candidates(spark, odd)
     keys = cands.select("request_key", "tier", "pos")
