@@ -167,6 +167,23 @@ def test_arriving_pages_answer_their_rows(spark, scratch, two_crawls):
     assert cells(found) == cells(L.overwrite(start, passes.resolve_rows(rows, first.unionByName(second)).results()))
 
 
+def test_a_batch_looks_up_pages_of_its_own_names_alone(spark, scratch, two_crawls, monkeypatch):
+    start, first, second = two_crawls
+    seen = []
+
+    class Watched(live.Resolution):
+        def __init__(self, rows, pages, *more):
+            seen.append((pages.inputFiles(), {r[0] for r in pages.select("request_key").collect()}))
+            super().__init__(rows, pages, *more)
+
+    monkeypatch.setattr(live, "Resolution", Watched)
+    drop(second.where("request_key = 'Ana Lima'").coalesce(1), f"{scratch}/in")
+    live.live_enrichment(spark, f"{scratch}/in", second.schema, first, start, f"{scratch}/live", f"{scratch}/cp")
+    [(files, names)] = seen
+    assert names == {"Ana Lima"}
+    assert files and all("/_side/pages" in file for file in files)
+
+
 def test_the_result_stream_respects_its_column_mask(spark):
     state = streams.start_state(ledger(spark, (1, "A", "", "u1", 5, AT)))
     batch = spark.createDataFrame(

@@ -90,6 +90,18 @@ def refresh_values(
     return store.read().select(*LEDGER_COLUMNS)
 
 
+def newest_fetches(fetches: DataFrame, names: DataFrame) -> DataFrame:
+    """Each tier's newest fetch of the given request keys, with some others at most.
+
+    The newest ones are found without their pages, and then picked where they are
+    stored by a hash.  So no page of another name is shuffled.  The hashes are
+    broadcast; there is one for each name and tier of a batch.
+    """
+    mark = F.xxhash64("request_key", "tier", "fetched_at", "snapshot_id").alias("mark")
+    newest = read_pages(fetches.join(names, "request_key", "left_semi")).select(mark)
+    return fetches.select("*", mark).join(F.broadcast(newest), "mark", "left_semi").drop("mark")
+
+
 def live_enrichment(
     spark: SparkSession,
     snapshots_path: str,
@@ -107,6 +119,7 @@ def live_enrichment(
     ``stored`` are the fetches made before.  Each batch joins a log, and the rows
     that search for one of its names are resolved against all fetches of that name,
     stored, logged and new.  So a tier that isn't fetched again keeps its older page.
+    The pages of a batch are saved once, as its lookup reads them several times.
     """
     store = LedgerStore(spark, f"{store_root.rstrip('/')}/ledger")
     log = LedgerStore(spark, f"{store_root.rstrip('/')}/fetches")
@@ -119,10 +132,10 @@ def live_enrichment(
             return
         log.write(batch.select(*stored.columns), version=batch_id + 1)
         names = log.read(batch_id + 1).select("request_key").distinct()
-        known = stored.unionByName(log.read_all()).join(names, "request_key", "left_semi")
+        pages = log.side_table(read_pages(newest_fetches(stored.unionByName(log.read_all()), names)), "pages")
         current = _before(store, version)
         rows = pending_rows(current).join(names, "request_key", "left_semi")
-        results = store.side_table(Resolution(rows, read_pages(known), as_of, site).results(), "results")
+        results = store.side_table(Resolution(rows, pages, as_of, site).results(), "results")
         old = current.select("row_id", F.struct(*EDITABLE_COLUMNS).alias("old"))
         if not results.select("row_id", F.struct(*EDITABLE_COLUMNS).alias("new")).join(old, "row_id").where(~F.col("old").eqNullSafe(F.col("new"))).isEmpty():
             store.write(overwrite(current, results).select(*LEDGER_COLUMNS), version=version)
