@@ -182,6 +182,18 @@ def test_near_copy_classes_find_most_links(spark, copied):
         assert all(exact[i] == exact[c] for i, c in found.items() if counts[i])
 
 
+def test_pivots_lose_no_link_of_a_group(spark):
+    """A pivot that joins nothing doesn't end the search: the last two documents are near copies."""
+    texts = [" ".join(WORDS[100 * i : 100 * i + 50]) for i in (0, 0, 1, 2, 3, 3)]
+    members = spark.createDataFrame([(7, i, 10 - i) for i in range(6)], "key long, doc_id long, company long")
+    sketches = members.select("doc_id", *[F.lit(0).cast("long").alias(f"s{i}") for i in range(near_copies._SKETCH)])
+    known = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    links = spark.createDataFrame([(1, 0)], "a long, b long")
+    for pivots in (1, None):
+        found = near_copies._join_classes(members, sketches, known, links, pivots)
+        assert {(1, 0), (5, 4)} <= set(map(tuple, found.collect()))
+
+
 def test_comparisons_grow_with_the_group_and_not_its_square(spark, monkeypatch):
     """Documents just below the threshold to each other: twice as many take about twice the comparisons."""
     compared = []
