@@ -9,10 +9,12 @@ import random
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from touchline.llm import near_copies, periodic_runs, resampling, shingle_join
+from touchline.llm.words import PLAIN, slices
 
 SCHEMA = "doc_id long, text string, n int, score string, rank int, node string, linked string"
 WORDS = [f"w{i}" for i in range(2000)]
@@ -211,3 +213,34 @@ def test_comparisons_grow_with_the_group_and_not_its_square(spark, monkeypatch):
         compared.append(0)
         near_copies.near_copy_classes(table(spark, texts[:size])).agg(F.count("*")).collect()
     assert compared[1] < 3 * compared[0] and compared[1] < 600 * 599 / 2 / 4, compared
+
+
+def test_texts_just_below_the_threshold_are_not_all_compared(spark, monkeypatch):
+    """Copies of a source that is not there itself: few pairs are compared whole, and no link is ruled out."""
+    compared = []
+    real = near_copies._links
+
+    def counted(pairs, texts):
+        compared.append(pairs.select("a", "b").distinct().count())
+        return real(pairs, texts)
+
+    monkeypatch.setattr(near_copies, "_links", counted)
+    pick = random.Random(5)
+    base = [pick.choice(WORDS) for _ in range(300)]
+    texts = [changed(base, 6, pick) for _ in range(400)]
+    near_copies.near_copy_classes(table(spark, texts)).agg(F.count("*")).collect()
+    assert sum(compared) < 10 * len(texts), compared
+
+
+def test_marks_differ_in_no_more_bits_than_shingles():
+    pick = random.Random(6)
+    base = [pick.choice(WORDS[:20]) for _ in range(200)] + ["again"] * 40
+    texts = [changed(base, edits, pick) for edits in range(40)] + ["", "one word"]
+    _, words = next(slices(pa.record_batch({"text": texts}), "text", PLAIN, lower=True))
+    found = near_copies.marks(near_copies.shingles(words), len(texts))
+    counts = [weighted(t) for t in texts]
+    for x, one in zip(counts, found):
+        for y, other in zip(counts, found):
+            differing = sum(int(a ^ b).bit_count() for a, b in zip(one, other))
+            assert differing <= (x | y).total() - (x & y).total()
+            assert differing % 2 == (x.total() + y.total()) % 2
