@@ -6,7 +6,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from touchline.operators.nested import PAGES_AT_ONCE, _batch_extractor, candidates_of_page
+from touchline.operators.nested import PAGES_AT_ONCE, PIECE, _batch_extractor, candidates_of_page, in_pieces, whole_pages
 from touchline.plans import jobs
 from touchline.site import DEFAULT_SITE
 
@@ -126,3 +126,15 @@ def test_other_site_layout(spark):
     assert plan_requests(keys, "https://other.example.net", site).first()["url"] == "https://other.example.net/find?q=Ana+Lima"
     urls = spark.createDataFrame([("https://other.example.net/a/player/7",)], "url string")
     assert urls.select(profile_id_of(F.col("url"), site)).first()[0] == 7
+
+
+def test_pages_reach_python_in_short_pieces(spark):
+    """Rows are short, however long a page is, and the pages come out as they were."""
+    texts = ["", "a\n", "é😀\r\n" * PIECE, "x" * PIECE, PAGE * 50]
+    pages = [(str(n), None if n % 2 else "https://example.org/", texts[n % 5]) for n in range(PAGES_AT_ONCE + 7)]
+    cut = in_pieces(spark.createDataFrame(pages, "request_key string, url string, html string").coalesce(1)).toArrow()
+    assert max(len(piece or "") for piece in cut["piece"].to_pylist()) == PIECE
+    # Batches may end inside a page.
+    found = list(whole_pages(iter(cut.to_batches(max_chunksize=3))))
+    assert [part.num_rows for part in found] == [PAGES_AT_ONCE, 7]
+    assert [tuple(row.values()) for part in found for row in part.to_pylist()] == pages
